@@ -20,6 +20,7 @@ from keyaudit.functions.rates import (
     referential_denominator,
     referential_error_rate,
     score,
+    threshold_literal,
     threshold_verdict,
     truncate_rate,
 )
@@ -82,28 +83,50 @@ def foreign_key_counts(
     return _union(frames)
 
 
-def foreign_key_values(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
-    """Per checked foreign key and distinct child value: child_rows and parent_rows.
+def per_reference_values(
+    tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]
+) -> list[tuple[BoundTable, object, DataFrame]]:
+    """Per checked foreign key: (table, key, its per-value counts).
 
-    ``value`` is the child value as text (integers in decimal, text as stored). The null
-    child value is kept as one row with a null ``value``.
+    The counts have one row per distinct child value: ``value`` as text (integers in
+    decimal, text as stored; null for the null value), ``_num`` (the value as a number
+    for integer keys, else null), ``child_rows`` and ``parent_rows`` (0 if none).
     """
     bound = bind(specs, tables)
-    frames = []
+    result = []
     for _, table, fk, child, parent in checked_references(bound, tables):
-        frames.append(
-            reference_values(child, fk.column, parent, fk.parent_column).select(
-                F.lit(table.name).alias("tableName"),
-                F.lit(fk.column).alias("fk_column"),
-                F.col("_v").cast("string").alias("value"),
-                F.col("_v").cast("long").alias("_num"),
-                "child_rows",
-                "parent_rows",
-            )
+        integral = child.schema[fk.column].dataType.typeName() in ("byte", "short", "integer", "long")
+        number = F.col("_v").cast("long") if integral else F.lit(None).cast("long")
+        values = reference_values(child, fk.column, parent, fk.parent_column).select(
+            F.col("_v").cast("string").alias("value"),
+            number.alias("_num"),
+            "child_rows",
+            "parent_rows",
+        )
+        result.append((table, fk, values))
+    return result
+
+
+def per_reference(
+    tables: Mapping[str, DataFrame],
+    specs: Iterable[TableSpec],
+    operator,
+) -> DataFrame:
+    """Apply ``operator`` to each checked key's per-value counts; tag with table and column."""
+    frames = [
+        operator(values).select(
+            F.lit(table.name).alias("tableName"), F.lit(fk.column).alias("fk_column"), "*"
         )
+        for table, fk, values in per_reference_values(tables, specs)
+    ]
     return _union(frames)
 
 
+def foreign_key_values(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
+    """Per checked foreign key and distinct child value: child_rows and parent_rows."""
+    return per_reference(tables, specs, lambda values: values)
+
+
 def table_counts(
     tables: Mapping[str, DataFrame], specs: Iterable[TableSpec], bound: list[BoundTable] | None = None
 ) -> DataFrame:
@@ -198,18 +221,16 @@ def verdicts(
     """Per table and threshold: the pass/fail verdict, from one computation of the counts."""
     counts = table_counts(tables, specs)
     denominator = referential_denominator("n_rows", "n_fks")
-    frames = [
-        counts.select(
-            "tableName",
-            F.lit(float(t)).alias("threshold"),
-            threshold_verdict(
-                exceeds("entity_errors", "n_rows", t),
-                exceeds("referential_errors", denominator, t),
-            ).alias("OK"),
-        )
-        for t in thresholds
-    ]
-    return _union(frames)
+    levels = F.array(*[threshold_literal(t) for t in thresholds])
+    per_level = counts.select("*", F.explode(levels).alias("_t"))
+    return per_level.select(
+        "tableName",
+        F.col("_t").cast("double").alias("threshold"),
+        threshold_verdict(
+            exceeds("entity_errors", "n_rows", F.col("_t")),
+            exceeds("referential_errors", denominator, F.col("_t")),
+        ).alias("OK"),
+    )
 
 
 def audit_counts(

@@ -55,10 +55,18 @@ def truncate_rate(errors: Column | str, denominator: Column | str, decimals: int
     return F.when(d == 0, F.lit(0.0)).otherwise(whole / F.lit(float(10**decimals)))
 
 
-def exceeds(errors: Column | str, denominator: Column | str, threshold: float) -> Column:
-    """True when ``errors / denominator > threshold`` exactly; False for an empty table."""
-    t = Decimal(str(threshold))
-    limit = F.lit(t) * _long(denominator).cast("decimal(20,0)")
+def threshold_literal(threshold: float) -> Column:
+    """The threshold as an exact decimal (0.01 is one hundredth, not a binary fraction)."""
+    return F.lit(Decimal(str(threshold)))
+
+
+def exceeds(errors: Column | str, denominator: Column | str, threshold: float | Column) -> Column:
+    """True when ``errors / denominator > threshold`` exactly; False for an empty table.
+
+    ``threshold`` is a float or a decimal Column (see ``threshold_literal``).
+    """
+    t = threshold if isinstance(threshold, Column) else threshold_literal(threshold)
+    limit = t * _long(denominator).cast("decimal(20,0)")
     return F.when(_long(denominator) == 0, F.lit(False)).otherwise(
         _long(errors).cast("decimal(20,0)") > limit
     )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyaudit import audit
-from keyaudit.functions.rates import DEFAULT_THRESHOLD, referential_denominator, truncate_rate
+from keyaudit.functions import rates
+from keyaudit.functions.rates import DEFAULT_THRESHOLD
 from keyaudit.plans.catalog import declared, logistics
 from keyaudit.sources.report_store import default_target, upsert_report, write_report
 from keyaudit.sources.tables import read_tables
@@ -246,6 +247,30 @@ SELECT tableName, CAST(n_fks AS INTEGER) AS n_fks, orphan_rows + ambiguous_rows
 FROM counts WHERE tableName = 'parcel_scans'
 """
 
+# How each key declaration binds to the stored schemas, names compared ignoring case.
+DECLARATION_BINDING_SQL = """
+WITH cols AS (SELECT lower(table_name) AS t, lower(column_name) AS c FROM information_schema.columns),
+d AS (SELECT * FROM key_declarations WHERE key_role IN ('pk', 'fk')),
+used_pk AS (
+  SELECT lower(d.table_name) AS t, lower(d.column_name) AS c FROM d
+  JOIN cols ON cols.t = lower(d.table_name) AND cols.c = lower(d.column_name)
+  WHERE d.key_role = 'pk'
+)
+SELECT decl_id, table_name, column_name, key_role,
+       CASE WHEN key_role = 'pk' THEN
+              CASE WHEN EXISTS (SELECT 1 FROM cols WHERE cols.t = lower(d.table_name) AND cols.c = lower(d.column_name))
+                   THEN 'pk_used' ELSE 'pk_missing' END
+            WHEN NOT EXISTS (SELECT 1 FROM cols WHERE cols.t = lower(d.table_name) AND cols.c = lower(d.column_name))
+              THEN 'fk_missing'
+            WHEN EXISTS (SELECT 1 FROM used_pk WHERE used_pk.t = lower(d.parent_table) AND used_pk.c = lower(d.parent_column))
+              THEN 'fk_checked'
+            ELSE 'fk_unchecked' END AS status,
+       CASE WHEN key_role = 'pk' THEN NULL
+            ELSE EXISTS (SELECT 1 FROM cols WHERE cols.t = lower(d.table_name) AND cols.c = lower(d.column_name))
+       END AS counts_in_rate
+FROM d ORDER BY decl_id
+"""
+
 
 def _target(spark: SparkSession, target: str | None, name: str) -> str:
     return target if target is not None else default_target(spark, name)
@@ -399,8 +424,89 @@ def audit_non_key_reference(spark: SparkSession, folder: str) -> DataFrame:
         "tableName",
         "n_fks",
         "referential_errors",
-        truncate_rate("referential_errors", referential_denominator("n_rows", "n_fks")).alias(
-            "referentialError"
-        ),
+        rates.truncate_rate(
+            "referential_errors", rates.referential_denominator("n_rows", "n_fks")
+        ).alias("referentialError"),
         "OK",
     )
+
+
+def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows of each table of the store: tableName, n_rows."""
+    specs, tables = logistics(spark, folder)
+    return audit.table_counts(tables, specs).select("tableName", "n_rows")
+
+
+def pk_null_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a null in any key column, per table: tableName, null_rows."""
+    specs, tables = logistics(spark, folder)
+    return audit.table_counts(tables, specs).select("tableName", "null_rows")
+
+
+def pk_duplicate_excess(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus rows of repeated key values per table: tableName, excess_rows."""
+    specs, tables = logistics(spark, folder)
+    return audit.table_counts(tables, specs).select("tableName", "excess_rows")
+
+
+def entity_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Null-key plus excess rows per table, with the counts behind them."""
+    specs, tables = logistics(spark, folder)
+    return audit.entity_errors(tables, specs)
+
+
+def referential_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan plus ambiguous rows per declared table, over its checked references."""
+    specs, tables = declared(spark, folder)
+    return audit.referential_errors(tables, specs)
+
+
+def entity_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Untruncated entity error percentage per table: tableName, entity_rate."""
+    specs, tables = logistics(spark, folder)
+    return audit.error_rates(tables, specs).select("tableName", "entity_rate")
+
+
+def referential_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Untruncated referential error percentage per declared table."""
+    specs, tables = declared(spark, folder)
+    return audit.error_rates(tables, specs).select("tableName", "referential_rate")
+
+
+def truncate_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Both percentages per declared table, cut toward zero to one decimal."""
+    specs, tables = declared(spark, folder)
+    return audit.truncated_rates(tables, specs)
+
+
+def threshold_verdict(
+    spark: SparkSession, folder: str, thresholds: tuple[float, ...] = (0.01, 0.05, 0.10, 0.25)
+) -> DataFrame:
+    """Pass/fail per declared table at each threshold: tableName, threshold, OK."""
+    specs, tables = declared(spark, folder)
+    return audit.verdicts(tables, specs, thresholds)
+
+
+def fk_orphan_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan child rows (null or unmatched) per checked reference."""
+    specs, tables = logistics(spark, folder)
+    return audit.foreign_key_counts(tables, specs).select(
+        "tableName", "fk_column", "parent_table", "parent_column", "orphan_rows"
+    )
+
+
+def fk_ambiguous_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose value occurs in two or more parent rows, per checked reference."""
+    specs, tables = logistics(spark, folder)
+    return audit.foreign_key_counts(tables, specs).select(
+        "tableName", "fk_column", "parent_table", "parent_column", "ambiguous_rows"
+    )
+
+
+def fk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, unmatched, ambiguous and matched child rows and distinct values per reference."""
+    specs, tables = logistics(spark, folder)
+    return audit.foreign_key_counts(tables, specs).select(
+        "tableName", "fk_column", "child_rows", "null_fk_rows", "unmatched_rows",
+        "ambiguous_rows", "matched_rows", "distinct_values", "distinct_unmatched",
+    )

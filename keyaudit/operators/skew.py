@@ -70,6 +70,7 @@ def attach(
     ``hot_keys``.
     """
     fact_columns = [c for c in facts.columns if c not in keys]
+    row_columns = list(rows.columns)
     facts = facts.select(*keys, *[F.col(c) for c in fact_columns])
     if nulls_equal:
         left, left_cols = _null_safe(rows, keys, "_l")
@@ -118,8 +119,7 @@ def attach(
     left = left.withColumnRenamed(_SALT, _SALT + "_l")
     right = right.withColumnRenamed(_SALT, _SALT + "_r")
     joined = left.join(right, condition, "left")
-    helper = [c for c in joined.columns if c.startswith(("_l", "_r", "_salt"))]
-    return joined.drop(*helper)
+    return joined.select(*row_columns, *fact_columns)
 
 
 def _any_null(keys: Sequence[str]) -> Column:

@@ -140,6 +140,19 @@ KEY_AUDIT_REPORT_SQL = REPORT_AT_PERCENT_SQL.format(pct=1)
 # The report at a 5% threshold.
 KEY_AUDIT_REPORT_AT_5_PERCENT_SQL = REPORT_AT_PERCENT_SQL.format(pct=5)
 
+# The 1% report with parcels and parcel_scans judged again at 5%.
+REPORT_UPSERT_SQL = LOGISTICS_COUNTS_SQL + """
+SELECT tableName,
+       CAST(((null_rows + excess_rows) * 1000) // n_rows AS DOUBLE) / 10 AS entityError,
+       CAST(((orphan_rows + ambiguous_rows) * 1000) // (n_rows * greatest(n_fks, 1)) AS DOUBLE) / 10
+         AS referentialError,
+       CASE WHEN (null_rows + excess_rows) * 100 > pct * n_rows
+              OR (orphan_rows + ambiguous_rows) * 100 > pct * n_rows * greatest(n_fks, 1)
+            THEN 'N' ELSE 'Y' END AS OK
+FROM (SELECT *, CASE WHEN tableName IN ('parcels', 'parcel_scans') THEN 5 ELSE 1 END AS pct FROM counts)
+ORDER BY ord
+"""
+
 # Verdicts at thresholds of 1, 5, 10 and 25 percent.
 THRESHOLD_VERDICT_SQL = LOGISTICS_COUNTS_SQL + """
 SELECT tableName, CAST(t.pct AS DOUBLE) / 100 AS threshold,

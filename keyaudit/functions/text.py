@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +26,7 @@ def _normalize(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).strip().casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_code(values: pd.Series) -> pd.Series:
     """NFKC, then strip leading and trailing white space, then full case folding."""
     return values.map(_normalize, na_action="ignore")

@@ -20,7 +20,44 @@ from keyaudit.spec import ForeignKey, TableSpec, bind
 
 # Per-table counts behind both rates for the logistics store: rows, null keys, excess
 # duplicate rows (null equal to null), counted foreign keys, orphan and ambiguous rows.
-LOGISTICS_COUNTS_SQL = """
+FIXED_COUNTS = """counts AS (
+  SELECT kp.ord, kp.tableName, CAST(coalesce(kp.n_rows, 0) AS BIGINT) AS n_rows,
+         CAST(coalesce(kp.null_rows, 0) AS BIGINT) AS null_rows,
+         CAST(coalesce(kp.excess_rows, 0) AS BIGINT) AS excess_rows, kp.n_fks,
+         CAST(coalesce(sum(fk.null_fk_rows + fk.unmatched_rows), 0) AS BIGINT) AS orphan_rows,
+         CAST(coalesce(sum(fk.ambiguous_rows), 0) AS BIGINT) AS ambiguous_rows
+  FROM kp LEFT JOIN fk ON kp.tableName = fk.tableName
+  GROUP BY kp.ord, kp.tableName, kp.n_rows, kp.null_rows, kp.excess_rows, kp.n_fks
+)
+"""
+
+DECLARED_COUNTS = """declared_fk AS (
+  SELECT DISTINCT lower(table_name) AS t, lower(column_name) AS c, lower(parent_table) AS pt,
+         lower(parent_column) AS pc
+  FROM key_declarations WHERE key_role = 'fk'
+),
+counted_fk AS (
+  SELECT f.t, count(*) AS n FROM declared_fk f
+  JOIN information_schema.columns ic ON lower(ic.table_name) = f.t AND lower(ic.column_name) = f.c
+  GROUP BY f.t
+),
+checked AS (
+  SELECT fk.* FROM fk JOIN declared_fk f
+    ON f.t = fk.tableName AND f.c = fk.fk_column AND f.pt = fk.parent_table AND f.pc = fk.parent_column
+),
+counts AS (
+  SELECT kp.ord, kp.tableName, CAST(coalesce(kp.n_rows, 0) AS BIGINT) AS n_rows,
+         CAST(coalesce(kp.null_rows, 0) AS BIGINT) AS null_rows,
+         CAST(coalesce(kp.excess_rows, 0) AS BIGINT) AS excess_rows,
+         coalesce((SELECT n FROM counted_fk WHERE counted_fk.t = kp.tableName), 0) AS n_fks,
+         CAST(coalesce(sum(checked.null_fk_rows + checked.unmatched_rows), 0) AS BIGINT) AS orphan_rows,
+         CAST(coalesce(sum(checked.ambiguous_rows), 0) AS BIGINT) AS ambiguous_rows
+  FROM kp LEFT JOIN checked ON kp.tableName = checked.tableName
+  GROUP BY kp.ord, kp.tableName, kp.n_rows, kp.null_rows, kp.excess_rows
+)
+"""
+
+_COUNTS_TEMPLATE = """
 WITH kp AS (
   SELECT 0 AS ord, 'depots' AS tableName, 0 AS n_fks, sum(n) AS n_rows,
          sum(CASE WHEN depot_id IS NULL THEN n ELSE 0 END) AS null_rows, sum(n - 1) AS excess_rows
@@ -53,75 +90,73 @@ fk AS (
   SELECT 'staff' AS tableName, 'manager_id' AS fk_column, 'staff' AS parent_table, 'staff_id' AS parent_column,
          count(*) AS child_rows, count_if(c.manager_id IS NULL) AS null_fk_rows,
          count_if(c.manager_id IS NOT NULL AND p.n IS NULL) AS unmatched_rows,
-         count_if(p.n > 1) AS ambiguous_rows, count_if(p.n = 1) AS matched_rows,
+         count_if(coalesce(p.n, 0) > 1) AS ambiguous_rows, count_if(coalesce(p.n, 0) = 1) AS matched_rows,
          count(DISTINCT c.manager_id) AS distinct_values,
          count(DISTINCT CASE WHEN p.n IS NULL THEN c.manager_id END) AS distinct_unmatched
   FROM staff c LEFT JOIN pv_staff p ON c.manager_id = p.v
   UNION ALL
   SELECT 'staff', 'depot_id', 'depots', 'depot_id', count(*), count_if(c.depot_id IS NULL),
-         count_if(c.depot_id IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.depot_id IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.depot_id), count(DISTINCT CASE WHEN p.n IS NULL THEN c.depot_id END)
   FROM staff c LEFT JOIN pv_depots p ON c.depot_id = p.v
   UNION ALL
   SELECT 'routes', 'from_depot', 'depots', 'depot_id', count(*), count_if(c.from_depot IS NULL),
-         count_if(c.from_depot IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.from_depot IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.from_depot), count(DISTINCT CASE WHEN p.n IS NULL THEN c.from_depot END)
   FROM routes c LEFT JOIN pv_depots p ON c.from_depot = p.v
   UNION ALL
   SELECT 'routes', 'to_depot', 'depots', 'depot_id', count(*), count_if(c.to_depot IS NULL),
-         count_if(c.to_depot IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.to_depot IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.to_depot), count(DISTINCT CASE WHEN p.n IS NULL THEN c.to_depot END)
   FROM routes c LEFT JOIN pv_depots p ON c.to_depot = p.v
   UNION ALL
   SELECT 'shipments', 'depot_id', 'depots', 'depot_id', count(*), count_if(c.depot_id IS NULL),
-         count_if(c.depot_id IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.depot_id IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.depot_id), count(DISTINCT CASE WHEN p.n IS NULL THEN c.depot_id END)
   FROM shipments c LEFT JOIN pv_depots p ON c.depot_id = p.v
   UNION ALL
   SELECT 'shipments', 'carrier_code', 'carriers', 'carrier_code', count(*), count_if(c.carrier_code IS NULL),
-         count_if(c.carrier_code IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.carrier_code IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.carrier_code), count(DISTINCT CASE WHEN p.n IS NULL THEN c.carrier_code END)
   FROM shipments c LEFT JOIN pv_carriers p ON c.carrier_code = p.v
   UNION ALL
   SELECT 'shipments', 'route_no', 'routes', 'route_no', count(*), count_if(c.route_no IS NULL),
-         count_if(c.route_no IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.route_no IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.route_no), count(DISTINCT CASE WHEN p.n IS NULL THEN c.route_no END)
   FROM shipments c LEFT JOIN pv_routes p ON c.route_no = p.v
   UNION ALL
   SELECT 'shipments', 'staff_id', 'staff', 'staff_id', count(*), count_if(c.staff_id IS NULL),
-         count_if(c.staff_id IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.staff_id IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.staff_id), count(DISTINCT CASE WHEN p.n IS NULL THEN c.staff_id END)
   FROM shipments c LEFT JOIN pv_staff p ON c.staff_id = p.v
   UNION ALL
   SELECT 'parcels', 'shipment_id', 'shipments', 'shipment_id', count(*), count_if(c.shipment_id IS NULL),
-         count_if(c.shipment_id IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.shipment_id IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.shipment_id), count(DISTINCT CASE WHEN p.n IS NULL THEN c.shipment_id END)
   FROM parcels c LEFT JOIN pv_shipments p ON c.shipment_id = p.v
   UNION ALL
   SELECT 'parcels', 'depot_id', 'depots', 'depot_id', count(*), count_if(c.depot_id IS NULL),
-         count_if(c.depot_id IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.depot_id IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.depot_id), count(DISTINCT CASE WHEN p.n IS NULL THEN c.depot_id END)
   FROM parcels c LEFT JOIN pv_depots p ON c.depot_id = p.v
   UNION ALL
   SELECT 'parcel_scans', 'shipment_id', 'shipments', 'shipment_id', count(*), count_if(c.shipment_id IS NULL),
-         count_if(c.shipment_id IS NOT NULL AND p.n IS NULL), count_if(p.n > 1), count_if(p.n = 1),
+         count_if(c.shipment_id IS NOT NULL AND p.n IS NULL), count_if(coalesce(p.n, 0) > 1), count_if(coalesce(p.n, 0) = 1),
          count(DISTINCT c.shipment_id), count(DISTINCT CASE WHEN p.n IS NULL THEN c.shipment_id END)
   FROM parcel_scans c LEFT JOIN pv_shipments p ON c.shipment_id = p.v
 ),
-counts AS (
-  SELECT kp.ord, kp.tableName, CAST(coalesce(kp.n_rows, 0) AS BIGINT) AS n_rows,
-         CAST(coalesce(kp.null_rows, 0) AS BIGINT) AS null_rows,
-         CAST(coalesce(kp.excess_rows, 0) AS BIGINT) AS excess_rows, kp.n_fks,
-         CAST(coalesce(sum(fk.null_fk_rows + fk.unmatched_rows), 0) AS BIGINT) AS orphan_rows,
-         CAST(coalesce(sum(fk.ambiguous_rows), 0) AS BIGINT) AS ambiguous_rows
-  FROM kp LEFT JOIN fk ON kp.tableName = fk.tableName
-  GROUP BY kp.ord, kp.tableName, kp.n_rows, kp.null_rows, kp.excess_rows, kp.n_fks
-)
-"""
+{counts}"""
+
+# Per-table counts with the store's keys given as values.
+LOGISTICS_COUNTS_SQL = _COUNTS_TEMPLATE.format(counts=FIXED_COUNTS)
+
+# Per-table counts with references and their number taken from key_declarations: a
+# reference counts in n_fks when its column exists, and adds errors when it is checked.
+DECLARED_COUNTS_SQL = _COUNTS_TEMPLATE.format(counts=DECLARED_COUNTS)
 
 # The stored report at a threshold of {pct} percent: rates cut toward zero to one
 # decimal with integer division, verdict compared exactly on the untruncated fractions.
-REPORT_AT_PERCENT_SQL = LOGISTICS_COUNTS_SQL + """
+REPORT_AT_PERCENT_SQL = DECLARED_COUNTS_SQL + """
 SELECT tableName,
        CASE WHEN n_rows = 0 THEN 0.0
             ELSE CAST(((null_rows + excess_rows) * 1000) // n_rows AS DOUBLE) / 10 END AS entityError,
@@ -137,11 +172,14 @@ FROM counts ORDER BY ord
 # The report at the default 1% threshold.
 KEY_AUDIT_REPORT_SQL = REPORT_AT_PERCENT_SQL.format(pct=1)
 
+# The report from the store's keys given as values, at 1%.
+QUALITY_REPORT_SQL = (LOGISTICS_COUNTS_SQL + REPORT_AT_PERCENT_SQL[len(DECLARED_COUNTS_SQL):]).format(pct=1)
+
 # The report at a 5% threshold.
 KEY_AUDIT_REPORT_AT_5_PERCENT_SQL = REPORT_AT_PERCENT_SQL.format(pct=5)
 
 # The 1% report with parcels and parcel_scans judged again at 5%.
-REPORT_UPSERT_SQL = LOGISTICS_COUNTS_SQL + """
+REPORT_UPSERT_SQL = DECLARED_COUNTS_SQL + """
 SELECT tableName,
        CAST(((null_rows + excess_rows) * 1000) // n_rows AS DOUBLE) / 10 AS entityError,
        CAST(((orphan_rows + ambiguous_rows) * 1000) // (n_rows * greatest(n_fks, 1)) AS DOUBLE) / 10
@@ -154,7 +192,7 @@ ORDER BY ord
 """
 
 # Verdicts at thresholds of 1, 5, 10 and 25 percent.
-THRESHOLD_VERDICT_SQL = LOGISTICS_COUNTS_SQL + """
+THRESHOLD_VERDICT_SQL = DECLARED_COUNTS_SQL + """
 SELECT tableName, CAST(t.pct AS DOUBLE) / 100 AS threshold,
        CASE WHEN (null_rows + excess_rows) * 100 > t.pct * n_rows
               OR (orphan_rows + ambiguous_rows) * 100 > t.pct * n_rows * greatest(n_fks, 1)
@@ -170,7 +208,7 @@ FROM counts ORDER BY ord
 """
 
 # Referential error counts per table.
-REFERENTIAL_ERRORS_SQL = LOGISTICS_COUNTS_SQL + """
+REFERENTIAL_ERRORS_SQL = DECLARED_COUNTS_SQL + """
 SELECT tableName, CAST(n_fks AS INTEGER) AS n_fks, orphan_rows, ambiguous_rows,
        orphan_rows + ambiguous_rows AS referential_errors
 FROM counts ORDER BY ord
@@ -184,7 +222,7 @@ FROM counts ORDER BY ord
 """
 
 # Untruncated referential error percentage per table.
-REFERENTIAL_ERROR_RATE_SQL = LOGISTICS_COUNTS_SQL + """
+REFERENTIAL_ERROR_RATE_SQL = DECLARED_COUNTS_SQL + """
 SELECT tableName,
        CASE WHEN n_rows = 0 THEN 0.0
             ELSE 100.0 * (orphan_rows + ambiguous_rows) / (n_rows * greatest(n_fks, 1)) END AS referential_rate
@@ -192,7 +230,7 @@ FROM counts ORDER BY ord
 """
 
 # Both percentages cut toward zero to one decimal.
-TRUNCATE_RATE_SQL = LOGISTICS_COUNTS_SQL + """
+TRUNCATE_RATE_SQL = DECLARED_COUNTS_SQL + """
 SELECT tableName,
        CASE WHEN n_rows = 0 THEN 0.0
             ELSE CAST(((null_rows + excess_rows) * 1000) // n_rows AS DOUBLE) / 10 END AS entityError,
@@ -235,7 +273,7 @@ FROM fk
 """
 
 # Declared tables missing some declared key columns: depots and shipments.
-AUDIT_MISSING_COLUMNS_SQL = LOGISTICS_COUNTS_SQL + """
+AUDIT_MISSING_COLUMNS_SQL = DECLARED_COUNTS_SQL + """
 SELECT tableName,
        CASE tableName WHEN 'depots' THEN 2 ELSE 1 END AS declared_key_columns,
        1 AS used_key_columns,

@@ -97,8 +97,8 @@ GROUP BY month ORDER BY month
 REFERENTIAL_ERROR_BY_MONTH_SQL = """
 WITH p AS (SELECT shipment_id, count(*) AS n FROM shipments WHERE shipment_id IS NOT NULL GROUP BY 1)
 SELECT CAST(date_trunc('month', c.event_time) AS DATE) AS month, count(*) AS n_rows,
-       count_if(p.n IS NULL) AS orphan_rows, count_if(p.n > 1) AS ambiguous_rows,
-       CAST(((count_if(p.n IS NULL) + count_if(p.n > 1)) * 1000) // count(*) AS DOUBLE) / 10 AS referentialError
+       count_if(p.n IS NULL) AS orphan_rows, count_if(coalesce(p.n, 0) > 1) AS ambiguous_rows,
+       CAST(((count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1)) * 1000) // count(*) AS DOUBLE) / 10 AS referentialError
 FROM parcel_scans c LEFT JOIN p ON c.shipment_id = p.shipment_id
 GROUP BY 1 ORDER BY 1
 """
@@ -107,8 +107,8 @@ GROUP BY 1 ORDER BY 1
 ORPHAN_RATE_BY_DEPOT_SQL = """
 WITH p AS (SELECT shipment_id, count(*) AS n FROM shipments WHERE shipment_id IS NOT NULL GROUP BY 1)
 SELECT c.depot_id, count(*) AS n_rows, count_if(p.n IS NULL) AS orphan_rows,
-       count_if(p.n > 1) AS ambiguous_rows,
-       CAST(count_if(p.n IS NULL) + count_if(p.n > 1) AS DOUBLE) / count(*) AS bad_share
+       count_if(coalesce(p.n, 0) > 1) AS ambiguous_rows,
+       CAST(count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) AS DOUBLE) / count(*) AS bad_share
 FROM parcels c LEFT JOIN p ON c.shipment_id = p.shipment_id
 GROUP BY c.depot_id
 """
@@ -120,7 +120,7 @@ WITH p AS (SELECT shipment_id, parcel_seq, count(*) AS n FROM parcels
 SELECT (SELECT count(*) FROM parcel_scans) AS scan_rows,
        (SELECT count_if(p.n IS NULL) FROM parcel_scans c LEFT JOIN p
           ON c.shipment_id = p.shipment_id AND c.parcel_seq = p.parcel_seq) AS orphan_rows,
-       (SELECT count_if(p.n > 1) FROM parcel_scans c LEFT JOIN p
+       (SELECT count_if(coalesce(p.n, 0) > 1) FROM parcel_scans c LEFT JOIN p
           ON c.shipment_id = p.shipment_id AND c.parcel_seq = p.parcel_seq) AS ambiguous_rows,
        (SELECT count(*) FROM p WHERE NOT EXISTS (SELECT 1 FROM parcel_scans c
           WHERE c.shipment_id = p.shipment_id AND c.parcel_seq = p.parcel_seq)) AS unscanned_parcels
@@ -145,9 +145,9 @@ SELF_REFERENCE_AUDIT_SQL = """
 WITH p AS (SELECT staff_id, count(*) AS n FROM staff WHERE staff_id IS NOT NULL GROUP BY 1)
 SELECT count(*) AS n_rows, count_if(c.manager_id IS NULL) AS root_rows,
        count_if(c.manager_id IS NOT NULL AND p.n IS NULL) AS missing_manager_rows,
-       count_if(p.n > 1) AS ambiguous_manager_rows,
-       count_if(c.manager_id = c.staff_id) AS self_managed_rows,
-       CAST(((count_if(p.n IS NULL) + count_if(p.n > 1)) * 1000) // count(*) AS DOUBLE) / 10 AS referentialError
+       count_if(coalesce(p.n, 0) > 1) AS ambiguous_manager_rows,
+       count_if(coalesce(c.manager_id = c.staff_id, false)) AS self_managed_rows,
+       CAST(((count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1)) * 1000) // count(*) AS DOUBLE) / 10 AS referentialError
 FROM staff c LEFT JOIN p ON c.manager_id = p.staff_id
 """
 

@@ -71,31 +71,31 @@ WITH kp AS (
   FROM (SELECT conv_id IS NULL OR turn IS NULL AS h, count(*) AS n FROM conversations GROUP BY conv_id, turn)
 ),
 fk AS (
-  SELECT 'nation' AS t, count_if(p.n IS NULL) + count_if(p.n > 1) AS bad FROM nation c
+  SELECT 'nation' AS t, count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) AS bad FROM nation c
   LEFT JOIN (SELECT r_regionkey AS v, count(*) AS n FROM region WHERE r_regionkey IS NOT NULL GROUP BY 1) p
     ON c.n_regionkey = p.v
-  UNION ALL SELECT 'supplier', count_if(p.n IS NULL) + count_if(p.n > 1) FROM supplier c
+  UNION ALL SELECT 'supplier', count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) FROM supplier c
   LEFT JOIN (SELECT n_nationkey AS v, count(*) AS n FROM nation WHERE n_nationkey IS NOT NULL GROUP BY 1) p
     ON c.s_nationkey = p.v
-  UNION ALL SELECT 'customer', count_if(p.n IS NULL) + count_if(p.n > 1) FROM customer c
+  UNION ALL SELECT 'customer', count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) FROM customer c
   LEFT JOIN (SELECT n_nationkey AS v, count(*) AS n FROM nation WHERE n_nationkey IS NOT NULL GROUP BY 1) p
     ON c.c_nationkey = p.v
-  UNION ALL SELECT 'orders', count_if(p.n IS NULL) + count_if(p.n > 1) FROM orders c
+  UNION ALL SELECT 'orders', count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) FROM orders c
   LEFT JOIN (SELECT c_custkey AS v, count(*) AS n FROM customer WHERE c_custkey IS NOT NULL GROUP BY 1) p
     ON c.o_custkey = p.v
-  UNION ALL SELECT 'lineitem', count_if(p.n IS NULL) + count_if(p.n > 1) FROM lineitem c
+  UNION ALL SELECT 'lineitem', count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) FROM lineitem c
   LEFT JOIN (SELECT o_orderkey AS v, count(*) AS n FROM orders WHERE o_orderkey IS NOT NULL GROUP BY 1) p
     ON c.l_orderkey = p.v
-  UNION ALL SELECT 'lineitem', count_if(p.n IS NULL) + count_if(p.n > 1) FROM lineitem c
+  UNION ALL SELECT 'lineitem', count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) FROM lineitem c
   LEFT JOIN (SELECT p_partkey AS v, count(*) AS n FROM part WHERE p_partkey IS NOT NULL GROUP BY 1) p
     ON c.l_partkey = p.v
-  UNION ALL SELECT 'lineitem', count_if(p.n IS NULL) + count_if(p.n > 1) FROM lineitem c
+  UNION ALL SELECT 'lineitem', count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) FROM lineitem c
   LEFT JOIN (SELECT s_suppkey AS v, count(*) AS n FROM supplier WHERE s_suppkey IS NOT NULL GROUP BY 1) p
     ON c.l_suppkey = p.v
-  UNION ALL SELECT 'events', count_if(p.n IS NULL) + count_if(p.n > 1) FROM events c
+  UNION ALL SELECT 'events', count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) FROM events c
   LEFT JOIN (SELECT c_custkey AS v, count(*) AS n FROM customer WHERE c_custkey IS NOT NULL GROUP BY 1) p
     ON c.user_id = p.v
-  UNION ALL SELECT 'labels', count_if(p.n IS NULL) + count_if(p.n > 1) FROM labels c
+  UNION ALL SELECT 'labels', count_if(p.n IS NULL) + count_if(coalesce(p.n, 0) > 1) FROM labels c
   LEFT JOIN (SELECT doc_id AS v, count(*) AS n FROM documents WHERE doc_id IS NOT NULL GROUP BY 1) p
     ON c.doc_id = p.v
 ),

@@ -1,8 +1,9 @@
 """Discovering keys the data actually has, to repair stale declarations.
 
-Candidate keys: one aggregation finds, per column, whether it has nulls and repeats;
-pairs are then checked only among null-free columns that are not keys alone, all in
-one grouping-sets aggregation (one scan and one shuffle for every pair together).
+Candidate keys: grouping-sets aggregations find, per column, whether it has nulls and
+repeats; pairs are then checked only among null-free columns that are not keys alone.
+Each pass covers a bounded number of column sets with one scan and one shuffle, so a
+row is expanded at most that many times per pass however wide the table is.
 
 Foreign keys by inclusion: every column of a type family is turned into one long table
 of (column, value, rows); a single join on the value matches every child column with
@@ -22,10 +23,61 @@ INTEGRAL = ("byte", "short", "integer", "long")
 GROUPABLE = INTEGRAL + ("string", "boolean", "date", "timestamp", "timestamp_ntz", "float", "double", "decimal")
 
 
-def candidate_keys(df: DataFrame, ignore: Sequence[str] = ("row_id",)) -> DataFrame:
+def _unique_pairs(df: DataFrame, columns: Sequence[str], pairs) -> list[list[str]]:
+    """The pairs (of column positions) whose value pairs never repeat; one aggregation."""
+    chosen = list(dict.fromkeys(columns[i] for pair in pairs for i in pair))
+    k = len(chosen)
+    position = {c: j for j, c in enumerate(chosen)}
+    gid_pair = {}
+    for a, b in pairs:
+        mask = (1 << k) - 1
+        mask -= 1 << (k - 1 - position[columns[a]])
+        mask -= 1 << (k - 1 - position[columns[b]])
+        gid_pair[mask] = (a, b)
+    grouped = df.groupingSets([[columns[a], columns[b]] for a, b in pairs], *chosen).agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n")
+    )
+    found = []
+    for row in grouped.groupBy("_gid").agg(F.max("_n").alias("_max")).collect():
+        if row["_max"] == 1:
+            a, b = gid_pair[row["_gid"]]
+            found.append([columns[a], columns[b]])
+    return sorted(found, key=lambda pair: (columns.index(pair[0]), columns.index(pair[1])))
+
+
+def _column_summaries(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, bool, bool]]:
+    """Per column: (name, has no null, has no repeated value); one aggregation."""
+    width = len(columns)
+    gid_of = {(1 << width) - 1 - (1 << (width - 1 - i)): i for i in range(width)}
+    if width == 1:
+        grouped = df.groupBy(columns[0]).agg(
+            F.lit(gid_of[0]).alias("_gid"), F.count(F.lit(1)).alias("_n"), F.count(F.col(columns[0])).alias("_nn0")
+        )
+    else:
+        grouped = df.groupingSets([[c] for c in columns], *columns).agg(
+            F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n"),
+            *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(columns)],
+        )
+    summary = grouped.groupBy("_gid").agg(
+        F.max("_n").alias("_max"), F.sum("_n").alias("_rows"),
+        *[F.sum(f"_nn{i}").alias(f"_nn{i}") for i in range(width)],
+    ).collect()
+    out = []
+    for row in summary:
+        i = gid_of[row["_gid"]]
+        null_free = row[f"_nn{i}"] == row["_rows"]
+        out.append((columns[i], null_free, null_free and row["_max"] == 1))
+    return out
+
+
+def candidate_keys(
+    df: DataFrame, ignore: Sequence[str] = ("row_id",), sets_per_pass: int = 16
+) -> DataFrame:
     """Single columns and column pairs that identify every row (no nulls, no repeats).
 
-    A pair is listed only when neither of its columns is a key alone. Column:
+    A pair is listed only when neither of its columns is a key alone, and only null-free
+    columns are paired. Pairs are checked ``sets_per_pass`` at a time, so each pass
+    expands a row at most that many times however wide the table is. Column:
     key_columns, an array of names in table order.
     """
     spark = df.sparkSession
@@ -35,46 +87,19 @@ def candidate_keys(df: DataFrame, ignore: Sequence[str] = ("row_id",)) -> DataFr
     ]
     if not columns:
         return spark.createDataFrame([], "key_columns array<string>")
-    singles = df.groupingSets([[c] for c in columns], *columns).agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n"),
-        *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(columns)],
-    )
-    width = len(columns)
-    gid_of = {(1 << width) - 1 - (1 << (width - 1 - i)): i for i in range(width)}
-    summary = singles.groupBy("_gid").agg(
-        F.max("_n").alias("_max"),
-        F.count_if(F.lit(True)).alias("_groups"),
-        F.sum("_n").alias("_rows"),
-        *[F.sum(f"_nn{i}").alias(f"_nn{i}") for i in range(width)],
-    ).collect()
     unique, null_free = set(), set()
-    for row in summary:
-        i = gid_of[row["_gid"]]
-        if row[f"_nn{i}"] == row["_rows"]:
-            null_free.add(i)
-            if row["_max"] == 1:
-                unique.add(i)
+    for start in range(0, len(columns), sets_per_pass):
+        chunk = columns[start:start + sets_per_pass]
+        for name, is_null_free, is_unique in _column_summaries(df, chunk):
+            if is_null_free:
+                null_free.add(columns.index(name))
+                if is_unique:
+                    unique.add(columns.index(name))
     keys = [[columns[i]] for i in sorted(unique)]
     eligible = [i for i in sorted(null_free) if i not in unique]
     pairs = list(combinations(eligible, 2))
-    if pairs:
-        chosen = [columns[i] for i in eligible]
-        grouped = df.groupingSets([[columns[a], columns[b]] for a, b in pairs], *chosen).agg(
-            F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n")
-        )
-        k = len(chosen)
-        position = {c: j for j, c in enumerate(chosen)}
-        gid_pair = {}
-        for a, b in pairs:
-            mask = (1 << k) - 1
-            mask -= 1 << (k - 1 - position[columns[a]])
-            mask -= 1 << (k - 1 - position[columns[b]])
-            gid_pair[mask] = (a, b)
-        repeats = grouped.groupBy("_gid").agg(F.max("_n").alias("_max")).collect()
-        for row in repeats:
-            if row["_max"] == 1:
-                a, b = gid_pair[row["_gid"]]
-                keys.append([columns[a], columns[b]])
+    for start in range(0, len(pairs), sets_per_pass):
+        keys += _unique_pairs(df, columns, pairs[start:start + sets_per_pass])
     return spark.createDataFrame([(k,) for k in keys], "key_columns array<string>")
 
 

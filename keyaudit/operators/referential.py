@@ -39,7 +39,13 @@ def reference_values(
     """
     c = value_counts(child, column, VALUE, CHILD_ROWS)
     p = parent_value_counts(parent, parent_column)
-    joined = c.join(p, F.col(VALUE) == F.col("_pv"), "left")
+    return join_value_counts(c, p)
+
+
+def join_value_counts(child_counts: DataFrame, parent_counts: DataFrame) -> DataFrame:
+    """Join child value counts (``_v``, ``child_rows``) with non-null parent value counts
+    (``_pv``, ``parent_rows``); both hold each value once, so nothing multiplies."""
+    joined = child_counts.join(parent_counts, F.col(VALUE) == F.col("_pv"), "left")
     return joined.select(
         F.col(VALUE),
         F.col(CHILD_ROWS),

@@ -73,6 +73,14 @@ def _column_summaries(df: DataFrame, columns: Sequence[str]) -> list[tuple[str,
 def candidate_keys(
     df: DataFrame, ignore: Sequence[str] = ("row_id",), sets_per_pass: int = 16
 ) -> DataFrame:
+    """``find_candidate_keys`` as a DataFrame with one ``key_columns`` row per key."""
+    keys = find_candidate_keys(df, ignore, sets_per_pass)
+    return df.sparkSession.createDataFrame([(k,) for k in keys], "key_columns array<string>")
+
+
+def find_candidate_keys(
+    df: DataFrame, ignore: Sequence[str] = ("row_id",), sets_per_pass: int = 16
+) -> list[list[str]]:
     """Single columns and column pairs that identify every row (no nulls, no repeats).
 
     A pair is listed only when neither of its columns is a key alone, and only null-free
@@ -80,13 +88,12 @@ def candidate_keys(
     expands a row at most that many times however wide the table is. Column:
     key_columns, an array of names in table order.
     """
-    spark = df.sparkSession
     columns = [
         f.name for f in df.schema.fields
         if f.name not in ignore and f.dataType.typeName() in GROUPABLE
     ]
     if not columns:
-        return spark.createDataFrame([], "key_columns array<string>")
+        return []
     unique, null_free = set(), set()
     for start in range(0, len(columns), sets_per_pass):
         chunk = columns[start:start + sets_per_pass]
@@ -100,7 +107,7 @@ def candidate_keys(
     pairs = list(combinations(eligible, 2))
     for start in range(0, len(pairs), sets_per_pass):
         keys += _unique_pairs(df, columns, pairs[start:start + sets_per_pass])
-    return spark.createDataFrame([(k,) for k in keys], "key_columns array<string>")
+    return keys
 
 
 def _family(dtype: str) -> str | None:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyaudit.operators import discovery
-from keyaudit.plans.catalog import LOGISTICS_TABLES, union_all
+from keyaudit.operators.entity import key_profile
+from keyaudit.plans.catalog import LOGISTICS_TABLES, declared, union_all
 from keyaudit.sources.tables import read_tables
+from keyaudit.spec import bind
 
 # Every column but row_id of each table, in table order.
 _COLUMNS = (
@@ -100,3 +102,35 @@ def foreign_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Integer and text column pairs where at least 95% of child rows find their value."""
     tables = read_tables(spark, folder, LOGISTICS_TABLES)
     return discovery.inclusion_dependencies(tables)
+
+
+def declared_vs_discovered_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per declared table: the declared key as bound, whether the data honours it, and the
+    keys the data actually has, to guide repairs of stale declarations.
+
+    Columns: tableName, declared_key (surviving key columns), declared_key_holds (no
+    null and no repeated value; null when no key column survives), candidate_keys
+    (single columns and pairs that identify every row), suggestion ('keep' when the
+    declared key holds, else the first candidate key joined by '+', else 'none').
+    """
+    specs, tables = declared(spark, folder)
+    frames = []
+    for table in bind(specs, tables):
+        df = tables[table.name]
+        found = discovery.find_candidate_keys(df)
+        candidates = F.array(*[F.array(*[F.lit(c) for c in k]) for k in found]).cast("array<array<string>>")
+        fallback = "+".join(found[0]) if found else "none"
+        if table.key:
+            holds = (F.col("null_rows") == 0) & (F.col("excess_rows") == 0)
+        else:
+            holds = F.lit(None).cast("boolean")
+        frames.append(
+            key_profile(df, table.key).select(
+                F.lit(table.name).alias("tableName"),
+                F.array(*[F.lit(c) for c in table.key]).cast("array<string>").alias("declared_key"),
+                holds.alias("declared_key_holds"),
+                candidates.alias("candidate_keys"),
+                F.when(holds, F.lit("keep")).otherwise(F.lit(fallback)).alias("suggestion"),
+            )
+        )
+    return union_all(frames)

@@ -2,11 +2,14 @@
 
 from itertools import combinations
 
+import os
+
 from pyspark.sql import functions as F
 
 from keyaudit.functions.text import _normalize
 from keyaudit.operators import discovery, sketches, textkeys
 from keyaudit.operators.referential import reference_profile
+from keyaudit.plans.key_discovery import declared_vs_discovered_keys
 
 ROWS = [
     (1, "a", 10, 1.5, None),
@@ -98,3 +101,20 @@ def test_text_variants_and_fixable_orphans(spark):
     shipments = spark.createDataFrame([("AB1 ",), ("AB1 ",), ("Q7",), ("Z9",), (None,)], "code string")
     fixes = {r.code: (r.normalized_code, r.child_rows, r.candidates) for r in textkeys.fixable_orphans(shipments, "code", carriers, "code").collect()}
     assert fixes == {"AB1 ": ("ab1", 2, [" AB1", "AB1", "ab1"]), "Q7": ("q7", 1, [])}
+
+
+def test_candidate_keys_in_small_passes(spark):
+    df = spark.createDataFrame(ROWS, "id int, code string, grp int, x double, maybe int")
+    got = sorted(r.key_columns for r in discovery.candidate_keys(df, ignore=(), sets_per_pass=2).collect())
+    assert got == brute_keys(ROWS)
+
+
+def test_declared_against_discovered(spark, data_dir):
+
+    rows = {r.tableName: r for r in declared_vs_discovered_keys(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    assert rows["depots"].declared_key == ["depot_id"] and rows["depots"].declared_key_holds is False
+    for r in rows.values():
+        if r.declared_key_holds:
+            assert r.suggestion == "keep"
+        else:
+            assert r.suggestion == ("+".join(r.candidate_keys[0]) if r.candidate_keys else "none")

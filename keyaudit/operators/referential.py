@@ -30,16 +30,40 @@ def parent_value_counts(parent: DataFrame, parent_column: str) -> DataFrame:
     return value_counts(parent.where(F.col(parent_column).isNotNull()), parent_column, "_pv", PARENT_ROWS)
 
 
+INTEGRAL = ("byte", "short", "integer", "long")
+
+
+def _comparable(df: DataFrame, column: str, other: DataFrame, other_column: str):
+    """Both columns in one type, so values compare exactly (integers by value)."""
+    left = df.schema[column].dataType.typeName()
+    right = other.schema[other_column].dataType.typeName()
+    if left in INTEGRAL and right in INTEGRAL:
+        return F.col(column).cast("long"), F.col(other_column).cast("long")
+    return F.col(column), F.col(other_column)
+
+
 def reference_values(
     child: DataFrame, column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
     """Per distinct child value: ``_v``, ``child_rows`` and ``parent_rows`` (0 if none).
 
-    The null child value, when present, is one row with ``parent_rows`` 0.
+    One aggregation, no join: child values (tagged as child rows) and non-null parent
+    values (tagged as parent rows) are unioned and counted per value, combining map-side
+    before the one shuffle. Values only the parent holds are dropped. The null child
+    value, when present, is one row with ``parent_rows`` 0.
     """
-    c = value_counts(child, column, VALUE, CHILD_ROWS)
-    p = parent_value_counts(parent, parent_column)
-    return join_value_counts(c, p)
+    c_value, p_value = _comparable(child, column, parent, parent_column)
+    tagged = child.select(
+        c_value.alias(VALUE), F.lit(1).alias("_c"), F.lit(0).alias("_p")
+    ).unionByName(
+        parent.where(F.col(parent_column).isNotNull()).select(
+            p_value.alias(VALUE), F.lit(0).alias("_c"), F.lit(1).alias("_p")
+        )
+    )
+    counted = tagged.groupBy(VALUE).agg(
+        F.sum("_c").cast("long").alias(CHILD_ROWS), F.sum("_p").cast("long").alias(PARENT_ROWS)
+    )
+    return counted.where(F.col(CHILD_ROWS) > 0)
 
 
 def join_value_counts(child_counts: DataFrame, parent_counts: DataFrame) -> DataFrame:

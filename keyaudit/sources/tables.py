@@ -11,7 +11,6 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyaudit.spec import ForeignKey, TableSpec
 
@@ -39,17 +38,16 @@ def specs_from_declarations(declarations: DataFrame) -> list[TableSpec]:
     by position; plain columns are ignored. Declarations are schema metadata, a few rows
     per table, so they are fetched to the driver to build the audit plan.
     """
-    rows = (
-        declarations.where(F.col("key_role").isin("pk", "fk"))
-        .select("decl_id", "table_name", "column_name", "col_pos", "key_role",
-                "parent_table", "parent_column")
-        .collect()
-    )
-    all_tables = declarations.groupBy("table_name").agg(F.min("decl_id").alias("first")).collect()
-    order = {r["table_name"]: r["first"] for r in all_tables}
-    by_table: dict[str, list] = {name: [] for name in sorted(order, key=order.get)}
+    rows = declarations.select(
+        "decl_id", "table_name", "column_name", "col_pos", "key_role", "parent_table", "parent_column"
+    ).collect()
+    first: dict[str, int] = {}
     for row in rows:
-        by_table[row["table_name"]].append(row)
+        first[row["table_name"]] = min(first.get(row["table_name"], row["decl_id"]), row["decl_id"])
+    by_table: dict[str, list] = {name: [] for name in sorted(first, key=first.get)}
+    for row in rows:
+        if row["key_role"] in ("pk", "fk"):
+            by_table[row["table_name"]].append(row)
     specs = []
     for name, decls in by_table.items():
         decls.sort(key=lambda r: (r["col_pos"], r["decl_id"]))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyaudit.sources.checkpoints import checkpoint_folder
 from keyaudit.sources.streams import read_stream

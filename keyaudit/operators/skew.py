@@ -100,6 +100,8 @@ def attach(
         spread = F.col(_HOT).isNotNull()
         if not nulls_equal:
             spread = spread | _any_null(keys)
+        # Any salt finds the fact, since hot facts are copied to every salt; so a task
+        # recomputed after a lost executor stays correct even if its rows get new salts.
         left = left.withColumn(
             _SALT,
             F.when(spread, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(0),

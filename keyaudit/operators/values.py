@@ -32,6 +32,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     The ordered limit keeps k rows per task; ranking the survivors is then trivial.
     """
     top = df.orderBy(*order).limit(k)
+    # the window sees only the k survivors of the limit, so one partition is enough
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

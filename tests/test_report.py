@@ -1,4 +1,4 @@
-"""The report on the five classic tables, the edge cases of the rules, and binding."""
+"""The report on five tables with known defects, the edge cases of the rules, and binding."""
 
 import pytest
 from fixture_tables import EXPECTED_REPORT, SPECS, tables
@@ -17,11 +17,11 @@ def one(spark, rows, schema, specs, threshold=0.01, **more):
     return {r.tableName: r for r in audit.audit_counts(data, specs, threshold).collect()}
 
 
-def test_classic_report(spark):
+def test_known_report(spark):
     assert report_rows(audit.quality_report(tables(spark), SPECS)) == EXPECTED_REPORT
 
 
-def test_classic_counts(spark):
+def test_known_counts(spark):
     counts = {r.tableName: r for r in audit.table_counts(tables(spark), SPECS).collect()}
     assert (counts["T2"].null_rows, counts["T2"].excess_rows) == (2, 1)
     assert (counts["T3"].excess_rows, counts["T3"].orphan_rows) == (2, 0)

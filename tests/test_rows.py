@@ -94,3 +94,21 @@ def test_keep_first_and_last(spark):
     df = spark.createDataFrame([(3, 1, "c"), (1, 1, "a"), (2, 1, "b"), (5, None, "x"), (4, 2, "d")], "row_id long, k long, v string")
     assert sorted(tuple(r) for r in rows.keep_first(df, "k", "row_id").collect()) == [(1, 1, "a"), (4, 2, "d")]
     assert sorted(tuple(r) for r in rows.keep_last(df, "k", "row_id").collect()) == [(3, 1, "c"), (4, 2, "d")]
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # a made-up table where one key holds a third of the rows
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
+    )
+    facts = rows.groupBy("k").agg(F.count("*").alias("n"))
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = attach(rows, facts, ["k"], hot_keys(facts, ["k"], "n", 1_000, 10), salts=16)
+        per_task = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert sum(r["count"] for r in per_task) == 30_000
+    # unsalted, the hot key alone would put 10,000 rows in one task
+    assert max(r["count"] for r in per_task) < 10_000

@@ -1,7 +1,7 @@
 """Run the declared-key audit from the command line or ``spark-submit``.
 
-    spark-submit --py-files keyaudit.zip -m keyaudit /data/store --threshold 0.01 \\
-        --target /data/reports/keys
+    python -m keyaudit /data/store --threshold 0.01 --target /data/reports/keys
+    spark-submit --py-files keyaudit.zip keyaudit/__main__.py /data/store --threshold 0.01
 
 Reads ``key_declarations`` and every table it declares from the folder, audits them,
 replaces the report at ``--target`` and prints it.

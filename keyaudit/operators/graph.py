@@ -150,12 +150,20 @@ def strongly_connected(df: DataFrame, key: str, reference: str) -> DataFrame:
     )
 
 
-def _mark_backward(seed: DataFrame, edges: DataFrame) -> DataFrame:
-    """Mark nodes that reach a marked node of the same color, until nothing changes."""
+def _mark_backward(seed: DataFrame, edges: DataFrame, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+    """Mark nodes that reach a marked node of the same color, until nothing changes.
+
+    Edges meet marks on the node they point to, where fan-in concentrates, so that join
+    goes through ``attach`` with the heaviest targets salted.
+    """
     marked = materialize(seed)
+    fan_in = edges.groupBy(UP).agg(F.count(F.lit(1)).alias("_n"))
+    hot = materialize(hot_keys(fan_in, [UP], "_n", hot_rows, max_hot))
     while True:
+        marks = marked.where(F.col("mark").isNotNull()).select(F.col(NODE).alias(UP), "mark")
         reach = (
-            edges.join(marked.where(F.col("mark").isNotNull()).select(F.col(NODE).alias(UP), "mark"), UP)
+            attach(edges, marks, [UP], hot)
+            .where(F.col("mark").isNotNull())
             .groupBy(NODE)
             .agg(F.min("mark").alias("_m"))
         )

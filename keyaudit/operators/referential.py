@@ -42,28 +42,33 @@ def _comparable(df: DataFrame, column: str, other: DataFrame, other_column: str)
     return F.col(column), F.col(other_column)
 
 
-def reference_values(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str
-) -> DataFrame:
-    """Per distinct child value: ``_v``, ``child_rows`` and ``parent_rows`` (0 if none).
+def _value_table(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Per distinct value of either side: ``child_rows`` and ``parent_rows``.
 
-    One aggregation, no join: child values (tagged as child rows) and non-null parent
-    values (tagged as parent rows) are unioned and counted per value, combining map-side
-    before the one shuffle. Values only the parent holds are dropped. The null child
-    value, when present, is one row with ``parent_rows`` 0.
+    Child values are tagged as child rows and parent values as parent rows (a null parent
+    value counts as none, since it matches nothing); one aggregation counts both, combining
+    map-side before its single shuffle.
     """
     c_value, p_value = _comparable(child, column, parent, parent_column)
-    tagged = child.select(
-        c_value.alias(VALUE), F.lit(1).alias("_c"), F.lit(0).alias("_p")
-    ).unionByName(
-        parent.where(F.col(parent_column).isNotNull()).select(
-            p_value.alias(VALUE), F.lit(0).alias("_c"), F.lit(1).alias("_p")
+    tagged = child.select(c_value.alias(VALUE), F.lit(1).alias("_c"), F.lit(0).alias("_p")).unionByName(
+        parent.select(
+            p_value.alias(VALUE), F.lit(0).alias("_c"), F.when(p_value.isNotNull(), 1).otherwise(0).alias("_p")
         )
     )
-    counted = tagged.groupBy(VALUE).agg(
+    return tagged.groupBy(VALUE).agg(
         F.sum("_c").cast("long").alias(CHILD_ROWS), F.sum("_p").cast("long").alias(PARENT_ROWS)
     )
-    return counted.where(F.col(CHILD_ROWS) > 0)
+
+
+def reference_values(
+    child: DataFrame, column: str, parent: DataFrame, parent_column: str
+) -> DataFrame:
+    """Per distinct child value: ``_v``, ``child_rows`` and ``parent_rows`` (0 if none).
+
+    One aggregation, no join (see ``_value_table``); values only the parent holds are
+    dropped. The null child value, when present, is one row with ``parent_rows`` 0.
+    """
+    return _value_table(child, column, parent, parent_column).where(F.col(CHILD_ROWS) > 0)
 
 
 def join_value_counts(child_counts: DataFrame, parent_counts: DataFrame) -> DataFrame:
@@ -78,10 +83,14 @@ def join_value_counts(child_counts: DataFrame, parent_counts: DataFrame) -> Data
 
 
 def profile_values(values: DataFrame) -> DataFrame:
-    """Aggregate a ``reference_values`` table into the one-row reference profile."""
+    """Aggregate per-value counts into the one-row reference profile.
+
+    Values the parent alone holds (``child_rows`` 0) add nothing to any column.
+    """
     n = F.col(CHILD_ROWS)
     p = F.col(PARENT_ROWS)
     is_null = F.col(VALUE).isNull()
+    present = n > 0
     unmatched = ~is_null & (p == 0)
 
     def total(condition):
@@ -93,9 +102,10 @@ def profile_values(values: DataFrame) -> DataFrame:
         total(unmatched).alias("unmatched_rows"),
         total(~is_null & (p > 1)).alias("ambiguous_rows"),
         total(~is_null & (p == 1)).alias("matched_rows"),
-        F.count_if(~is_null).cast("long").alias("distinct_values"),
-        F.count_if(unmatched).cast("long").alias("distinct_unmatched"),
-    ).withColumn("orphan_rows", F.col("null_fk_rows") + F.col("unmatched_rows"))
+        F.count_if(present & ~is_null).cast("long").alias("distinct_values"),
+        F.count_if(present & unmatched).cast("long").alias("distinct_unmatched"),
+        total(is_null | unmatched).alias("orphan_rows"),
+    )
 
 
 def reference_profile(
@@ -103,7 +113,7 @@ def reference_profile(
 ) -> DataFrame:
     """One row: child_rows, null_fk_rows, unmatched_rows, ambiguous_rows, matched_rows,
     distinct_values, distinct_unmatched and orphan_rows (null plus unmatched)."""
-    return profile_values(reference_values(child, column, parent, parent_column))
+    return profile_values(_value_table(child, column, parent, parent_column))
 
 
 def fk_orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

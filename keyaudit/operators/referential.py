@@ -42,7 +42,7 @@ def _comparable(df: DataFrame, column: str, other: DataFrame, other_column: str)
     return F.col(column), F.col(other_column)
 
 
-def _value_table(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def value_table(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Per distinct value of either side: ``child_rows`` and ``parent_rows``.
 
     Child values are tagged as child rows and parent values as parent rows (a null parent
@@ -65,10 +65,10 @@ def reference_values(
 ) -> DataFrame:
     """Per distinct child value: ``_v``, ``child_rows`` and ``parent_rows`` (0 if none).
 
-    One aggregation, no join (see ``_value_table``); values only the parent holds are
+    One aggregation, no join (see ``value_table``); values only the parent holds are
     dropped. The null child value, when present, is one row with ``parent_rows`` 0.
     """
-    return _value_table(child, column, parent, parent_column).where(F.col(CHILD_ROWS) > 0)
+    return value_table(child, column, parent, parent_column).where(F.col(CHILD_ROWS) > 0)
 
 
 def join_value_counts(child_counts: DataFrame, parent_counts: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def reference_profile(
 ) -> DataFrame:
     """One row: child_rows, null_fk_rows, unmatched_rows, ambiguous_rows, matched_rows,
     distinct_values, distinct_unmatched and orphan_rows (null plus unmatched)."""
-    return profile_values(_value_table(child, column, parent, parent_column))
+    return profile_values(value_table(child, column, parent, parent_column))
 
 
 def fk_orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyaudit.operators.entity import GROUP_SIZE, any_null, key_groups
-from keyaudit.operators.referential import PARENT_ROWS, parent_value_counts, value_counts
+from keyaudit.operators.referential import CHILD_ROWS, PARENT_ROWS, VALUE, value_table
 from keyaudit.operators.skew import HOT_ROWS, MAX_HOT, attach, hot_keys
 
 
@@ -33,13 +33,27 @@ def duplicate_key_rows(
     return attach(complete, shared, key, hot).where(F.col("group_size").isNotNull())
 
 
+def _reference_facts(
+    child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+    hot_rows: int, max_hot: int, name: str = PARENT_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Per non-null child value, its parent row count (0 when none), and the hot values.
+
+    Both come from one tagged aggregation of child and parent values.
+    """
+    values = value_table(child, column, parent, parent_column).where(
+        (F.col(CHILD_ROWS) > 0) & F.col(VALUE).isNotNull()
+    )
+    facts = values.select(F.col(VALUE).alias(column), F.col(PARENT_ROWS).alias(name))
+    hot = hot_keys(values.withColumnRenamed(VALUE, column), [column], CHILD_ROWS, hot_rows, max_hot)
+    return facts, hot
+
+
 def _with_parent_rows(
     child: DataFrame, column: str, parent: DataFrame, parent_column: str,
     hot_rows: int, max_hot: int,
 ) -> DataFrame:
-    facts = parent_value_counts(parent, parent_column).withColumnRenamed("_pv", column)
-    counts = value_counts(child.where(F.col(column).isNotNull()), column, column, "_n")
-    hot = hot_keys(counts, [column], "_n", hot_rows, max_hot)
+    facts, hot = _reference_facts(child, column, parent, parent_column, hot_rows, max_hot)
     return attach(child, facts, [column], hot)
 
 
@@ -49,7 +63,7 @@ def orphan_rows(
 ) -> DataFrame:
     """Child rows whose value is null or equals no parent value; all child columns."""
     tagged = _with_parent_rows(child, column, parent, parent_column, hot_rows, max_hot)
-    return tagged.where(F.col(PARENT_ROWS).isNull()).drop(PARENT_ROWS)
+    return tagged.where(F.coalesce(F.col(PARENT_ROWS), F.lit(0)) == 0).drop(PARENT_ROWS)
 
 
 def ambiguous_rows(
@@ -84,13 +98,10 @@ def quarantine_reasons(
     ]
     helpers = ["_dup"]
     for i, (column, parent, parent_column, name) in enumerate(references):
-        facts = parent_value_counts(parent, parent_column).select(
-            F.col("_pv").alias(column), F.col(PARENT_ROWS).alias(f"_p{i}")
-        )
-        counts = value_counts(df.where(F.col(column).isNotNull()), column, column, "_n")
-        tagged = attach(tagged, facts, [column], hot_keys(counts, [column], "_n", hot_rows, max_hot))
+        facts, hot_values = _reference_facts(df, column, parent, parent_column, hot_rows, max_hot, f"_p{i}")
+        tagged = attach(tagged, facts, [column], hot_values)
         reasons += [
-            F.when(F.col(f"_p{i}").isNull(), F.lit(f"orphan_{name}")),
+            F.when(F.coalesce(F.col(f"_p{i}"), F.lit(0)) == 0, F.lit(f"orphan_{name}")),
             F.when(F.col(f"_p{i}") > 1, F.lit(f"ambiguous_{name}")),
         ]
         helpers.append(f"_p{i}")

@@ -25,7 +25,7 @@ from keyaudit.functions.rates import (
     truncate_rate,
 )
 from keyaudit.operators.entity import key_profile
-from keyaudit.operators.referential import reference_profile, reference_values
+from keyaudit.operators.referential import Reference, reference_profiles, reference_values
 from keyaudit.spec import BoundTable, TableLookup, TableSpec, bind, check_comparable
 
 REPORT_COLUMNS = ["tableName", "entityError", "referentialError", "OK"]
@@ -59,18 +59,15 @@ def foreign_key_counts(
     orphan_rows, and ``_ordinal`` (declaration order of the child table).
     """
     bound = bind(specs, tables) if bound is None else bound
-    frames = []
-    for ordinal, table, fk, child, parent in checked_references(bound, tables):
-        frames.append(
-            reference_profile(child, fk.column, parent, fk.parent_column).select(
-                F.lit(ordinal).alias("_ordinal"),
-                F.lit(table.name).alias("tableName"),
-                F.lit(fk.column).alias("fk_column"),
-                F.lit(fk.parent).alias("parent_table"),
-                F.lit(fk.parent_column).alias("parent_column"),
-                "*",
-            )
+    references = [
+        Reference(
+            child, fk.column, parent, fk.parent_column,
+            (("_ordinal", ordinal), ("tableName", table.name), ("fk_column", fk.column),
+             ("parent_table", fk.parent), ("parent_column", fk.parent_column)),
         )
+        for ordinal, table, fk, child, parent in checked_references(bound, tables)
+    ]
+    frames = [reference_profiles(references)] if references else []
     if not frames:
         spark = next(iter(tables.values())).sparkSession
         return spark.createDataFrame(

@@ -12,7 +12,10 @@ copies the parent holds. Orphan and ambiguous exclude each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VALUE = "_v"
@@ -126,3 +129,121 @@ def fk_ambiguous_count(
 ) -> DataFrame:
     """Child rows whose value occurs in two or more parent rows, as ``ambiguous_rows``."""
     return reference_profile(child, column, parent, parent_column).select("ambiguous_rows")
+
+
+PROFILE_COLUMNS = (
+    "child_rows", "null_fk_rows", "unmatched_rows", "ambiguous_rows", "matched_rows",
+    "distinct_values", "distinct_unmatched", "orphan_rows",
+)
+
+
+@dataclass(frozen=True)
+class Reference:
+    """One reference to profile, with literal ``tags`` to carry into its result row."""
+
+    child: DataFrame
+    column: str
+    parent: DataFrame
+    parent_column: str
+    tags: tuple[tuple[str, object], ...] = ()
+
+
+def _family(ref: Reference) -> str | None:
+    left = ref.child.schema[ref.column].dataType
+    right = ref.parent.schema[ref.parent_column].dataType
+    if left.typeName() in INTEGRAL and right.typeName() in INTEGRAL:
+        return "bigint"
+    if left == right:
+        return left.simpleString()
+    return None
+
+
+def _tagged(ref: Reference) -> list[Column]:
+    return [F.lit(value).alias(name) for name, value in ref.tags]
+
+
+def reference_profiles(references: Sequence[Reference]) -> DataFrame:
+    """The reference profile of many references, one row each, in few stages.
+
+    References whose two columns share a type family are counted together: every child
+    column contributes its values with a count column of its own, every distinct parent
+    column (however many references target it) contributes its values once, and one
+    aggregation keyed by (target, value) counts them all, combining map-side before its
+    one shuffle. One global aggregation then yields every profile. Columns: the tags,
+    then ``PROFILE_COLUMNS``.
+    """
+    families: dict[str | None, list[Reference]] = {}
+    for ref in references:
+        families.setdefault(_family(ref), []).append(ref)
+    frames = []
+    for family, refs in families.items():
+        if family is None:
+            for ref in refs:
+                profile = profile_values(value_table(ref.child, ref.column, ref.parent, ref.parent_column))
+                frames.append(profile.select(*_tagged(ref), *PROFILE_COLUMNS))
+        else:
+            frames.append(_family_profiles(family, refs))
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def _family_profiles(family: str, refs: Sequence[Reference]) -> DataFrame:
+    k = len(refs)
+    targets: dict[tuple[int, str], int] = {}
+    parents: list[tuple[DataFrame, str]] = []
+    for ref in refs:
+        key = (id(ref.parent), ref.parent_column)
+        if key not in targets:
+            targets[key] = len(targets)
+            parents.append((ref.parent, ref.parent_column))
+
+    def value(column: str) -> Column:
+        return F.col(column).cast(family)
+
+    zeros = [F.lit(0).alias(f"_c{j}") for j in range(k)]
+    branches = [
+        ref.child.select(
+            F.lit(targets[(id(ref.parent), ref.parent_column)]).alias("_t"), value(ref.column).alias(VALUE),
+            *[F.lit(1 if j == i else 0).alias(f"_c{j}") for j in range(k)], F.lit(0).alias("_p"),
+        )
+        for i, ref in enumerate(refs)
+    ]
+    branches += [
+        parent.select(
+            F.lit(t).alias("_t"), value(column).alias(VALUE), *zeros,
+            F.when(F.col(column).isNotNull(), 1).otherwise(0).alias("_p"),
+        )
+        for t, (parent, column) in enumerate(parents)
+    ]
+    tagged = branches[0]
+    for branch in branches[1:]:
+        tagged = tagged.unionByName(branch)
+    counted = tagged.groupBy("_t", VALUE).agg(
+        *[F.sum(f"_c{j}").cast("long").alias(f"_c{j}") for j in range(k)],
+        F.sum("_p").cast("long").alias("_p"),
+    )
+    p = F.col("_p")
+    is_null = F.col(VALUE).isNull()
+    unmatched = ~is_null & (p == 0)
+    profiles = []
+    for j, ref in enumerate(refs):
+        n = F.col(f"_c{j}")
+
+        def total(condition, n=n):
+            return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("long")
+
+        profiles.append(F.struct(
+            *_tagged(ref),
+            total(F.lit(True)).alias("child_rows"),
+            total(is_null).alias("null_fk_rows"),
+            total(unmatched).alias("unmatched_rows"),
+            total(~is_null & (p > 1)).alias("ambiguous_rows"),
+            total(~is_null & (p == 1)).alias("matched_rows"),
+            F.count_if((n > 0) & ~is_null).cast("long").alias("distinct_values"),
+            F.count_if((n > 0) & unmatched).cast("long").alias("distinct_unmatched"),
+            total(is_null | unmatched).alias("orphan_rows"),
+        ).alias(f"_r{j}"))
+    folded = counted.agg(*profiles)
+    return folded.select(F.explode(F.array(*[F.col(f"_r{j}") for j in range(k)])).alias("_r")).select("_r.*")

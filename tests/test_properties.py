@@ -73,3 +73,28 @@ def test_results_ignore_partitioning(spark):
     one = key_profile(df.coalesce(1), ["a", "b"]).first()
     many = key_profile(df.repartition(13, F.rand(seed=3)), ["a", "b"]).first()
     assert one == many
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(values, values, st.sampled_from(["a", "b", "c", None])), max_size=20),
+    st.lists(st.tuples(values, st.sampled_from(["a", "b", "b", None])), max_size=20),
+)
+def test_batched_profiles_equal_single_profiles(spark, child_rows, parent_rows):
+    from keyaudit.operators.referential import Reference, reference_profiles
+
+    child = spark.createDataFrame(child_rows, "x int, y long, s string")
+    parent = spark.createDataFrame(parent_rows, "p long, q string")
+    other = spark.createDataFrame([(1.5,), (2.0,)], "d double")
+    doubles = spark.createDataFrame([(1.5,), (None,)], "e double")
+    refs = [
+        Reference(child, "x", parent, "p", (("name", "x"),)),
+        Reference(child, "y", parent, "p", (("name", "y"),)),
+        Reference(child, "s", parent, "q", (("name", "s"),)),
+        Reference(doubles, "e", other, "d", (("name", "e"),)),
+    ]
+    batched = {r["name"]: r.asDict() for r in reference_profiles(refs).collect()}
+    for ref in refs:
+        single = reference_profile(ref.child, ref.column, ref.parent, ref.parent_column).first().asDict()
+        got = {k: v for k, v in batched[ref.tags[0][1]].items() if k != "name"}
+        assert got == single

@@ -24,7 +24,7 @@ from keyaudit.functions.rates import (
     threshold_verdict,
     truncate_rate,
 )
-from keyaudit.operators.entity import key_profile
+from keyaudit.operators.entity import key_profiles
 from keyaudit.operators.referential import Reference, reference_profiles, reference_values
 from keyaudit.spec import BoundTable, TableLookup, TableSpec, bind, check_comparable
 
@@ -136,20 +136,13 @@ def table_counts(
     specs = list(specs)
     bound = bind(specs, tables) if bound is None else bound
     lookup = TableLookup(tables)
-    entity = []
-    for ordinal, table in enumerate(bound):
-        profile = key_profile(lookup[table.name], table.key)
-        entity.append(
-            profile.select(
-                F.lit(ordinal).alias("_ordinal"),
-                F.lit(table.name).alias("tableName"),
-                "n_rows",
-                "null_rows",
-                "excess_rows",
-                F.lit(len(table.key) > 0).alias("_has_key"),
-                F.lit(table.n_fks).alias("n_fks"),
-            )
-        )
+    profiles = key_profiles([
+        (lookup[table.name], table.key,
+         (("_ordinal", ordinal), ("tableName", table.name), ("_has_key", len(table.key) > 0),
+          ("n_fks", table.n_fks)))
+        for ordinal, table in enumerate(bound)
+    ])
+    entity = [profiles.select("_ordinal", "tableName", "n_rows", "null_rows", "excess_rows", "_has_key", "n_fks")]
     references = foreign_key_counts(tables, specs, bound).select(
         "_ordinal", "tableName", "orphan_rows", "ambiguous_rows"
     )

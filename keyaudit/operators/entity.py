@@ -97,3 +97,73 @@ def group_size_histogram(df: DataFrame, key: Sequence[str]) -> DataFrame:
         .groupBy(F.col(GROUP_SIZE).alias("group_size"))
         .agg(F.count(F.lit(1)).alias("groups"))
     )
+
+
+KEY_PROFILE_COLUMNS = (
+    "n_rows", "null_rows", "excess_rows", "distinct_keys", "duplicate_groups", "max_group_size",
+)
+INTEGRAL = ("byte", "short", "integer", "long")
+
+
+def key_profiles(items: Sequence[tuple[DataFrame, Sequence[str], Sequence[tuple[str, object]]]]) -> DataFrame:
+    """``key_profile`` of many tables, one row each, with literal tags first.
+
+    ``items`` holds (table, key columns, tags). Single-column keys of one type family are
+    counted together: each table contributes its key values tagged with its position,
+    one aggregation keyed by (table, value) counts them all, and a second folds each
+    table's counts. Composite and empty keys get their own ``key_profile``.
+    """
+    families: dict[str, list[int]] = {}
+    frames = []
+    for i, (df, key, tags) in enumerate(items):
+        family = None
+        if len(key) == 1:
+            kind = df.schema[key[0]].dataType
+            family = "bigint" if kind.typeName() in INTEGRAL else kind.simpleString()
+        if family is None:
+            frames.append(key_profile(df, key).select(*[F.lit(v).alias(n) for n, v in tags], *KEY_PROFILE_COLUMNS))
+        else:
+            families.setdefault(family, []).append(i)
+    for family, members in families.items():
+        branches = [
+            items[i][0].select(F.lit(i).alias("_t"), F.col(items[i][1][0]).cast(family).alias("_k"))
+            for i in members
+        ]
+        tagged = branches[0]
+        for branch in branches[1:]:
+            tagged = tagged.unionByName(branch)
+        groups = tagged.groupBy("_t", "_k").agg(F.count(F.lit(1)).alias(GROUP_SIZE))
+        n = F.col(GROUP_SIZE)
+        has_null = F.col("_k").isNull()
+        folded = groups.groupBy("_t").agg(
+            F.sum(n).cast("long").alias("n_rows"),
+            F.coalesce(F.sum(F.when(has_null, n)), F.lit(0)).cast("long").alias("null_rows"),
+            F.sum(n - 1).cast("long").alias("excess_rows"),
+            F.count_if(~has_null).cast("long").alias("distinct_keys"),
+            F.count_if(~has_null & (n > 1)).cast("long").alias("duplicate_groups"),
+            F.coalesce(F.max(F.when(~has_null, n)), F.lit(0)).cast("long").alias("max_group_size"),
+        )
+        # an empty table has no groups; give every member a row of zeros
+        members_df = folded.sparkSession.createDataFrame([(i,) for i in members], "_t int")
+        complete = F.broadcast(members_df).join(folded, "_t", "left")
+        names = [n for n, _ in items[members[0]][2]]
+        tag_values = {i: dict(items[i][2]) for i in members}
+        tag_columns = [
+            _choose(F.col("_t"), {i: tag_values[i][name] for i in members}).alias(name) for name in names
+        ]
+        frames.append(complete.select(
+            *tag_columns, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in KEY_PROFILE_COLUMNS]
+        ))
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def _choose(index: Column, values: dict) -> Column:
+    """The literal for ``index`` among ``values`` (a small CASE expression)."""
+    expression = None
+    for i, value in values.items():
+        expression = (F.when(index == i, F.lit(value)) if expression is None
+                      else expression.when(index == i, F.lit(value)))
+    return expression

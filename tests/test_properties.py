@@ -98,3 +98,18 @@ def test_batched_profiles_equal_single_profiles(spark, child_rows, parent_rows):
         single = reference_profile(ref.child, ref.column, ref.parent, ref.parent_column).first().asDict()
         got = {k: v for k, v in batched[ref.tags[0][1]].items() if k != "name"}
         assert got == single
+
+
+def test_batched_key_profiles_equal_single_profiles(spark):
+    from keyaudit.operators.entity import key_profiles
+
+    a = spark.createDataFrame([(1,), (1,), (None,), (None,), (3,)], "k int")
+    b = spark.createDataFrame([(5,), (6,), (6,), (6,)], "k long")
+    empty = spark.createDataFrame([], "k long")
+    text = spark.createDataFrame([("x",), ("x",), (None,)], "k string")
+    pair = spark.createDataFrame([(1, None), (1, None), (2, 2)], "a int, b int")
+    items = [(a, ["k"], (("t", "a"),)), (b, ["k"], (("t", "b"),)), (empty, ["k"], (("t", "empty"),)),
+             (text, ["k"], (("t", "text"),)), (pair, ["a", "b"], (("t", "pair"),))]
+    batched = {r["t"]: {k: v for k, v in r.asDict().items() if k != "t"} for r in key_profiles(items).collect()}
+    for df, key, tags in items:
+        assert batched[tags[0][1]] == key_profile(df, key).first().asDict()

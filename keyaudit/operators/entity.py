@@ -133,19 +133,24 @@ def key_profiles(items: Sequence[tuple[DataFrame, Sequence[str], Sequence[tuple[
         for branch in branches[1:]:
             tagged = tagged.unionByName(branch)
         groups = tagged.groupBy("_t", "_k").agg(F.count(F.lit(1)).alias(GROUP_SIZE))
+        # a zero-count placeholder per member, so an empty table still gets a row
+        spark = items[members[0]][0].sparkSession
+        placeholders = spark.range(len(members)).select(
+            F.element_at(F.array(*[F.lit(i) for i in members]), (F.col("id") + 1).cast("int")).alias("_t"),
+            F.lit(None).cast(family).alias("_k"), F.lit(0).cast("long").alias(GROUP_SIZE),
+        )
+        groups = groups.unionByName(placeholders)
         n = F.col(GROUP_SIZE)
+        real = n > 0
         has_null = F.col("_k").isNull()
-        folded = groups.groupBy("_t").agg(
+        complete = groups.groupBy("_t").agg(
             F.sum(n).cast("long").alias("n_rows"),
             F.coalesce(F.sum(F.when(has_null, n)), F.lit(0)).cast("long").alias("null_rows"),
-            F.sum(n - 1).cast("long").alias("excess_rows"),
-            F.count_if(~has_null).cast("long").alias("distinct_keys"),
-            F.count_if(~has_null & (n > 1)).cast("long").alias("duplicate_groups"),
-            F.coalesce(F.max(F.when(~has_null, n)), F.lit(0)).cast("long").alias("max_group_size"),
+            F.coalesce(F.sum(F.when(real, n - 1)), F.lit(0)).cast("long").alias("excess_rows"),
+            F.count_if(real & ~has_null).cast("long").alias("distinct_keys"),
+            F.count_if(real & ~has_null & (n > 1)).cast("long").alias("duplicate_groups"),
+            F.coalesce(F.max(F.when(real & ~has_null, n)), F.lit(0)).cast("long").alias("max_group_size"),
         )
-        # an empty table has no groups; give every member a row of zeros
-        members_df = folded.sparkSession.createDataFrame([(i,) for i in members], "_t int")
-        complete = F.broadcast(members_df).join(folded, "_t", "left")
         names = [n for n, _ in items[members[0]][2]]
         tag_values = {i: dict(items[i][2]) for i in members}
         tag_columns = [

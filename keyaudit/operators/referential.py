@@ -189,7 +189,16 @@ def reference_profiles(references: Sequence[Reference]) -> DataFrame:
     return result
 
 
-def _family_profiles(family: str, refs: Sequence[Reference]) -> DataFrame:
+def _family_profiles(family: str, refs: Sequence[Reference], batch: int = 16) -> DataFrame:
+    """Profiles of references of one type family, at most ``batch`` per aggregation."""
+    frames = [_batch_profiles(family, refs[i:i + batch]) for i in range(0, len(refs), batch)]
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def _batch_profiles(family: str, refs: Sequence[Reference]) -> DataFrame:
     k = len(refs)
     targets: dict[tuple[int, str], int] = {}
     parents: list[tuple[DataFrame, str]] = []
@@ -224,26 +233,48 @@ def _family_profiles(family: str, refs: Sequence[Reference]) -> DataFrame:
         *[F.sum(f"_c{j}").cast("long").alias(f"_c{j}") for j in range(k)],
         F.sum("_p").cast("long").alias("_p"),
     )
-    p = F.col("_p")
+    # one row per (value, reference holding it): a value is held by few references
+    per_reference = F.filter(
+        F.array(*[F.struct(F.lit(j).alias("j"), F.col(f"_c{j}").alias("n")) for j in range(k)]),
+        lambda entry: entry["n"] > 0,
+    )
+    long = counted.select(VALUE, "_p", F.explode(per_reference).alias("_e")).select(
+        VALUE, "_p", F.col("_e.j").alias("_j"), F.col("_e.n").alias("_n")
+    )
+    # a zero-count row per reference, so one whose child table is empty still gets a row
+    spark = refs[0].child.sparkSession
+    placeholders = spark.range(k).select(
+        F.lit(None).cast(family).alias(VALUE), F.lit(0).cast("long").alias("_p"),
+        F.col("id").cast("int").alias("_j"), F.lit(0).cast("long").alias("_n"),
+    )
+    long = long.unionByName(placeholders)
+    n, p = F.col("_n"), F.col("_p")
     is_null = F.col(VALUE).isNull()
     unmatched = ~is_null & (p == 0)
-    profiles = []
-    for j, ref in enumerate(refs):
-        n = F.col(f"_c{j}")
-
-        def total(condition, n=n):
-            return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("long")
-
-        profiles.append(F.struct(
-            *_tagged(ref),
-            total(F.lit(True)).alias("child_rows"),
-            total(is_null).alias("null_fk_rows"),
-            total(unmatched).alias("unmatched_rows"),
-            total(~is_null & (p > 1)).alias("ambiguous_rows"),
-            total(~is_null & (p == 1)).alias("matched_rows"),
-            F.count_if((n > 0) & ~is_null).cast("long").alias("distinct_values"),
-            F.count_if((n > 0) & unmatched).cast("long").alias("distinct_unmatched"),
-            total(is_null | unmatched).alias("orphan_rows"),
-        ).alias(f"_r{j}"))
-    folded = counted.agg(*profiles)
-    return folded.select(F.explode(F.array(*[F.col(f"_r{j}") for j in range(k)])).alias("_r")).select("_r.*")
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("long")
+
+    folded = long.groupBy("_j").agg(
+        total(F.lit(True)).alias("child_rows"),
+        total(is_null).alias("null_fk_rows"),
+        total(unmatched).alias("unmatched_rows"),
+        total(~is_null & (p > 1)).alias("ambiguous_rows"),
+        total(~is_null & (p == 1)).alias("matched_rows"),
+        F.count_if(~is_null & (n > 0)).cast("long").alias("distinct_values"),
+        F.count_if(unmatched & (n > 0)).cast("long").alias("distinct_unmatched"),
+        total(is_null | unmatched).alias("orphan_rows"),
+    )
+    tag_names = [name for name, _ in refs[0].tags]
+    tags = [_choose(F.col("_j"), {j: dict(ref.tags)[name] for j, ref in enumerate(refs)}).alias(name)
+            for name in tag_names]
+    return folded.select(*tags, *PROFILE_COLUMNS)
+
+
+def _choose(index: Column, values: dict) -> Column:
+    """The literal for ``index`` among ``values`` (a small CASE expression)."""
+    expression = None
+    for i, value in values.items():
+        expression = (F.when(index == i, F.lit(value)) if expression is None
+                      else expression.when(index == i, F.lit(value)))
+    return expression

@@ -6,14 +6,25 @@ the same columns; the last returns the packed pieces.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keyaudit.llm.decontamination import without_leaks
 from keyaudit.llm.near_duplicates import without_near_duplicates
+from keyaudit.llm.packing import pack_documents
+from keyaudit.llm.quality_model import score_quality
 from keyaudit.llm.repeated_passages import without_repeats
 from keyaudit.sources.checkpoints import materialize
 from keyaudit.sources.tables import read_table
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    scored = score_quality(docs, read_table(spark, folder, "labels"))
+    return scored.where("predicted = 1").select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group whose shingle sets overlap by 80 percent or more."""
     return without_near_duplicates(docs, percent=80)
@@ -24,9 +35,22 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     return without_repeats(docs)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that contain no benchmark item, not even with other values."""
+    return without_leaks(docs, read_table(spark, folder, "benchmark"))
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token sequences of equal length, one row per piece of a document."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
+    ("quality classifier", drop_low_quality),
     ("near duplicates", drop_near_duplicates),
     ("repeated passages", remove_repeated_passages),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("packing", pack),
 ]
 
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyaudit.llm.decontamination import find_leaks
 from keyaudit.llm.near_duplicates import near_duplicates
+from keyaudit.llm.packing import pack_documents
+from keyaudit.llm.quality_model import score_quality
+from keyaudit.llm.quality_rules import judge_quality
 from keyaudit.llm.repeated_passages import remove_repeats
+from keyaudit.llm.toxicity import score_toxicity
 from keyaudit.sources.tables import read_table
 
 
@@ -24,3 +31,33 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("row_key")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    docs = read_table(spark, folder, "documents")
+    return score_toxicity(docs, read_table(spark, folder, "labels")).select("doc_id", "held_out", "score", "predicted")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document."""
+    docs = read_table(spark, folder, "documents")
+    return score_quality(docs, read_table(spark, folder, "labels")).select("doc_id", "held_out", "score", "predicted")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return judge_quality(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

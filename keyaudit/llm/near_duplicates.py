@@ -38,7 +38,7 @@ SHARED = 32
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, TREES * DEPTHS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _batches(batch: pa.RecordBatch, rows: int = 500) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], int]]:
+def _batches(batch: pa.RecordBatch, rows: int = 200) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], int]]:
     """Slices of a batch with the shingle sets of their ``text`` column; null is empty."""
     for start in range(0, batch.num_rows, rows):
         part = batch.slice(start, rows)

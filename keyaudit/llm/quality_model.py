@@ -62,8 +62,8 @@ def document_statistics(texts: list[bytes]) -> np.ndarray:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
+        for start in range(0, batch.num_rows, 200):
+            part = batch.slice(start, 200)
             rows = document_statistics([t or b"" for t in part["text"].cast(pa.binary()).to_pylist()])
             yield pa.RecordBatch.from_arrays([part["label"], pa.array(list(rows), pa.list_(pa.float64()))], ["label", "features"])
 
@@ -95,8 +95,8 @@ def score_quality(
     @F.pandas_udf("double")
     def score(texts):
         scores = []
-        for start in range(0, len(texts), 500):
-            part = [t.encode() if t else b"" for t in texts.iloc[start : start + 500]]
+        for start in range(0, len(texts), 200):
+            part = [t.encode() if t else b"" for t in texts.iloc[start : start + 200]]
             scores.append(model.predict(document_statistics(part)))
         return type(texts)(np.concatenate(scores) if scores else np.empty(0))
 

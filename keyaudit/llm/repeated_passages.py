@@ -34,7 +34,7 @@ LENGTH = 400
 GRAM = 64
 #: Contexts that are sorted together in one task.
 GROUP_ROWS = 20_000
-_BATCH_BYTES = 4_000_000
+_BATCH_BYTES = 1_000_000
 
 
 def _slices(texts: list[bytes], most: int = _BATCH_BYTES) -> Iterator[tuple[int, int]]:

@@ -233,8 +233,8 @@ def score_toxicity(
     @F.pandas_udf("double")
     def score(texts):
         machine, scores = grammar(), np.full(len(texts), unseen)
-        for start in range(0, len(texts), 500):
-            part = [t or "" for t in texts.iloc[start : start + 500]]
+        for start in range(0, len(texts), 200):
+            part = [t or "" for t in texts.iloc[start : start + 200]]
             for k in np.flatnonzero(lexicon.suspects([t.encode() for t in part])):
                 clean = math.prod(1 - weight[o] * share for o, share in clause_outcomes(part[k].lower(), lexicon, machine))
                 scores[start + k] = 1 - (1 - unseen) * clean

@@ -8,14 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyaudit.llm.decontamination import find_leaks
+from keyaudit.llm.html_text import extract_pages
 from keyaudit.llm.near_duplicates import near_duplicates
 from keyaudit.llm.packing import pack_documents
 from keyaudit.llm.quality_model import score_quality
 from keyaudit.llm.quality_rules import judge_quality
 from keyaudit.llm.repeated_passages import remove_repeats
 from keyaudit.llm.toxicity import score_toxicity
+from keyaudit.llm.url_rules import UrlRule, judge_urls
+from keyaudit.llm.warc import archive_round_trip
 from keyaudit.sources.tables import read_table
 
+#: Hosts and paths that are allowed or blocked whatever the mined rules say.
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_pages(read_table(spark, folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from a WARC archive."""
+    return archive_round_trip(read_table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for the URL of every page."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among its near duplicates."""

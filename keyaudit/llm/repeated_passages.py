@@ -88,12 +88,20 @@ def _anchors(length: int):
                 after = np.minimum(part.starts[doc] + part.sizes[doc] - at, length)
                 whole = part.range_hashes(sums, at - before, at + after)
                 whole ^= (before * 1_000_003 + after).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                # A text that repeats itself has the same context many times: one row lists its places.
+                order = np.lexsort((at, whole, doc))
+                new = np.concatenate(([True], (whole[order][1:] != whole[order][:-1]) | (doc[order][1:] != doc[order][:-1])))
+                places = pa.ListArray.from_arrays(
+                    pa.array(np.append(np.flatnonzero(new), len(at)).astype(np.int32)), pa.array((at - part.starts[doc])[order])
+                )
+                first = order[new]
+                at, doc, before, after, whole = at[first], doc[first], before[first], after[first], whole[first]
                 left = part.range_hashes(sums, at - np.minimum(before, half), at + GRAM)
                 right = part.range_hashes(sums, at, at + np.minimum(after, GRAM + half)) ^ np.uint64(1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(keys[low:high][doc]),
-                        pa.array((at - part.starts[doc]).astype(np.int64)),
+                        places,
                         pa.array(before.astype(np.int32)),
                         pa.array(after.astype(np.int32)),
                         pa.array(part.range_hashes(sums, at, at + GRAM).view(np.int64)),
@@ -101,7 +109,7 @@ def _anchors(length: int):
                         pa.array(left.view(np.int64), mask=before < half),
                         pa.array(right.view(np.int64), mask=after < GRAM + half),
                     ],
-                    ["row_key", "at", "before", "after", "gram", "context", "left_part", "right_part"],
+                    ["row_key", "places", "before", "after", "gram", "context", "left_part", "right_part"],
                 )
 
     return find
@@ -203,15 +211,15 @@ def repeated_spans(
     anchors = materialize(
         rows.mapInArrow(
             _anchors(length),
-            "row_key long, at long, before int, after int, gram long, context long, left_part long, right_part long",
+            "row_key long, places array<long>, before int, after int, gram long, context long, left_part long, right_part long",
         )
     )
-    common = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    common = anchors.groupBy("gram").agg(F.sum(F.size("places")).alias("n")).where("n > 1").select("gram")
     anchors = materialize(anchors.join(common, "gram").drop("gram"))
     contexts = materialize(
         anchors.groupBy("context").agg(
-            F.count("*").alias("n"),
-            F.min(F.struct("row_key", "at", "before", "after", "left_part", "right_part")).alias("first"),
+            F.sum(F.size("places")).alias("n"),
+            F.min(F.struct("row_key", F.col("places")[0].alias("at"), "before", "after", "left_part", "right_part")).alias("first"),
         )
     )
     groups = contexts.select(
@@ -247,11 +255,11 @@ def repeated_spans(
     covered = (
         sorted_.union(counted).union(whole).groupBy("context").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     )
+    spans = F.transform("places", lambda at: F.struct((at - F.col("left")).alias("begin"), (at + F.col("right")).alias("end")))
     return (
         anchors.join(covered, "context")
-        .select("row_key", F.struct((F.col("at") - F.col("left")).alias("begin"), (F.col("at") + F.col("right")).alias("end")).alias("span"))
         .groupBy("row_key")
-        .agg(F.collect_set("span").alias("spans"))
+        .agg(F.flatten(F.collect_list(spans)).alias("spans"))
     )
 
 

@@ -137,19 +137,29 @@ def longest_matches(contexts: list[bytes], before: list[int], length: int) -> tu
     ``contexts`` are different byte strings with the same gram after ``before`` bytes. The
     results are 0 where no string of ``length`` bytes is shared.
     """
-    left, right = [0] * len(contexts), [0] * len(contexts)
+    left, right = np.zeros(len(contexts), np.int64), np.zeros(len(contexts), np.int64)
     order, shared = suffix_order([c[:b][::-1] for c, b in zip(contexts, before, strict=True)])
-    ends = [c[b + GRAM :] for c, b in zip(contexts, before, strict=True)]
+    order = np.array(order)
+    # The ends are sorted once. In any part of them, the common prefix of two neighbours is the
+    # smallest one between their places, looked up in a table of minima over powers of two.
+    by_end, overlaps = suffix_order([c[b + GRAM :] for c, b in zip(contexts, before, strict=True)])
+    by_end, rank = np.array(by_end), np.empty(len(contexts), np.int64)
+    rank[by_end] = np.arange(len(contexts))
+    minima = [np.array(overlaps, np.int64)]
+    while 2 ** len(minima) <= len(contexts):
+        half = 2 ** (len(minima) - 1)
+        minima.append(np.append(np.minimum(minima[-1][:-half], minima[-1][half:]), minima[-1][-half:]))
+    minima = np.stack(minima)
     for first, last, common in prefix_groups(shared):
-        members = order[first : last + 1]
-        inner, overlaps = suffix_order([ends[m] for m in members])
-        overlaps.append(0)
-        for place, member in enumerate(inner):
-            ahead = GRAM + max(overlaps[place], overlaps[place + 1])
-            if common + ahead >= length:
-                member = members[member]
-                left[member], right[member] = max(left[member], common), max(right[member], ahead)
-    return left, right
+        ranks = np.sort(rank[order[first : last + 1]])
+        level = np.frexp(ranks[1:] - ranks[:-1])[1] - 1
+        near = np.minimum(minima[level, ranks[:-1] + 1], minima[level, ranks[1:] + 1 - 2**level])
+        ahead = GRAM + np.maximum(np.append(near, 0), np.append(0, near))
+        long_ = common + ahead >= length
+        members = by_end[ranks[long_]]
+        left[members] = np.maximum(left[members], common)
+        right[members] = np.maximum(right[members], ahead[long_])
+    return left.tolist(), right.tolist()
 
 
 def _sort_groups(length: int):

@@ -157,7 +157,7 @@ def _nodes(classes: DataFrame, node_rows: int) -> DataFrame:
     waiting = classes.select("row_key", F.explode("trees").alias("path"))
     found, depths = None, DEPTHS - FIRST_DEPTH + 1
     for depth in range(depths):
-        keyed = waiting.withColumn("node", F.col("path")[depth])
+        keyed = waiting.select("row_key", "path", F.col("path")[depth].alias("node"))
         # Several trees often hold the same documents in a node: one of those nodes is enough.
         sizes = (
             keyed.groupBy("node")

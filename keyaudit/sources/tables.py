@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keyaudit.spec import ForeignKey, TableSpec
@@ -24,6 +25,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data stored at a path, or None if nothing is stored there yet.
+
+    Any other failure to read is raised: taking it for an empty store would lose its rows.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named tables of the folder, keyed by name."""
     return {name: read_table(spark, folder, name) for name in names}

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyaudit.functions import rates
 from keyaudit.operators.rows import keep_first, keep_last, orphan_rows
 from keyaudit.sources.checkpoints import materialize
+from keyaudit.sources.tables import read_stored
 
 BUCKETS = 64
 
@@ -59,10 +60,9 @@ def _replace(target: str) -> Callable[[DataFrame, int], None]:
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """Stored rows; an empty table of the schema if nothing is stored yet."""
+    stored = read_stored(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def bucket_of(key: Sequence[str], buckets: int) -> Column:

@@ -88,7 +88,7 @@ def stream_scan_dedup(
     checkpoint, target = _folders(spark, "stream_scan_dedup", checkpoint, target)
     stream = read_stream(spark, folder, "parcel_scans")
     scans.stream_first_deliveries(stream, "scan_id", "ingest_time", checkpoint, target)
-    return spark.read.parquet(target).select(*stream.columns)
+    return scans.read_first_deliveries(spark, target, stream.schema, "scan_id", "ingest_time")
 
 
 def stream_orphan_scans(
@@ -101,7 +101,7 @@ def stream_orphan_scans(
     )
     shipments = read_table(spark, folder, "shipments")
     scans.stream_orphans(stream, "shipment_id", shipments, "shipment_id", checkpoint, target)
-    return spark.read.parquet(target).select("scan_id", "shipment_id", "event_time", "ingest_time")
+    return scans.read_orphans(spark, target, stream.schema)
 
 
 def stream_late_scans(
@@ -145,4 +145,4 @@ def stream_shipment_upsert(
     checkpoint, target = _folders(spark, "stream_shipment_upsert", checkpoint, target)
     stream = read_stream(spark, folder, "shipments")
     scans.stream_upsert(stream, "shipment_id", "row_id", checkpoint, target)
-    return spark.read.parquet(target).select(*stream.columns)
+    return scans.read_upserted(spark, target, stream.schema, "shipment_id", "row_id")

@@ -1,0 +1,66 @@
+"""A stored table with one row per key, built from arriving rows without rewriting any.
+
+A store is a folder with two kinds of entries::
+
+    version-<n>                  the table after n merges; complete once it holds _SUCCESS
+    arrivals-<n>/<source>-<id>   the rows of one micro-batch that arrived after version n
+
+A micro-batch only adds its own folder, so its cost follows its size, and a batch that is
+replayed after a stop writes the same folder again. A merge reads the last complete version
+and what arrived since, and writes the next version; a stop on the way leaves the last one
+in force. Earlier versions stay until whoever owns the folder removes them.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+#: Reduces rows to one per key. Applying it again, or to more copies, must change nothing.
+Pick = Callable[[DataFrame], DataFrame]
+
+
+def _file_system(spark: SparkSession, path: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, path = _file_system(spark, path)
+    return files.exists(path)
+
+
+def last_version(spark: SparkSession, store: str) -> int:
+    """The number of the last complete version; 0 before the first merge."""
+    if not _exists(spark, store):
+        return 0
+    files, path = _file_system(spark, store)
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    numbers = sorted((int(n.removeprefix("version-")) for n in names if n.startswith("version-")), reverse=True)
+    return next((n for n in numbers if _exists(spark, f"{store}/version-{n}/_SUCCESS")), 0)
+
+
+def add_batch(batch: DataFrame, epoch: int, checkpoint: str, store: str) -> None:
+    """Store the rows of micro-batch ``epoch`` of the stream that ``checkpoint`` belongs to."""
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    version = last_version(batch.sparkSession, store)
+    batch.write.mode("overwrite").parquet(f"{store}/arrivals-{version}/{source}-{epoch}")
+
+
+def read_current(spark: SparkSession, store: str, schema: StructType, pick: Pick) -> DataFrame:
+    """The table as of the last stored micro-batch; no rows if nothing has arrived yet."""
+    version = last_version(spark, store)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    merged = reader.parquet(f"{store}/version-{version}") if version else spark.createDataFrame([], schema)
+    arrivals = f"{store}/arrivals-{version}"
+    return pick(merged.union(reader.parquet(arrivals))) if _exists(spark, arrivals) else merged
+
+
+def merge_arrivals(spark: SparkSession, store: str, schema: StructType, pick: Pick) -> None:
+    """Write the next version if rows arrived since the last. No stream may be adding rows."""
+    version = last_version(spark, store)
+    if _exists(spark, f"{store}/arrivals-{version}"):
+        read_current(spark, store, schema, pick).write.mode("overwrite").parquet(f"{store}/version-{version + 1}")

@@ -3,10 +3,9 @@
 Every job takes a streaming DataFrame, a checkpoint folder and a target folder. Progress
 and operator state live in the checkpoint, so stopping a job and starting it again with
 the same folders continues where it stopped, with no row lost or counted twice. Sinks
-are idempotent: aggregates replace their target on every micro-batch, appends skip rows
-whose key the target already holds, and per-batch outputs overwrite their own
-``batch=<id>`` partition, so a micro-batch replayed after a failure writes the same
-result again.
+are idempotent: aggregates replace their target on every micro-batch, and other outputs
+overwrite only the folder of their own micro-batch, so one replayed after a failure writes
+the same result again.
 
 Running totals that need two stateful steps (rows seen, and distinct keys seen) run as
 two queries on the same source, each with its own checkpoint, and are joined when read.
@@ -19,16 +18,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from keyaudit.functions import rates
+from keyaudit.functions.dates import utc_date
 from keyaudit.operators.rows import keep_first, keep_last, orphan_rows
-from keyaudit.sources.checkpoints import materialize
 from keyaudit.sources.tables import read_stored
-
-BUCKETS = 64
+from keyaudit.streaming.keyed_store import Pick, add_batch, merge_arrivals, read_current
 
 
 def _start(
@@ -65,8 +64,10 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
-def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+def read_orphans(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The rows that ``stream_orphans`` has set aside so far, possibly none."""
+    stored = read_stored(spark, target)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
 
 
 def stream_key_audit(
@@ -110,33 +111,35 @@ def read_key_audit(spark: SparkSession, target: str, threshold: float = rates.DE
     )
 
 
+def _keep(
+    stream: DataFrame, pick: Pick, checkpoint: str, target: str, trigger: dict | None, wait: bool
+) -> StreamingQuery:
+    """Add every micro-batch to the store at ``target``; merge once when the run has ended."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        add_batch(pick(batch), epoch, checkpoint, target)
+
+    query = _start(stream, checkpoint, handle, "append", trigger)
+    if wait:
+        query.awaitTermination()
+        merge_arrivals(stream.sparkSession, target, stream.schema, pick)
+    return query
+
+
 def stream_first_deliveries(
     stream: DataFrame, key: str, order: str, checkpoint: str, target: str,
-    buckets: int = BUCKETS, trigger: dict | None = None, wait: bool = True,
+    trigger: dict | None = None, wait: bool = True,
 ) -> StreamingQuery:
-    """Append each key's first delivery (smallest ``order``) to ``target`` once.
+    """Keep each key's first delivery (smallest ``order``) in the store at ``target``.
 
-    Per micro-batch the earliest row per key is kept (an aggregation), keys already in
-    the target are skipped by an anti join against only the hash buckets the batch
-    touches, and the rest is appended to those bucket partitions.
+    A delivery that is earlier but arrives later replaces the one held. Rows with a null
+    key are skipped. Read the result with ``read_first_deliveries``.
     """
-    spark = stream.sparkSession
+    return _keep(stream, lambda rows: keep_first(rows, key, order), checkpoint, target, trigger, wait)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        first = keep_first(batch, key, order).withColumn("_bucket", bucket_of([key], buckets))
-        first = materialize(first)
-        touched = [r["_bucket"] for r in first.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = _read(spark, target, f"{key} long, _bucket int")
-        if key in stored.columns and "_bucket" in stored.columns:
-            known = stored.where(F.col("_bucket").isin(touched)).select(key)
-            first = first.join(known, key, "left_anti")
-        first.write.mode("append").partitionBy("_bucket").parquet(target)
 
-    query = _start(stream, checkpoint, handle, "append", trigger)
-    _finish([query], wait)
-    return query
+def read_first_deliveries(spark: SparkSession, target: str, schema: StructType, key: str, order: str) -> DataFrame:
+    return read_current(spark, target, schema, lambda rows: keep_first(rows, key, order))
 
 
 def stream_orphans(
@@ -166,7 +169,7 @@ def stream_lateness(
     """Per UTC day of ``event``: rows, rows arriving more than ``late_seconds`` late, and
     the largest delay in whole seconds. No watermark: every row counts."""
     delay_us = F.unix_micros(F.col(ingest)) - F.unix_micros(F.col(event))
-    daily = stream.groupBy(F.to_date(F.window(F.col(event), "1 day")["start"]).alias("event_date")).agg(
+    daily = stream.groupBy(utc_date(event).alias("event_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(delay_us > F.lit(late_seconds * 1_000_000)).cast("long").alias("late_rows"),
         F.max(F.floor(delay_us / F.lit(1_000_000))).cast("long").alias("max_delay_seconds"),
@@ -287,33 +290,15 @@ def read_watermark_drops(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_upsert(
     stream: DataFrame, key: str, order: str, checkpoint: str, target: str,
-    buckets: int = BUCKETS, trigger: dict | None = None, wait: bool = True,
+    trigger: dict | None = None, wait: bool = True,
 ) -> StreamingQuery:
-    """Merge arriving rows into ``target`` by ``key``; the row with the largest ``order`` wins.
+    """Merge arriving rows into the store at ``target`` by ``key``; the largest ``order`` wins.
 
-    The target is partitioned by a hash bucket of the key; each micro-batch rewrites only
-    the buckets it touches (dynamic partition overwrite) with the merged rows. Merging
-    keeps the maximum, so arrival order, batch split and replays do not change the result.
-    Rows with a null key are skipped.
+    Merging keeps the maximum, so arrival order, batch split and replays do not change the
+    result. Rows with a null key are skipped. Read the result with ``read_upserted``.
     """
-    spark = stream.sparkSession
+    return _keep(stream, lambda rows: keep_last(rows, key, order), checkpoint, target, trigger, wait)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        latest = keep_last(batch, key, order).withColumn("_bucket", bucket_of([key], buckets))
-        latest = materialize(latest)
-        touched = [r["_bucket"] for r in latest.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = _read(spark, target, "_bucket int")
-        if key in stored.columns:
-            current = stored.where(F.col("_bucket").isin(touched)).select(*latest.columns)
-            merged = keep_last(current.unionByName(latest), key, order)
-        else:
-            merged = latest
-        merged = materialize(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(target))
 
-    query = _start(stream, checkpoint, handle, "append", trigger)
-    _finish([query], wait)
-    return query
+def read_upserted(spark: SparkSession, target: str, schema: StructType, key: str, order: str) -> DataFrame:
+    return read_current(spark, target, schema, lambda rows: keep_last(rows, key, order))

@@ -24,7 +24,7 @@ from keyaudit.functions.rates import (
     threshold_verdict,
     truncate_rate,
 )
-from keyaudit.operators.entity import key_profiles
+from keyaudit.operators.entity import key_profiles, row_count
 from keyaudit.operators.referential import Reference, reference_profiles, reference_values
 from keyaudit.spec import BoundTable, TableLookup, TableSpec, bind, check_comparable
 
@@ -124,73 +124,97 @@ def foreign_key_values(tables: Mapping[str, DataFrame], specs: Iterable[TableSpe
     return per_reference(tables, specs, lambda values: values)
 
 
-def table_counts(
-    tables: Mapping[str, DataFrame], specs: Iterable[TableSpec], bound: list[BoundTable] | None = None
-) -> DataFrame:
-    """Per declared table: the counts behind both error rates.
+def _selected(
+    tables: Mapping[str, DataFrame], specs: Iterable[TableSpec], only: Iterable[str] | None
+) -> list[BoundTable]:
+    """The bound tables, or those named in ``only`` (in any case)."""
+    names = None if only is None else {name.lower() for name in only}
+    return [table for table in bind(specs, tables) if names is None or table.name.lower() in names]
 
-    Columns: tableName, n_rows, null_rows, excess_rows, entity_errors (null when no key
-    column survives), n_fks, orphan_rows, ambiguous_rows, referential_errors, in
-    declaration order.
-    """
-    specs = list(specs)
-    bound = bind(specs, tables) if bound is None else bound
+
+def _key_counts(tables: Mapping[str, DataFrame], bound: list[BoundTable]) -> DataFrame:
+    """Per table: n_rows, null_rows, excess_rows (both null without a key column) and n_fks."""
     lookup = TableLookup(tables)
     profiles = key_profiles([
         (lookup[table.name], table.key,
-         (("_ordinal", ordinal), ("tableName", table.name), ("_has_key", len(table.key) > 0),
-          ("n_fks", table.n_fks)))
+         (("_ordinal", ordinal), ("tableName", table.name), ("n_fks", table.n_fks)))
+        for ordinal, table in enumerate(bound)
+    ])
+    return profiles.select("_ordinal", "tableName", "n_rows", "null_rows", "excess_rows", "n_fks")
+
+
+def _row_counts(tables: Mapping[str, DataFrame], bound: list[BoundTable]) -> DataFrame:
+    """Per table: n_rows and n_fks, without reading any key."""
+    lookup = TableLookup(tables)
+    return _union([
+        row_count(lookup[table.name]).select(
+            F.lit(ordinal).alias("_ordinal"), F.lit(table.name).alias("tableName"), "n_rows",
+            F.lit(table.n_fks).alias("n_fks"),
+        )
         for ordinal, table in enumerate(bound)
     ])
-    entity = [profiles.select("_ordinal", "tableName", "n_rows", "null_rows", "excess_rows", "_has_key", "n_fks")]
+
+
+def _with_references(
+    counts: DataFrame, tables: Mapping[str, DataFrame], specs: Iterable[TableSpec], bound: list[BoundTable]
+) -> DataFrame:
+    """Add each table's orphan_rows, ambiguous_rows and referential_errors to its counts."""
     references = foreign_key_counts(tables, specs, bound).select(
         "_ordinal", "tableName", "orphan_rows", "ambiguous_rows"
     )
-    both = _union(entity + [references])
-    folded = both.groupBy("_ordinal", "tableName").agg(
-        F.max("n_rows").alias("n_rows"),
-        F.max("null_rows").alias("null_rows"),
-        F.max("excess_rows").alias("excess_rows"),
-        F.max("_has_key").alias("_has_key"),
-        F.max("n_fks").alias("n_fks"),
-        F.coalesce(F.sum("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
-        F.coalesce(F.sum("ambiguous_rows"), F.lit(0)).cast("long").alias("ambiguous_rows"),
+    own = [c for c in counts.columns if c not in ("_ordinal", "tableName")]
+    folded = _union([counts, references]).groupBy("_ordinal", "tableName").agg(
+        *[F.max(c).alias(c) for c in own],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("orphan_rows", "ambiguous_rows")],
     )
-    return folded.orderBy("_ordinal").select(
-        "tableName",
-        "n_rows",
-        "null_rows",
-        "excess_rows",
-        F.when(F.col("_has_key"), F.col("null_rows") + F.col("excess_rows"))
-        .cast("long")
-        .alias("entity_errors"),
-        F.col("n_fks").cast("int").alias("n_fks"),
-        "orphan_rows",
-        "ambiguous_rows",
-        (F.col("orphan_rows") + F.col("ambiguous_rows")).cast("long").alias("referential_errors"),
+    return folded.withColumn("referential_errors", F.col("orphan_rows") + F.col("ambiguous_rows"))
+
+
+def table_counts(
+    tables: Mapping[str, DataFrame], specs: Iterable[TableSpec], only: Iterable[str] | None = None
+) -> DataFrame:
+    """Per declared table: the counts behind both error rates.
+
+    Columns: tableName, n_rows, null_rows, excess_rows, entity_errors (these three null when
+    no key column survives), n_fks, orphan_rows, ambiguous_rows, referential_errors. With
+    ``only``, just the tables named there are audited; their parents are still read.
+    """
+    specs = list(specs)
+    bound = _selected(tables, specs, only)
+    return _with_references(_key_counts(tables, bound), tables, specs, bound).select(
+        "tableName", "n_rows", "null_rows", "excess_rows", (F.col("null_rows") + F.col("excess_rows")).alias("entity_errors"),
+        "n_fks", "orphan_rows", "ambiguous_rows", "referential_errors",
     )
 
 
 def entity_errors(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
-    """Per table: tableName, n_rows, null_rows, excess_rows, entity_errors."""
-    return table_counts(tables, specs).select(
-        "tableName", "n_rows", "null_rows", "excess_rows", "entity_errors"
+    """Per table: tableName, n_rows, null_rows, excess_rows, entity_errors. Reads keys only."""
+    return _key_counts(tables, bind(specs, tables)).select(
+        "tableName", "n_rows", "null_rows", "excess_rows", (F.col("null_rows") + F.col("excess_rows")).alias("entity_errors")
     )
 
 
 def referential_errors(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
-    """Per table: tableName, n_fks, orphan_rows, ambiguous_rows, referential_errors."""
-    return table_counts(tables, specs).select(
-        "tableName", "n_fks", "orphan_rows", "ambiguous_rows", "referential_errors"
+    """Per table: tableName, n_rows, n_fks, orphan_rows, ambiguous_rows, referential_errors.
+
+    No key is checked for repeats or nulls.
+    """
+    specs = list(specs)
+    bound = bind(specs, tables)
+    return _with_references(_row_counts(tables, bound), tables, specs, bound).drop("_ordinal")
+
+
+def entity_rates(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
+    """Per table: the untruncated entity_rate percentage."""
+    return entity_errors(tables, specs).select(
+        "tableName", entity_error_rate("entity_errors", "n_rows").alias("entity_rate")
     )
 
 
-def error_rates(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
-    """Per table: untruncated entity_rate and referential_rate percentages."""
-    return table_counts(tables, specs).select(
-        "tableName",
-        entity_error_rate("entity_errors", "n_rows").alias("entity_rate"),
-        referential_error_rate("referential_errors", "n_rows", "n_fks").alias("referential_rate"),
+def referential_rates(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
+    """Per table: the untruncated referential_rate percentage."""
+    return referential_errors(tables, specs).select(
+        "tableName", referential_error_rate("referential_errors", "n_rows", "n_fks").alias("referential_rate")
     )
 
 
@@ -227,18 +251,20 @@ def audit_counts(
     tables: Mapping[str, DataFrame],
     specs: Iterable[TableSpec],
     threshold: float = DEFAULT_THRESHOLD,
+    only: Iterable[str] | None = None,
 ) -> DataFrame:
     """Counts and report columns together, one row per declared table."""
-    return table_counts(tables, specs).select("*", *score(threshold=threshold))
+    return table_counts(tables, specs, only).select("*", *score(threshold=threshold))
 
 
 def quality_report(
     tables: Mapping[str, DataFrame],
     specs: Iterable[TableSpec],
     threshold: float = DEFAULT_THRESHOLD,
+    only: Iterable[str] | None = None,
 ) -> DataFrame:
     """The report: tableName, entityError, referentialError, OK; one row per table.
 
-    Lazy: building it binds the declarations (schemas only) and starts no job.
+    ``only`` limits it to the tables named. Lazy: building it binds the declarations (schemas only) and starts no job.
     """
-    return audit_counts(tables, specs, threshold).select(*REPORT_COLUMNS)
+    return audit_counts(tables, specs, threshold, only).select(*REPORT_COLUMNS)

@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyaudit.operators.skew import HOT_ROWS, MAX_HOT, attach, hot_keys
+from keyaudit.operators.skew import attach, hot_keys
 from keyaudit.sources.checkpoints import materialize
 from keyaudit.spec import TableSpec
 
@@ -48,8 +48,6 @@ def _topological(specs: Sequence[TableSpec]) -> list[TableSpec] | None:
 def cascading_orphans(
     tables: Mapping[str, DataFrame],
     specs: Sequence[TableSpec],
-    hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT,
 ) -> DataFrame:
     """Per table: n_rows, direct_orphan_rows (failing a reference against all parent rows)
     and dead_rows (not live, direct orphans included). ``specs`` lists each table's
@@ -72,7 +70,7 @@ def cascading_orphans(
             counts = classes[s.name].where(F.col(fk.column).isNotNull()).groupBy(fk.column).agg(
                 F.sum("_rows").alias("_n")
             )
-            hot[(s.name, fk.column)] = materialize(hot_keys(counts, [fk.column], "_n", hot_rows, max_hot))
+            hot[(s.name, fk.column)] = materialize(hot_keys(counts, [fk.column], "_n"))
 
     def check(spec: TableSpec, parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
         current = classes[spec.name]

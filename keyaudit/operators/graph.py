@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyaudit.operators.skew import HOT_ROWS, MAX_HOT, attach, hot_keys
+from keyaudit.operators.skew import attach, hot_keys
 from keyaudit.sources.checkpoints import materialize
 
 NODE = "node"
@@ -34,9 +34,7 @@ def reference_edges(df: DataFrame, key: str, reference: str) -> tuple[DataFrame,
     return nodes, edges
 
 
-def chain_depth(
-    df: DataFrame, key: str, reference: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT
-) -> DataFrame:
+def chain_depth(df: DataFrame, key: str, reference: str) -> DataFrame:
     """Per distinct key: depth below its top (0 for a top) and the top reached.
 
     A top has no edge to an existing node. Depth is the length of a shortest chain up to
@@ -47,9 +45,7 @@ def chain_depth(
     nodes = materialize(nodes)
     edges = materialize(edges)
     fan_in = edges.groupBy(UP).agg(F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(fan_in, [UP], "_n", hot_rows, max_hot)
-    if hot_rows > 0:
-        hot = materialize(hot)
+    hot = materialize(hot_keys(fan_in, [UP], "_n"))
 
     tops = nodes.join(edges.select(NODE).distinct(), NODE, "left_anti")
     frontier = materialize(tops.select(NODE, F.lit(0).alias("depth"), F.col(NODE).alias("root_id")))
@@ -150,7 +146,7 @@ def strongly_connected(df: DataFrame, key: str, reference: str) -> DataFrame:
     )
 
 
-def _mark_backward(seed: DataFrame, edges: DataFrame, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+def _mark_backward(seed: DataFrame, edges: DataFrame) -> DataFrame:
     """Mark nodes that reach a marked node of the same color, until nothing changes.
 
     Edges meet marks on the node they point to, where fan-in concentrates, so that join
@@ -158,7 +154,7 @@ def _mark_backward(seed: DataFrame, edges: DataFrame, hot_rows: int = HOT_ROWS,
     """
     marked = materialize(seed)
     fan_in = edges.groupBy(UP).agg(F.count(F.lit(1)).alias("_n"))
-    hot = materialize(hot_keys(fan_in, [UP], "_n", hot_rows, max_hot))
+    hot = materialize(hot_keys(fan_in, [UP], "_n"))
     while True:
         marks = marked.where(F.col("mark").isNotNull()).select(F.col(NODE).alias(UP), "mark")
         reach = (

@@ -1,8 +1,10 @@
 """Row-level key checks: pull out the rows that break a key, for review or repair.
 
 Per-key facts (group size, parent row count) are computed at value level first, where
-hot keys are combined map-side, and brought back to the rows with ``skew.attach``,
-which salts the heaviest keys so no single task receives a third of the table.
+hot keys are combined map-side. Only the values that break a rule are kept and stored, so
+Spark knows their size: usually it is small, and they are broadcast to the rows, which then
+need no shuffle. Otherwise ``skew.attach`` deals the rows of the heaviest keys over many
+tasks, so no single one receives a third of the table.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 
 from keyaudit.operators.entity import GROUP_SIZE, any_null, key_groups
 from keyaudit.operators.referential import CHILD_ROWS, PARENT_ROWS, VALUE, value_table
-from keyaudit.operators.skew import HOT_ROWS, MAX_HOT, attach, hot_keys
+from keyaudit.operators.skew import attach, hot_keys
+from keyaudit.sources.checkpoints import materialize
 
 
 def null_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,65 +25,53 @@ def null_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.where(any_null(key))
 
 
-def duplicate_key_rows(
-    df: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT
-) -> DataFrame:
+def _shared_keys(df: DataFrame, key: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """The key values (nulls equal) of two or more rows with their number, and the hot keys."""
+    groups = key_groups(df, key).withColumnRenamed(GROUP_SIZE, name)
+    hot = materialize(hot_keys(groups, key, name))
+    return materialize(groups.where(F.col(name) > 1)), hot
+
+
+def duplicate_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows whose complete key value is held by two or more rows, plus ``group_size``."""
     complete = df.where(~any_null(key))
-    groups = key_groups(complete, key)
-    shared = groups.where(F.col(GROUP_SIZE) > 1).select(*key, F.col(GROUP_SIZE).alias("group_size"))
-    hot = hot_keys(shared, key, "group_size", hot_rows, max_hot)
+    shared, hot = _shared_keys(complete, key, "group_size")
     return attach(complete, shared, key, hot).where(F.col("group_size").isNotNull())
 
 
-def _reference_facts(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-    hot_rows: int, max_hot: int, name: str = PARENT_ROWS,
+def _broken_values(
+    child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str = PARENT_ROWS
 ) -> tuple[DataFrame, DataFrame]:
-    """Per non-null child value, its parent row count (0 when none), and the hot values.
-
-    Both come from one tagged aggregation of child and parent values.
+    """The non-null child values without exactly one parent row, with their number of parent
+    rows, and the hot child values. Both come from one aggregation of child and parent values.
     """
     values = value_table(child, column, parent, parent_column).where(
         (F.col(CHILD_ROWS) > 0) & F.col(VALUE).isNotNull()
-    )
-    facts = values.select(F.col(VALUE).alias(column), F.col(PARENT_ROWS).alias(name))
-    hot = hot_keys(values.withColumnRenamed(VALUE, column), [column], CHILD_ROWS, hot_rows, max_hot)
-    return facts, hot
+    ).withColumnRenamed(VALUE, column)
+    hot = materialize(hot_keys(values, [column], CHILD_ROWS))
+    broken = values.where(F.col(PARENT_ROWS) != 1).select(column, F.col(PARENT_ROWS).alias(name))
+    return materialize(broken), hot
 
 
-def _with_parent_rows(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-    hot_rows: int, max_hot: int,
-) -> DataFrame:
-    facts, hot = _reference_facts(child, column, parent, parent_column, hot_rows, max_hot)
-    return attach(child, facts, [column], hot)
-
-
-def orphan_rows(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-    hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT,
-) -> DataFrame:
+def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose value is null or equals no parent value; all child columns."""
-    tagged = _with_parent_rows(child, column, parent, parent_column, hot_rows, max_hot)
-    return tagged.where(F.coalesce(F.col(PARENT_ROWS), F.lit(0)) == 0).drop(PARENT_ROWS)
+    broken, hot = _broken_values(child, column, parent, parent_column)
+    orphans = broken.where(F.col(PARENT_ROWS) == 0)
+    tagged = attach(child, orphans, [column], hot)
+    return tagged.where(F.col(column).isNull() | F.col(PARENT_ROWS).isNotNull()).drop(PARENT_ROWS)
 
 
-def ambiguous_rows(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-    hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT,
-) -> DataFrame:
+def ambiguous_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose value occurs in two or more parent rows, plus ``parent_rows``."""
-    tagged = _with_parent_rows(child, column, parent, parent_column, hot_rows, max_hot)
-    return tagged.where(F.col(PARENT_ROWS) > 1)
+    broken, hot = _broken_values(child, column, parent, parent_column)
+    known = child.where(F.col(column).isNotNull())
+    return attach(known, broken.where(F.col(PARENT_ROWS) > 1), [column], hot).where(F.col(PARENT_ROWS).isNotNull())
 
 
 def quarantine_reasons(
     df: DataFrame,
     key: Sequence[str],
     references: Sequence[tuple[str, DataFrame, str, str]],
-    hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT,
 ) -> DataFrame:
     """Every row with ``reasons``: the key rules it breaks, in a fixed order.
 
@@ -88,9 +79,7 @@ def quarantine_reasons(
     parent_column, name)``: 'orphan_<name>' and 'ambiguous_<name>'. Clean rows get an
     empty list.
     """
-    groups = key_groups(df, key)
-    shared = groups.where(F.col(GROUP_SIZE) > 1).select(*key, F.col(GROUP_SIZE).alias("_dup"))
-    hot = hot_keys(shared, key, "_dup", hot_rows, max_hot)
+    shared, hot = _shared_keys(df, key, "_dup")
     tagged = attach(df, shared, key, hot, nulls_equal=True)
     reasons = [
         F.when(any_null(key), F.lit("null_key")),
@@ -98,10 +87,10 @@ def quarantine_reasons(
     ]
     helpers = ["_dup"]
     for i, (column, parent, parent_column, name) in enumerate(references):
-        facts, hot_values = _reference_facts(df, column, parent, parent_column, hot_rows, max_hot, f"_p{i}")
-        tagged = attach(tagged, facts, [column], hot_values)
+        broken, hot_values = _broken_values(df, column, parent, parent_column, f"_p{i}")
+        tagged = attach(tagged, broken, [column], hot_values)
         reasons += [
-            F.when(F.coalesce(F.col(f"_p{i}"), F.lit(0)) == 0, F.lit(f"orphan_{name}")),
+            F.when(F.col(column).isNull() | (F.col(f"_p{i}") == 0), F.lit(f"orphan_{name}")),
             F.when(F.col(f"_p{i}") > 1, F.lit(f"ambiguous_{name}")),
         ]
         helpers.append(f"_p{i}")

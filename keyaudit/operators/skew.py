@@ -3,10 +3,12 @@
 Row-level checks (which parcel is an orphan, which row is a duplicate) must bring a
 per-key fact back to every row. A plain shuffle join sends all rows of one key to one
 task, so a key holding a third of the table (a hub depot, a sentinel, NULL) would make
-one task do a third of the work. Here the heaviest keys are salted: their rows are
-spread over ``salts`` tasks and their facts copied to each. The hot list is taken with
-an ordered ``limit``, so what is broadcast is bounded by ``max_hot`` rows however large
-the data grows; every other key keeps an ordinary shuffle join, so no row is dropped.
+one task do a third of the work. Here the rows of heavy keys are dealt over several tasks
+each and their facts copied to all of these.
+
+A key is hot if it holds at least one in ``PARTS`` of all rows, and is dealt over as many
+tasks as it holds such parts. So at most ``PARTS`` keys can be hot, which bounds what is
+broadcast at any size of the data, and no task gets more than about one part of a hot key.
 """
 
 from __future__ import annotations
@@ -16,28 +18,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000
-MAX_HOT = 1_000
-SALTS = 64
+PARTS = 1_000
 
-_HOT = "_hot"
+_TASKS = "_tasks"
 _SALT = "_salt"
 
 
-def hot_keys(
-    counts: DataFrame,
-    keys: Sequence[str],
-    count: str,
-    min_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT,
-) -> DataFrame:
-    """The at most ``max_hot`` keys holding at least ``min_rows`` rows, heaviest first."""
-    return (
-        counts.where(F.col(count) >= min_rows)
-        .orderBy(F.col(count).desc())
-        .limit(max_hot)
-        .select(*keys)
-    )
+def hot_keys(counts: DataFrame, keys: Sequence[str], count: str, parts: int = PARTS) -> DataFrame:
+    """The keys that hold at least one in ``parts`` of the rows that ``counts`` counts.
+
+    ``_tasks`` is the number of tasks to deal each key's rows over.
+    """
+    total = counts.agg(F.sum(count)).scalar()
+    held = F.col(count) * parts / total
+    return counts.where(held >= 1).select(*keys, F.ceil(held).cast("int").alias(_TASKS))
 
 
 def _null_safe(df: DataFrame, keys: Sequence[str], prefix: str) -> tuple[DataFrame, list[str]]:
@@ -59,15 +53,13 @@ def attach(
     keys: Sequence[str],
     hot: DataFrame | None = None,
     nulls_equal: bool = False,
-    salts: int = SALTS,
 ) -> DataFrame:
     """``rows LEFT JOIN facts`` on ``keys``, every row kept once, with salted hot keys.
 
     ``facts`` must hold each key value at most once; its other columns are appended
     (null where no fact matches). Without ``nulls_equal`` a null key part matches
-    nothing, as in SQL; with it, null parts compare equal. ``hot`` lists key values
-    (columns ``keys``) to spread over ``salts`` tasks; it must be small, e.g. from
-    ``hot_keys``.
+    nothing, as in SQL, and such rows are dealt over all tasks; with it, null parts compare
+    equal. ``hot`` is the result of ``hot_keys``.
     """
     fact_columns = [c for c in facts.columns if c not in keys]
     row_columns = list(rows.columns)
@@ -86,34 +78,23 @@ def attach(
         left = left.withColumn(_SALT, F.lit(0))
         right = right.withColumn(_SALT, F.lit(0))
     else:
-        tag = hot.select(*keys).withColumn(_HOT, F.lit(True))
+        tag = hot.select(*keys, _TASKS)
         if nulls_equal:
             tag, tag_cols = _null_safe(tag, keys, "_l")
-            tag = tag.select(*tag_cols, _HOT)
+            tag = tag.select(*tag_cols, _TASKS)
             left = left.join(F.broadcast(tag), left_cols, "left")
-            rtag = tag.select(*[F.col(c).alias("_r" + c[2:]) for c in tag_cols], _HOT)
+            rtag = tag.select(*[F.col(c).alias("_r" + c[2:]) for c in tag_cols], _TASKS)
             right = right.join(F.broadcast(rtag), right_cols, "left")
         else:
             left = left.join(F.broadcast(tag), list(keys), "left")
-            rtag = tag.select(*[F.col(k).alias(f"_r{k}") for k in keys], _HOT)
+            rtag = tag.select(*[F.col(k).alias(f"_r{k}") for k in keys], _TASKS)
             right = right.join(F.broadcast(rtag), right_cols, "left")
-        spread = F.col(_HOT).isNotNull()
-        if not nulls_equal:
-            spread = spread | _any_null(keys)
+        tasks = F.coalesce(_TASKS, F.lit(1))
+        dealt = tasks if nulls_equal else F.when(_any_null(keys), PARTS).otherwise(tasks)
         # Any salt finds the fact, since hot facts are copied to every salt; so a task
         # recomputed after a lost executor stays correct even if its rows get new salts.
-        left = left.withColumn(
-            _SALT,
-            F.when(spread, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(0),
-        ).drop(_HOT)
-        right = right.withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        ).drop(_HOT)
+        left = left.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), dealt).cast("int")).drop(_TASKS)
+        right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1))).drop(_TASKS)
 
     condition = F.col(_SALT + "_l") == F.col(_SALT + "_r")
     for lc, rc in zip(left_cols, right_cols):

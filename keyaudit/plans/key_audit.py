@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from keyaudit import audit
 from keyaudit.functions import rates
 from keyaudit.functions.rates import DEFAULT_THRESHOLD
-from keyaudit.plans.catalog import declared, logistics
+from keyaudit.operators import entity
+from keyaudit.plans.catalog import declared, logistics, per_table
 from keyaudit.sources.report_store import default_target, upsert_report, write_report
 from keyaudit.sources.tables import read_tables
 from keyaudit.spec import ForeignKey, TableSpec, bind
@@ -372,11 +373,7 @@ def report_upsert(
     target = _target(spark, target, "report_upsert")
     specs, tables = declared(spark, folder)
     write_report(audit.quality_report(tables, specs, DEFAULT_THRESHOLD), target)
-    wanted = {t.lower() for t in retables}
-    fresh = audit.quality_report(tables, specs, threshold).where(
-        F.lower(F.col("tableName")).isin(*wanted)
-    )
-    return upsert_report(fresh, target)
+    return upsert_report(audit.quality_report(tables, specs, threshold, only=retables), target)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,9 +440,7 @@ def audit_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
         "tableName string, declared_key_columns int, used_key_columns int, "
         "declared_fks int, used_fks int",
     )
-    report = audit.quality_report(tables, specs).where(
-        F.lower("tableName").isin("depots", "shipments")
-    )
+    report = audit.quality_report(tables, specs, only=("depots", "shipments"))
     return F.broadcast(shape).join(report, "tableName").select(
         "tableName", "declared_key_columns", "used_key_columns", "declared_fks", "used_fks",
         "entityError", "referentialError", "OK",
@@ -470,7 +465,7 @@ def audit_non_key_reference(spark: SparkSession, folder: str) -> DataFrame:
         TableSpec("depots", ("depot_id",)),
     ]
     tables = read_tables(spark, folder, ["parcel_scans", "shipments", "depots"])
-    counts = audit.audit_counts(tables, specs).where(F.col("tableName") == "parcel_scans")
+    counts = audit.audit_counts(tables, specs, only=["parcel_scans"])
     return counts.select(
         "tableName",
         "n_fks",
@@ -485,19 +480,19 @@ def audit_non_key_reference(spark: SparkSession, folder: str) -> DataFrame:
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Exact rows of each table of the store: tableName, n_rows."""
     specs, tables = logistics(spark, folder)
-    return audit.table_counts(tables, specs).select("tableName", "n_rows")
+    return per_table(specs, tables, lambda table, key: entity.row_count(table))
 
 
 def pk_null_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a null in any key column, per table: tableName, null_rows."""
     specs, tables = logistics(spark, folder)
-    return audit.table_counts(tables, specs).select("tableName", "null_rows")
+    return per_table(specs, tables, entity.pk_null_count)
 
 
 def pk_duplicate_excess(spark: SparkSession, folder: str) -> DataFrame:
     """Surplus rows of repeated key values per table: tableName, excess_rows."""
     specs, tables = logistics(spark, folder)
-    return audit.table_counts(tables, specs).select("tableName", "excess_rows")
+    return per_table(specs, tables, entity.pk_duplicate_excess)
 
 
 def entity_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -509,19 +504,19 @@ def entity_errors(spark: SparkSession, folder: str) -> DataFrame:
 def referential_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan plus ambiguous rows per declared table, over its checked references."""
     specs, tables = declared(spark, folder)
-    return audit.referential_errors(tables, specs)
+    return audit.referential_errors(tables, specs).drop("n_rows")
 
 
 def entity_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Untruncated entity error percentage per table: tableName, entity_rate."""
     specs, tables = logistics(spark, folder)
-    return audit.error_rates(tables, specs).select("tableName", "entity_rate")
+    return audit.entity_rates(tables, specs)
 
 
 def referential_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Untruncated referential error percentage per declared table."""
     specs, tables = declared(spark, folder)
-    return audit.error_rates(tables, specs).select("tableName", "referential_rate")
+    return audit.referential_rates(tables, specs)
 
 
 def truncate_rate(spark: SparkSession, folder: str) -> DataFrame:

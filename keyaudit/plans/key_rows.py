@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyaudit.functions import rates
+from keyaudit.functions.dates import utc_month
 from keyaudit.operators import grouped, rows
-from keyaudit.operators.skew import HOT_ROWS, MAX_HOT, attach, hot_keys
+from keyaudit.operators.skew import attach, hot_keys
 from keyaudit.plans.catalog import logistics, union_all
 from keyaudit.sources.report_store import default_target
 from keyaudit.sources.tables import read_tables
@@ -164,37 +165,35 @@ def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def duplicate_key_rows(spark: SparkSession, folder: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+def duplicate_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     """shipments rows sharing their non-null shipment_id with another row, for review."""
     shipments = read_tables(spark, folder, ["shipments"])["shipments"]
-    return rows.duplicate_key_rows(shipments, ["shipment_id"], hot_rows)
+    return rows.duplicate_key_rows(shipments, ["shipment_id"])
 
 
-def orphan_rows(spark: SparkSession, folder: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """parcels rows whose shipment does not exist (null shipment included), to fix."""
     t = read_tables(spark, folder, ["parcels", "shipments"])
-    return rows.orphan_rows(t["parcels"], "shipment_id", t["shipments"], "shipment_id", hot_rows)
+    return rows.orphan_rows(t["parcels"], "shipment_id", t["shipments"], "shipment_id")
 
 
-def ambiguous_rows(spark: SparkSession, folder: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+def ambiguous_rows(spark: SparkSession, folder: str) -> DataFrame:
     """parcels rows whose shipment_id matches several shipments rows, with how many."""
     t = read_tables(spark, folder, ["parcels", "shipments"])
-    return rows.ambiguous_rows(t["parcels"], "shipment_id", t["shipments"], "shipment_id", hot_rows)
+    return rows.ambiguous_rows(t["parcels"], "shipment_id", t["shipments"], "shipment_id")
 
 
-def quarantine_parcels(spark: SparkSession, folder: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+def quarantine_parcels(spark: SparkSession, folder: str) -> DataFrame:
     """Every parcels row with the key rules it breaks (empty for clean rows)."""
     t = read_tables(spark, folder, ["parcels", "shipments", "depots"])
     references = [
         ("shipment_id", t["shipments"], "shipment_id", "shipment"),
         ("depot_id", t["depots"], "depot_id", "depot"),
     ]
-    return rows.quarantine_reasons(t["parcels"], PARCEL_KEY, references, hot_rows)
+    return rows.quarantine_reasons(t["parcels"], PARCEL_KEY, references)
 
 
-def row_quarantine(
-    spark: SparkSession, folder: str, target: str | None = None, hot_rows: int = HOT_ROWS
-) -> DataFrame:
+def row_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Split parcels into a clean table and a quarantine table, and read both back.
 
     One write partitioned by ``quarantined``: ``<target>/quarantined=false`` holds the
@@ -202,11 +201,11 @@ def row_quarantine(
     they hold every input row once.
     """
     target = target or default_target(spark, "parcels_quarantine")
-    tagged = quarantine_parcels(spark, folder, hot_rows)
+    tagged = quarantine_parcels(spark, folder)
     tagged.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy(
         "quarantined"
     ).parquet(target)
-    return spark.read.parquet(target).drop("quarantined")
+    return spark.read.schema(tagged.schema).parquet(target).select(*tagged.columns)
 
 
 def dedup_keep_first(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -217,9 +216,7 @@ def dedup_keep_first(spark: SparkSession, folder: str, target: str | None = None
     return spark.read.parquet(target)
 
 
-def late_parent_references(
-    spark: SparkSession, folder: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT
-) -> DataFrame:
+def late_parent_references(spark: SparkSession, folder: str) -> DataFrame:
     """Scans whose event precedes the first registration of their (existing) shipment."""
     t = read_tables(spark, folder, ["parcel_scans", "shipments"])
     scans = t["parcel_scans"].where(F.col("shipment_id").isNotNull())
@@ -229,7 +226,7 @@ def late_parent_references(
         .agg(F.min("created_at").alias("shipment_created_at"))
     )
     counts = scans.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(counts, ["shipment_id"], "_n", hot_rows, max_hot)
+    hot = hot_keys(counts, ["shipment_id"], "_n")
     joined = attach(scans.select("scan_id", "shipment_id", "event_time"), first, ["shipment_id"], hot)
     return joined.where(F.col("event_time") < F.col("shipment_created_at")).distinct()
 
@@ -237,7 +234,7 @@ def late_parent_references(
 def entity_error_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """shipments' null and repeated shipment_id per calendar month (UTC) of creation."""
     shipments = read_tables(spark, folder, ["shipments"])["shipments"]
-    month = F.to_date(F.date_trunc("month", F.col("created_at")))
+    month = utc_month("created_at")
     g = grouped.grouped_key_audit(shipments, ["shipment_id"], month)
     return g.select(
         F.col("_g").alias("month"), "n_rows", "null_rows", "excess_rows",
@@ -248,7 +245,7 @@ def entity_error_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def referential_error_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """parcel_scans' orphan and ambiguous shipment references per month (UTC) of the scan."""
     t = read_tables(spark, folder, ["parcel_scans", "shipments"])
-    month = F.to_date(F.date_trunc("month", F.col("event_time")))
+    month = utc_month("event_time")
     g = grouped.grouped_reference_audit(t["parcel_scans"], "shipment_id", t["shipments"], "shipment_id", month)
     return g.select(
         F.col("_g").alias("month"), "n_rows", "orphan_rows", "ambiguous_rows",
@@ -283,7 +280,7 @@ def incremental_key_check(
 ) -> DataFrame:
     """Check parcels sealed from ``batch_from`` (UTC) on against those sealed before."""
     parcels = read_tables(spark, folder, ["parcels"])["parcels"]
-    cut = F.to_utc_timestamp(F.lit(batch_from).cast("timestamp_ntz"), "UTC")
+    cut = F.lit(f"{batch_from}+00:00").cast("timestamp")
     stored = parcels.where(F.col("sealed_at") < cut)
     batch = parcels.where(F.col("sealed_at") >= cut)
     return grouped.batch_key_check(stored, batch, PARCEL_KEY)

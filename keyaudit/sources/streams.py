@@ -24,7 +24,7 @@ def read_stream(
     A table stored as a folder of files streams each new file as it lands; a table
     stored as one file streams that file.
     """
-    path = table_path(folder, name)
+    path = table_path(spark, folder, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

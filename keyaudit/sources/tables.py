@@ -16,13 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from keyaudit.spec import ForeignKey, TableSpec
 
 
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the folder holds a table; its name may be spelled in another case there."""
+    path = os.path.join(folder, f"{name}.parquet")
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stored = [status.getPath().getName() for status in files.listStatus(root)]
+    alike = [entry for entry in stored if entry.lower() == os.path.basename(path).lower()]
+    if os.path.basename(path) in alike or len(alike) != 1:
+        return path
+    return os.path.join(folder, alike[0])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder, lazily."""
-    return spark.read.parquet(table_path(folder, name))
+    """One table of the folder, lazily; names match ignoring case."""
+    try:
+        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(table_path(spark, folder, name))
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -80,8 +93,7 @@ def read_declared(
 ) -> tuple[list[TableSpec], dict[str, DataFrame]]:
     """Read the declarations table and every table it declares from one folder.
 
-    Each declared table is read from the file named as declared; references to it may
-    spell it in another case.
+    Files, declarations and references may spell a table's name in different cases.
     """
     specs = specs_from_declarations(read_table(spark, folder, declarations))
     return specs, {spec.name: read_table(spark, folder, spec.name) for spec in specs}

@@ -63,7 +63,7 @@ def brute_cycles(rows):
 
 def test_chain_depth(spark):
     df = spark.createDataFrame(STAFF, "staff_id long, manager_id long")
-    got = {r.node: (r.depth, r.root_id) for r in graph.chain_depth(df, "staff_id", "manager_id", hot_rows=2).collect()}
+    got = {r.node: (r.depth, r.root_id) for r in graph.chain_depth(df, "staff_id", "manager_id").collect()}
     assert got == brute_depth(STAFF)
 
 
@@ -110,7 +110,7 @@ def brute_cascade(tables, specs):
 
 def run_cascade(spark, tables, specs):
     frames = {n: spark.createDataFrame(rows, ", ".join(f"{c} long" for c in cols)) for n, (cols, rows) in tables.items()}
-    return {r.tableName: (r.n_rows, r.direct_orphan_rows, r.dead_rows) for r in cascade.cascading_orphans(frames, specs, hot_rows=2).collect()}
+    return {r.tableName: (r.n_rows, r.direct_orphan_rows, r.dead_rows) for r in cascade.cascading_orphans(frames, specs).collect()}
 
 
 def test_cascade_acyclic(spark):

@@ -1,7 +1,7 @@
 """The report on five tables with known defects, the edge cases of the rules, and binding."""
 
 import pytest
-from fixture_tables import EXPECTED_REPORT, SPECS, tables
+from library_tables import EXPECTED_REPORT, SPECS, tables
 from pyspark.sql import functions as F
 
 from keyaudit import audit
@@ -9,7 +9,7 @@ from keyaudit.spec import ForeignKey, TableSpec, bind
 
 
 def report_rows(df):
-    return [tuple(r) for r in df.collect()]
+    return sorted(tuple(r) for r in df.collect())
 
 
 def one(spark, rows, schema, specs, threshold=0.01, **more):
@@ -23,11 +23,20 @@ def test_known_report(spark):
 
 def test_known_counts(spark):
     counts = {r.tableName: r for r in audit.table_counts(tables(spark), SPECS).collect()}
-    assert (counts["T2"].null_rows, counts["T2"].excess_rows) == (2, 1)
-    assert (counts["T3"].excess_rows, counts["T3"].orphan_rows) == (2, 0)
-    t4 = counts["T4"]
-    assert (t4.n_rows, t4.excess_rows, t4.n_fks, t4.orphan_rows, t4.ambiguous_rows) == (12, 2, 1, 3, 3)
-    assert (counts["T5"].null_rows, counts["T5"].excess_rows) == (5, 1)
+    assert (counts["books"].null_rows, counts["books"].excess_rows, counts["books"].orphan_rows) == (1, 1, 2)
+    assert (counts["members"].null_rows, counts["members"].excess_rows) == (1, 2)
+    loans = counts["loans"]
+    assert (loans.n_rows, loans.excess_rows, loans.n_fks, loans.orphan_rows, loans.ambiguous_rows) == (7, 0, 1, 2, 2)
+    assert (counts["ratings"].null_rows, counts["ratings"].excess_rows) == (3, 2)
+
+
+def test_partial_audits_agree_with_the_whole(spark):
+    data = tables(spark)
+    whole = audit.table_counts(data, SPECS)
+    for part in (audit.entity_errors(data, SPECS), audit.referential_errors(data, SPECS)):
+        assert sorted(part.collect()) == sorted(whole.select(*part.columns).collect())
+    some = audit.quality_report(data, SPECS, only=["Loans", "books"])
+    assert report_rows(some) == [r for r in EXPECTED_REPORT if r[0] in ("loans", "books")]
 
 
 def test_report_is_lazy(spark):
@@ -149,7 +158,7 @@ def test_names_bind_ignoring_case(spark):
     specs = [TableSpec("Child", ("id",), (ForeignKey("DEPOT", "depots", "depot_id"),)), TableSpec("Depots", ("depot_id",))]
     bound = bind(specs, {"child": child, "depots": parent})
     assert bound[0].key == ("ID",) and bound[0].checked[0].column == "depot"
-    report = audit.quality_report({"child": child, "depots": parent}, specs).collect()
+    report = sorted(audit.quality_report({"child": child, "depots": parent}, specs).collect())
     assert [r.tableName for r in report] == ["Child", "Depots"]
     assert report[0].referentialError == 50.0
 
@@ -176,4 +185,4 @@ def test_floating_keys_group_nan_and_signed_zero(spark):
 def test_report_keeps_double_rates(spark):
     report = audit.quality_report(tables(spark), SPECS)
     assert dict(report.dtypes)["entityError"] == "double"
-    assert report.where(F.col("tableName") == "T4").first().entityError == 16.6
+    assert report.where(F.col("tableName") == "loans").first().referentialError == 57.1

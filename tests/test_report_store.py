@@ -2,7 +2,7 @@
 
 import os
 
-from fixture_tables import EXPECTED_REPORT, SPECS, tables
+from library_tables import EXPECTED_REPORT, SPECS, tables
 
 from keyaudit import audit
 from keyaudit.sources.report_store import upsert_report, write_report
@@ -13,7 +13,7 @@ def test_overwrite_creates_then_replaces(spark, scratch):
     report = audit.quality_report(tables(spark), SPECS)
     first = sorted(tuple(r) for r in write_report(report, target).collect())
     assert first == sorted(EXPECTED_REPORT)
-    again = write_report(report.where("tableName <> 'T5'"), target)
+    again = write_report(report.where("tableName <> 'ratings'"), target)
     assert sorted(tuple(r) for r in again.collect()) == sorted(EXPECTED_REPORT[:4])
     assert dict(again.dtypes) == {"tableName": "string", "entityError": "double", "referentialError": "double", "OK": "string"}
 
@@ -21,13 +21,13 @@ def test_overwrite_creates_then_replaces(spark, scratch):
 def test_upsert_replaces_matches_and_keeps_others(spark, scratch):
     target = os.path.join(scratch, "report")
     write_report(audit.quality_report(tables(spark), SPECS), target)
-    lenient = audit.quality_report(tables(spark), SPECS, threshold=0.5).where("tableName in ('T2', 'T4')")
-    extra = spark.createDataFrame([("T9", 0.0, 0.0, "Y")], "tableName string, entityError double, referentialError double, OK string")
+    lenient = audit.quality_report(tables(spark), SPECS, threshold=0.5).where("tableName in ('members', 'loans')")
+    extra = spark.createDataFrame([("desks", 0.0, 0.0, "Y")], "tableName string, entityError double, referentialError double, OK string")
     once = sorted(tuple(r) for r in upsert_report(lenient.unionByName(extra), target).collect())
     twice = sorted(tuple(r) for r in upsert_report(lenient.unionByName(extra), target).collect())
     assert once == twice
     expected = dict((r[0], r) for r in EXPECTED_REPORT)
-    expected["T2"] = ("T2", 30.0, 0.0, "Y")
-    expected["T4"] = ("T4", 16.6, 50.0, "Y")
-    expected["T9"] = ("T9", 0.0, 0.0, "Y")
+    expected["members"] = ("members", 50.0, 0.0, "Y")
+    expected["loans"] = ("loans", 0.0, 57.1, "N")
+    expected["desks"] = ("desks", 0.0, 0.0, "Y")
     assert once == sorted(expected.values())

@@ -129,12 +129,15 @@ def stream_windowed_key_audit(
 
 def stream_watermark_drops(
     spark: SparkSession, folder: str, checkpoint: str | None = None, target: str | None = None,
-    lateness: str = "12 hours", max_files_per_trigger: int | None = None,
+    lateness: str = "12 hours", max_files_per_trigger: int | None = None, shipments_folder: str | None = None,
 ) -> DataFrame:
-    """Per UTC day of the scan: rows arrived, rows counted within ``lateness``, rows dropped."""
+    """The audit per UTC day of the scan within an allowance of ``lateness``, and rows dropped."""
     checkpoint, target = _folders(spark, "stream_watermark_drops", checkpoint, target)
-    stream = read_stream(spark, folder, "parcel_scans", max_files_per_trigger).select("event_time")
-    scans.stream_watermark_drops(stream, "event_time", checkpoint, target, lateness)
+    stream = read_stream(spark, folder, "parcel_scans", max_files_per_trigger)
+    shipments = read_table(spark, shipments_folder or folder, "shipments")
+    scans.stream_watermark_drops(
+        stream, "scan_id", "shipment_id", shipments, "shipment_id", "event_time", checkpoint, target, lateness
+    )
     return scans.read_watermark_drops(spark, target)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from keyaudit.functions import rates
 from keyaudit.functions.dates import utc_date
 from keyaudit.operators.rows import keep_first, keep_last, orphan_rows
+from keyaudit.sources.checkpoints import materialize
 from keyaudit.sources.tables import read_stored
 from keyaudit.streaming.keyed_store import Pick, add_batch, merge_arrivals, read_current
 
@@ -232,35 +233,40 @@ def _log(target: str) -> Callable[[DataFrame, int], None]:
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch).cast("long")).coalesce(1).write.mode("append").parquet(target)
+        batch.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(target)
 
     return handle
 
 
-def _latest(spark: SparkSession, path: str, key: str, columns: Sequence[str], schema: str) -> DataFrame:
-    log = _read(spark, path, schema)
-    if "_epoch" not in log.columns:
-        return log.select(key, *columns)
-    return log.groupBy(key).agg(*[F.max_by(c, "_epoch").alias(c) for c in columns])
+def _latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], schema: str) -> DataFrame:
+    log = _read(spark, path, f"{schema}, _epoch long")
+    return log.groupBy(*keys).agg(*[F.max_by(c, "_epoch").alias(c) for c in columns])
 
 
 def stream_watermark_drops(
-    stream: DataFrame, event: str, checkpoint: str, target: str,
-    lateness: str = "12 hours", window: str = "1 day", trigger: dict | None = None, wait: bool = True,
+    stream: DataFrame, key: str, column: str, parent: DataFrame, parent_column: str, event: str,
+    checkpoint: str, target: str, lateness: str = "12 hours", window: str = "1 day",
+    trigger: dict | None = None, wait: bool = True,
 ) -> list[StreamingQuery]:
-    """Per window: rows that arrived, rows counted under a lateness allowance, rows dropped.
+    """The audit of ``stream_windowed_key_audit`` under a lateness allowance, and what it drops.
 
-    One query counts with a watermark of ``lateness``: Spark discards a row whose event
-    time is older than the watermark in force before its micro-batch (the maximum event
-    time seen two batches back, minus ``lateness``). One counts every row.
-    Both append their per-batch updates to logs; read with ``read_watermark_drops``.
+    One query counts rows and orphan references per window and key, with a watermark of
+    ``lateness``: Spark discards a row whose window ended before the watermark in force
+    before its micro-batch (the maximum event time seen two batches back, minus
+    ``lateness``), and forgets the keys of such windows. One counts every row. Both append
+    their per-batch updates to logs; read with ``read_watermark_drops``.
     """
+    # Stored once, the parent's values are not gathered anew for every micro-batch.
+    known = materialize(
+        parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(column)).distinct()
+    ).withColumn("_known", F.lit(True))
     # grouping by the window itself (not a field of it) keeps the watermark attached
     bounded = (
         stream.withWatermark(event, lateness)
-        .groupBy(F.window(F.col(event), window).alias("_window"))
-        .agg(F.count(F.lit(1)).alias("counted_rows"))
-        .select(F.col("_window.start").alias("window_start"), "counted_rows")
+        .join(known, column, "left")
+        .groupBy(F.window(F.col(event), window).alias("_window"), F.col(key).alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_known").isNull()).alias("orphans"))
+        .select(F.col("_window.start").alias("window_start"), "key", "n", "orphans")
     )
     every = stream.groupBy(F.window(F.col(event), window)["start"].alias("window_start")).agg(
         F.count(F.lit(1)).alias("arrived_rows")
@@ -276,15 +282,19 @@ def stream_watermark_drops(
 
 
 def read_watermark_drops(spark: SparkSession, target: str) -> DataFrame:
-    arrived = _latest(spark, os.path.join(target, "arrived"), "window_start", ["arrived_rows"],
+    """Per window: arrived_rows, counted_rows, excess_rows (repeats of a key) and orphan_rows
+    among those counted, and dropped_rows."""
+    arrived = _latest(spark, os.path.join(target, "arrived"), ["window_start"], ["arrived_rows"],
                       "window_start timestamp, arrived_rows long")
-    counted = _latest(spark, os.path.join(target, "counted"), "window_start", ["counted_rows"],
-                      "window_start timestamp, counted_rows long")
-    joined = arrived.join(counted, "window_start", "left")
+    keys = _latest(spark, os.path.join(target, "counted"), ["window_start", "key"], ["n", "orphans"],
+                   "window_start timestamp, key long, n long, orphans long")
+    counted = keys.groupBy("window_start").agg(
+        F.sum("n").alias("counted_rows"), F.sum(F.col("n") - 1).alias("excess_rows"), F.sum("orphans").alias("orphan_rows")
+    )
+    joined = arrived.join(counted, "window_start", "left").na.fill(0)
     return joined.select(
-        "window_start", F.col("arrived_rows").cast("long"),
-        F.coalesce(F.col("counted_rows"), F.lit(0)).cast("long").alias("counted_rows"),
-        (F.col("arrived_rows") - F.coalesce(F.col("counted_rows"), F.lit(0))).cast("long").alias("dropped_rows"),
+        "window_start", "arrived_rows", "counted_rows", "excess_rows", "orphan_rows",
+        (F.col("arrived_rows") - F.col("counted_rows")).alias("dropped_rows"),
     )
 
 

@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
 from library_tables import EXPECTED_REPORT, SPECS, tables
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from keyaudit import audit
-from keyaudit.sources.report_store import upsert_report, write_report
+from keyaudit.sources.report_store import save_report_table, upsert_report, write_report
 
 
 def test_overwrite_creates_then_replaces(spark, scratch):
@@ -31,3 +34,15 @@ def test_upsert_replaces_matches_and_keeps_others(spark, scratch):
     expected["loans"] = ("loans", 0.0, 57.1, "N")
     expected["desks"] = ("desks", 0.0, 0.0, "Y")
     assert once == sorted(expected.values())
+
+
+def test_a_failed_run_leaves_the_former_report_table(spark):
+    report = audit.quality_report(tables(spark), SPECS)
+    for _ in range(2):
+        assert sorted(tuple(r) for r in save_report_table(report, "library_report").collect()) == sorted(EXPECTED_REPORT)
+        failing = report.withColumn("OK", F.when(F.col("tableName") == "loans", F.raise_error(F.lit("made to fail"))).otherwise("N"))
+        with pytest.raises(PySparkException):
+            save_report_table(failing, "library_report")
+        assert sorted(tuple(r) for r in spark.table("library_report").collect()) == sorted(EXPECTED_REPORT)
+    changed = save_report_table(report.withColumn("OK", F.lit("N")), "library_report")
+    assert {r.OK for r in changed.collect()} == {"N"} and changed.count() == len(EXPECTED_REPORT)

@@ -5,7 +5,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyaudit.operators.rows import keep_last
@@ -85,7 +84,7 @@ def test_orphans_and_windows(spark, scratch):
     assert got == {1: (7, 3, 1), 2: (2, 0, 1), 3: (1, 0, 0)}
 
 
-def test_lateness_and_watermark(spark, scratch):
+def test_lateness(spark, scratch):
     data = os.path.join(scratch, "data")
     for rows in FILES:
         write_file(spark, data, rows)
@@ -94,12 +93,20 @@ def test_lateness_and_watermark(spark, scratch):
                           os.path.join(scratch, "c1"), late)
     got = {r.event_date.day: (r.n_rows, r.late_rows, r.max_delay_seconds) for r in spark.read.parquet(late).collect()}
     assert got == {1: (7, 3, 60 * 3600), 2: (2, 0, 0), 3: (1, 0, 3600)}
+
+
+def test_scans_beyond_the_allowance_are_counted_as_dropped(spark, scratch):
+    data = os.path.join(scratch, "data")
+    on_time = [(1, 10, hours(0), hours(0)), (1, 10, hours(1), hours(1)), (2, 99, hours(2), hours(2))]
+    for rows in (on_time, [(3, 10, hours(60), hours(60))], [(4, None, hours(61), hours(61))], [(5, 10, hours(3), hours(62))]):
+        write_file(spark, data, rows)
     drops = os.path.join(scratch, "drops")
-    scans.stream_watermark_drops(read_stream(spark, data, "scans", 1), "event_time",
-                                 os.path.join(scratch, "c2"), drops, lateness="1 hour")
-    result = scans.read_watermark_drops(spark, drops)
-    total = result.agg(F.sum("arrived_rows"), F.sum("counted_rows"), F.sum("dropped_rows")).first()
-    assert total[0] == len(all_rows()) and total[0] == total[1] + total[2]
+    scans.stream_watermark_drops(
+        read_stream(spark, data, "scans", 1), "scan_id", "shipment_id", spark.createDataFrame(SHIPMENTS, "shipment_id long"),
+        "shipment_id", "event_time", os.path.join(scratch, "c"), drops, lateness="1 hour",
+    )
+    got = {r.window_start.day: tuple(r)[1:] for r in scans.read_watermark_drops(spark, drops).collect()}
+    assert got == {1: (4, 3, 1, 1, 1), 3: (2, 2, 0, 1, 0)}
 
 
 def test_upsert_is_idempotent(spark, scratch):

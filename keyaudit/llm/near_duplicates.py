@@ -3,19 +3,20 @@
 Documents with the same set of five-word shingles form one class, found by grouping on a
 fingerprint of the set. One member of each class is then branched down several independent
 trees: in a tree, a document follows the shingles that are smallest under that tree's hash
-functions, so similar documents tend to stay together. A node that holds few documents is
-compared exhaustively on the full shingle sets; a larger one branches again by the next
-shingle. Two documents of similarity ``s`` share a node of depth ``d`` in at least one of
-``t`` trees with probability ``1 - (1 - s**d)**t``: 0.9995 for 0.85, depth 2 and 6 trees.
+functions, so similar documents tend to stay together. The documents of a node are compared
+on the full shingle sets. Two documents of similarity ``s`` share a node of depth ``d`` in at
+least one of ``t`` trees with probability ``1 - (1 - s**d)**t``. The depth is the same for
+every node, however many documents it holds, and the number of trees follows from the wanted
+similarity, so this probability is 0.9995 or more for a table of any size.
 
 Only links inside a node are found, and each node returns a spanning forest of its links,
-never all its pairs. A node that is still too large at the last depth (thousands of
-texts that agree on all chosen shingles) is compared in blocks, every block together with
-the same few members of the node, which connect the blocks.
+never all its pairs. A node with thousands of texts is compared in blocks, every block
+together with the same few members of the node, which connect the blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,15 +28,19 @@ from keyaudit.llm.components import connected_components
 from keyaudit.llm.hashing import mix, shingle_sets
 from keyaudit.sources.checkpoints import materialize
 
-TREES = 6
-DEPTHS = 6
-FIRST_DEPTH = 2
+DEPTH = 2
+#: Probability that two documents of just the wanted similarity share no node, at most.
+MISSED = 0.0005
 #: Documents compared exhaustively in one node.
 NODE_ROWS = 2048
 #: Members of an oversized node that every block of it holds.
 SHARED = 32
 
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, TREES * DEPTHS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+def tree_count(percent: int) -> int:
+    """Trees in which documents of similarity ``percent`` / 100 share a node often enough."""
+    together = (percent / 100) ** DEPTH
+    return 1 if together >= 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
 
 
 def _batches(batch: pa.RecordBatch, rows: int = 200) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], int]]:
@@ -46,45 +51,47 @@ def _batches(batch: pa.RecordBatch, rows: int = 200) -> Iterator[tuple[pa.Record
         yield part, shingle_sets(texts), start
 
 
-def _paths(sets: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty set, the node it reaches in every tree from the first depth on."""
+def _paths(sets: list[np.ndarray], trees: int) -> np.ndarray:
+    """For each non-empty set, the node it reaches in every tree."""
+    factors = np.random.default_rng(7).integers(1, 2**63, (trees, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     flat = np.concatenate(sets)
     begins = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    nodes = np.empty((len(sets), TREES, DEPTHS - FIRST_DEPTH + 1), np.uint64)
-    for tree in range(TREES):
+    nodes = np.empty((len(sets), trees), np.uint64)
+    for tree in range(trees):
         node = np.full(len(sets), tree + 1, np.uint64)
-        for depth in range(DEPTHS):
-            chosen = np.minimum.reduceat(flat * _FACTORS[tree * DEPTHS + depth], begins)
-            node = mix(node * np.uint64(0x9E3779B97F4A7C15) + chosen)
-            if depth + 1 >= FIRST_DEPTH:
-                nodes[:, tree, depth + 1 - FIRST_DEPTH] = node
+        for factor in factors[tree]:
+            node = mix(node * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(flat * factor, begins))
+        nodes[:, tree] = node
     return nodes
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, sets, _ in _batches(batch):
-            full = [s for s in sets if len(s)]
-            where = np.flatnonzero([len(s) > 0 for s in sets])
-            first, second = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
-            nodes: list = [None] * len(sets)
-            if full:
-                flat, begins = np.concatenate(full), np.cumsum([0, *(len(s) for s in full[:-1])])
-                first[where] = np.add.reduceat(flat, begins)
-                second[where] = np.add.reduceat(mix(flat ^ np.uint64(0x5851F42D4C957F2D)), begins)
-                for k, row in zip(where, _paths(full).view(np.int64), strict=True):
-                    nodes[k] = list(row)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part["id"],
-                    part["row_key"],
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(first.view(np.int64)),
-                    pa.array(second.view(np.int64)),
-                    pa.array([None if n is None else [list(x) for x in n] for n in nodes], pa.list_(pa.list_(pa.int64()))),
-                ],
-                ["id", "row_key", "n_shingles", "set_a", "set_b", "trees"],
-            )
+def _describe(trees: int):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, sets, _ in _batches(batch):
+                full = [s for s in sets if len(s)]
+                where = np.flatnonzero([len(s) > 0 for s in sets])
+                first, second = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
+                nodes: list = [None] * len(sets)
+                if full:
+                    flat, begins = np.concatenate(full), np.cumsum([0, *(len(s) for s in full[:-1])])
+                    first[where] = np.add.reduceat(flat, begins)
+                    second[where] = np.add.reduceat(mix(flat ^ np.uint64(0x5851F42D4C957F2D)), begins)
+                    for k, row in zip(where, _paths(full, trees).view(np.int64), strict=True):
+                        nodes[k] = row
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part["id"],
+                        part["row_key"],
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array(first.view(np.int64)),
+                        pa.array(second.view(np.int64)),
+                        pa.array(nodes, pa.list_(pa.int64())),
+                    ],
+                    ["id", "row_key", "n_shingles", "set_a", "set_b", "nodes"],
+                )
+
+    return describe
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,33 +159,29 @@ def _compare(percent: int):
     return compare
 
 
-def _nodes(classes: DataFrame, node_rows: int) -> DataFrame:
-    """The nodes to compare: ``row_key``, ``node``; every node has at least two documents."""
-    waiting = classes.select("row_key", F.explode("trees").alias("path"))
-    found, depths = None, DEPTHS - FIRST_DEPTH + 1
-    for depth in range(depths):
-        keyed = waiting.select("row_key", "path", F.col("path")[depth].alias("node"))
-        # Several trees often hold the same documents in a node: one of those nodes is enough.
-        sizes = (
-            keyed.groupBy("node")
-            .agg(F.count("*").alias("n"), F.sum(F.xxhash64("row_key").cast("decimal(38,0)")).alias("members"))
-            .where("n > 1")
-        )
-        sizes = sizes.groupBy("n", "members").agg(F.min("node").alias("node")).select("node", "n")
-        sized = materialize(keyed.join(sizes, "node"))
-        small = sized.where(F.col("n") <= node_rows).select("row_key", "node")
-        found = small if found is None else found.union(small)
-        waiting = sized.where(F.col("n") > node_rows)
-        if waiting.isEmpty():
-            return found
-        waiting = waiting.select("row_key", "path", "n", F.col("node").alias("last"))
+def _nodes(paths: DataFrame) -> DataFrame:
+    """``row_key``, ``node`` and ``n``, the node's number of documents, which is two at least."""
+    keyed = paths.select("row_key", F.explode("nodes").alias("node"))
+    # Several trees often hold the same documents in a node: one of those nodes is enough.
+    sizes = (
+        keyed.groupBy("node")
+        .agg(F.count("*").alias("n"), F.sum(F.xxhash64("row_key").cast("decimal(38,0)")).alias("members"))
+        .where("n > 1")
+    )
+    sizes = sizes.groupBy("n", "members").agg(F.min("node").alias("node")).select("node", "n")
+    return materialize(keyed.join(sizes, "node").select("row_key", "node", "n"))
+
+
+def _blocks(nodes: DataFrame, node_rows: int) -> DataFrame:
+    """``row_key`` and ``node``, nodes of over ``node_rows`` documents cut into blocks."""
     blocks = F.ceil(F.col("n") / node_rows).cast("int")
-    shared = F.pmod(F.xxhash64("row_key", "last"), F.ceil(F.col("n") / SHARED)) == 0
-    own = F.array(F.pmod(F.xxhash64("last", "row_key"), blocks).cast("int"))
-    return found.union(
-        waiting.select(
-            "row_key", "last", F.explode(F.when(shared, F.sequence(F.lit(0), blocks - 1)).otherwise(own)).alias("block")
-        ).select("row_key", F.xxhash64("last", "block").alias("node"))
+    shared = F.pmod(F.xxhash64("row_key", "node"), F.ceil(F.col("n") / SHARED)) == 0
+    own = F.array(F.pmod(F.xxhash64("node", "row_key"), blocks).cast("int"))
+    cut = nodes.where(F.col("n") > node_rows).select(
+        "row_key", "node", F.explode(F.when(shared, F.sequence(F.lit(0), blocks - 1)).otherwise(own)).alias("block")
+    )
+    return nodes.where(F.col("n") <= node_rows).select("row_key", "node").union(
+        cut.select("row_key", F.xxhash64("node", "block").alias("node"))
     )
 
 
@@ -200,8 +203,8 @@ def near_duplicates(
     rows = rows.withColumn("row_key", F.xxhash64("id", "text"))
     described = materialize(
         rows.mapInArrow(
-            _describe,
-            "id long, row_key long, n_shingles long, set_a long, set_b long, trees array<array<long>>",
+            _describe(tree_count(percent)),
+            "id long, row_key long, n_shingles long, set_a long, set_b long, nodes array<long>",
         )
     )
     same = ["n_shingles", "set_a", "set_b"]
@@ -211,9 +214,9 @@ def near_duplicates(
         .groupBy(*same)
         .agg(F.min("row_key").alias("row_key"), F.min(first).alias("first"))
     )
-    paths = described.where("n_shingles > 0").select("row_key", "trees")
-    nodes = _nodes(classes.select("row_key").join(paths, "row_key").dropDuplicates(["row_key"]), node_rows)
-    members = nodes.groupBy("row_key").agg(F.collect_set("node").alias("nodes"))
+    paths = described.where("n_shingles > 0").select("row_key", "nodes")
+    nodes = _nodes(classes.select("row_key").join(paths, "row_key").dropDuplicates(["row_key"]))
+    members = _blocks(nodes, node_rows).groupBy("row_key").agg(F.collect_set("node").alias("nodes"))
     sets = rows.join(members, "row_key").select("row_key", "text", "nodes").mapInArrow(
         _sets, "node long, row_key long, shingles binary"
     )

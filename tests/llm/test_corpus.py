@@ -12,7 +12,7 @@ import pytest
 from keyaudit.llm.decontamination import find_leaks
 from keyaudit.llm.html_text import extract_text
 from keyaudit.llm.min_cut import min_cut_labels
-from keyaudit.llm.near_duplicates import near_duplicates, without_near_duplicates
+from keyaudit.llm.near_duplicates import DEPTH, near_duplicates, tree_count, without_near_duplicates
 from keyaudit.llm.packing import pack_documents
 from keyaudit.llm.quality_model import score_quality
 from keyaudit.llm.quality_rules import judge_quality
@@ -61,6 +61,11 @@ def test_near_duplicates_match_all_pairs(spark, rows, node_rows):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(_shingles(t)) for i, t, *_ in rows}
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
+def test_similar_texts_share_a_node_at_any_wanted_similarity(percent):
+    assert (1 - (percent / 100) ** DEPTH) ** tree_count(percent) <= 0.0005
+
+
 def test_one_of_each_group_stays(spark, rows):
     kept = without_near_duplicates(spark.createDataFrame(rows, DOCS))
     assert kept.columns == ["doc_id", "text", "score", "row_key"]

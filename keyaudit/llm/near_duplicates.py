@@ -10,8 +10,11 @@ every node, however many documents it holds, and the number of trees follows fro
 similarity, so this probability is 0.9995 or more for a table of any size.
 
 Only links inside a node are found, and each node returns a spanning forest of its links,
-never all its pairs. A node with thousands of texts is compared in blocks, every block
-together with the same few members of the node, which connect the blocks.
+never all its pairs. A node with thousands of texts is first compared in blocks, every block
+together with the same few members of the node, which connect most near copies. Then every two
+blocks are compared with each other, unless all their members are connected already. So no
+pair of a node is left out. Many copies of one text take few comparisons; thousands of texts
+that only share a template take a number that grows with its square, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -95,19 +98,11 @@ def _describe(trees: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per node of a document, with the document's shingle set."""
+    """Each document's nodes and shingle set."""
     for batch in batches:
         for part, sets, _ in _batches(batch):
-            nodes = part["nodes"].to_pylist()
-            sizes = [len(n) for n in nodes]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([x for n in nodes for x in n], pa.int64()),
-                    part["row_key"].take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
-                    pa.array([data for s, n in zip(sets, nodes, strict=True) for data in [s.tobytes()] * len(n)], pa.binary()),
-                ],
-                ["node", "row_key", "shingles"],
-            )
+            shingles = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["nodes"], part["row_key"], shingles], ["nodes", "row_key", "shingles"])
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
@@ -185,6 +180,28 @@ def _blocks(nodes: DataFrame, node_rows: int) -> DataFrame:
     )
 
 
+def _block_pairs(nodes: DataFrame, roots: DataFrame, node_rows: int) -> DataFrame:
+    """``row_key`` and ``node``, with one node for every two blocks that can hold unknown links.
+
+    ``roots`` has the known components. One with many members in a node is ``whole``: it has
+    blocks of its own, which aren't compared with each other.
+    """
+    half = max(1, node_rows // 2)
+    rooted = nodes.join(roots, F.col("row_key") == F.col("vertex"), "left")
+    rooted = rooted.select("row_key", "node", F.coalesce("root", "row_key").alias("root"))
+    sizes = rooted.groupBy("node", "root").agg(F.count("*").alias("size")).withColumn("whole", F.col("size") > half)
+    sizes = sizes.withColumn("group", F.when(F.col("whole"), F.col("root")).otherwise(0))
+    group = ["node", "whole", "group"]
+    sizes = sizes.drop("size").join(sizes.groupBy(*group).agg(F.sum("size").alias("size")), group)
+    part = F.pmod(F.xxhash64("row_key", "node"), F.ceil(F.col("size") / half))
+    placed = materialize(rooted.join(sizes, ["node", "root"]).select("row_key", *group, F.xxhash64(*group, part).alias("block")))
+    blocks = placed.select(*group, "block").distinct()
+    others = blocks.select("node", F.col("whole").alias("whole_2"), F.col("group").alias("group_2"), F.col("block").alias("block_2"))
+    pairs = blocks.join(others, "node").where("block <= block_2 and not (whole and whole_2 and group = group_2)")
+    ends = pairs.select(F.explode(F.array_distinct(F.array("block", "block_2"))).alias("block"), F.xxhash64("block", "block_2").alias("node"))
+    return placed.select("row_key", "block").join(ends, "block").select("row_key", "node")
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, node_rows: int = NODE_ROWS
 ) -> DataFrame:
@@ -216,11 +233,20 @@ def near_duplicates(
     )
     paths = described.where("n_shingles > 0").select("row_key", "nodes")
     nodes = _nodes(classes.select("row_key").join(paths, "row_key").dropDuplicates(["row_key"]))
-    members = _blocks(nodes, node_rows).groupBy("row_key").agg(F.collect_set("node").alias("nodes"))
-    sets = rows.join(members, "row_key").select("row_key", "text", "nodes").mapInArrow(
-        _sets, "node long, row_key long, shingles binary"
-    )
-    edges = sets.groupBy("node").applyInArrow(_compare(percent), "a long, b long")
+
+    def links(nodes: DataFrame) -> DataFrame:
+        members = nodes.groupBy("row_key").agg(F.collect_set("node").alias("nodes"))
+        sets = rows.join(members, "row_key").select("row_key", "text", "nodes").mapInArrow(
+            _sets, "nodes array<long>, row_key long, shingles binary"
+        )
+        sets = sets.select(F.explode("nodes").alias("node"), "row_key", "shingles")
+        return sets.groupBy("node").applyInArrow(_compare(percent), "a long, b long")
+
+    edges = links(_blocks(nodes, node_rows))
+    large = nodes.where(F.col("n") > node_rows)
+    if not large.isEmpty():
+        edges = materialize(edges)
+        edges = edges.union(links(_block_pairs(large, connected_components(edges), node_rows)))
     roots = connected_components(edges)
     linked = classes.join(roots, F.col("row_key") == F.col("vertex")).select(*same, "first", "root")
     components = linked.groupBy("root").agg(F.min("first").alias("chosen"))

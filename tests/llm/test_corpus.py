@@ -56,8 +56,7 @@ def test_near_duplicates_match_all_pairs(spark, rows, node_rows):
         if x and y and 100 * len(x & y) >= 80 * len(x | y):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
-    if node_rows == 2048:
-        assert {r.doc_id: r.component_id for r in found} == group
+    assert {r.doc_id: r.component_id for r in found} == group
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(_shingles(t)) for i, t, *_ in rows}
 
 
@@ -66,6 +65,16 @@ def test_similar_texts_share_a_node_at_any_wanted_similarity(percent):
     assert (1 - (percent / 100) ** DEPTH) ** tree_count(percent) <= 0.0005
 
 
+def test_pairs_are_found_in_large_nodes_too(spark):
+    # Made-up texts with one long opening; each has one partner with 22 of its 206 shingles changed.
+    opening, docs = _words(7, 150), []
+    for k in range(150):
+        own = _words(1000 + k, 60)
+        docs += [(2 * k, " ".join(opening + own), "", ""), (2 * k + 1, " ".join(opening + own[:-22] + _words(2000 + k, 22)), "", "")]
+    found = near_duplicates(spark.createDataFrame(docs, DOCS), percent=80, node_rows=10).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, *_ in docs}
+
+
 def test_one_of_each_group_stays(spark, rows):
     kept = without_near_duplicates(spark.createDataFrame(rows, DOCS))
     assert kept.columns == ["doc_id", "text", "score", "row_key"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,18 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_LISTS = "ul ol menu dl table blockquote article section nav aside main".split()
+#: Elements whose end tags may be left out, with the open elements that their start ends and
+#: those beyond which it ends none.
+ENDS = {
+    "li": (["li"], _LISTS),
+    **dict.fromkeys(("dt", "dd"), (["dt", "dd"], _LISTS)),
+    "option": (["option"], ["select", "datalist"]),
+    "optgroup": (["optgroup", "option"], ["select", "datalist"]),
+    **dict.fromkeys(("td", "th"), (["td", "th"], ["table", "tr"])),
+    "tr": (["tr"], ["table"]),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (["thead", "tbody", "tfoot", "tr"], ["table"])),
+}
 #: Elements that never hold article text.
 OUTSIDE = frozenset("nav footer aside form button select menu dialog head".split())
 ARTICLE = frozenset("article main".split())
@@ -57,6 +70,9 @@ def text_blocks(page: str) -> list[Block]:
     """The text blocks of a page, character references decoded, white space made single."""
     # Open elements: name, number, in an article, in boilerplate.
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Places in the stack by name, and those of all elements that aren't inline.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    outer = [0]
     blocks: list[Block] = []
     parts: list[str] = []
     linked = number = 0
@@ -65,12 +81,23 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            place = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE)
+            place = outer[-1]
             own = stack[place]
             blocks.append(Block(text, stack[max(0, place - 1)][1], min(1.0, linked / len(text)), own[2], stack[-1][3], own[0] in _HEADINGS))
         parts.clear()
         linked = 0
 
+    def close(place: int) -> None:
+        """End the element at a place and all inside it."""
+        for element in stack[place:]:
+            places[element[0]].pop()
+        del stack[place:]
+        while outer[-1] >= place:
+            outer.pop()
+
+    def last(names: list[str]) -> int:
+        return max(places[n][-1] if places[n] else 0 for n in names)
+
     for token in _TOKEN.finditer(page):
         if token["text"] is not None:
             parts.append(token["text"])
@@ -86,15 +113,20 @@ def text_blocks(page: str) -> list[Block]:
         if name not in INLINE:
             end_block()
         if token["close"]:
-            place = next((k for k in range(len(stack) - 1, max(0, len(stack) - 60), -1) if stack[k][0] == name), 0)
+            place = last([name])
             # An end tag doesn't close the block elements around an inline one.
-            if place and (name not in INLINE or all(e[0] in INLINE for e in stack[place:])):
-                del stack[place:]
+            if place and (name not in INLINE or place > outer[-1]):
+                close(place)
             continue
         if name not in INLINE and len(stack) > 1:
             # Blocks don't nest in paragraphs, nor in inline elements left open there.
             while len(stack) > 1 and (stack[-1][0] == "p" or (stack[-1][0] in INLINE and any(e[0] == "p" for e in stack[-8:]))):
-                stack.pop()
+                close(len(stack) - 1)
+        if name in ENDS:
+            ended, around = ENDS[name]
+            first = min((places[n][-1] for n in ended if places[n] and places[n][-1] > last(around)), default=0)
+            if first:
+                close(first)
         number += 1
         _, _, inside, outside = stack[-1]
         named = set()
@@ -105,6 +137,9 @@ def text_blocks(page: str) -> list[Block]:
         if name in ("body", "html", *ARTICLE) and not stack[-1][3]:
             outside = False
         if not token["more"].endswith("/") or name not in INLINE:
+            places[name].append(len(stack))
+            if name not in INLINE:
+                outer.append(len(stack))
             stack.append((name, number, inside or name in ARTICLE, outside))
     end_block()
     return blocks

@@ -128,6 +128,12 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert extract_text(None) == extract_text("") == ""
 
 
+@pytest.mark.parametrize("around, item", [("select", "<option>Red"), ("nav", "<li>Home"), ("nav", "<b>Home"), ("nav", "<dt>A<dd>B")])
+def test_long_lists_without_end_tags_hide_no_article(around, item):
+    page = f"<{around}>{item * 80}</{around}><article><p>The whole story is told here.</article>"
+    assert extract_text(page) == "The whole story is told here."
+
+
 def test_leaks_are_found_with_other_values(spark):
     item = "a train leaves with Anna at 12 km per hour and Bob rides 30 km while Anna waits at home in the old town"
     other = item.replace("Anna", "Carla").replace("12", "15.5").replace("Bob", "Dora")

@@ -49,6 +49,9 @@ ASSUMED = {"A": 0.9, "T": 0.9, "i": 0.8, "d": 0.4, "q": 0.4}
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 _LENGTHS = (4, 5, 6, 7, 8)
+#: Bytes of ASCII letters and digits, and those that a character of a word can begin with.
+_PLAIN = np.array([chr(k).isalnum() and k < 128 for k in range(256)])
+_FIRST = _PLAIN | (np.arange(256) >= 0xC0)
 
 
 def grammar() -> Transducer:
@@ -86,13 +89,12 @@ class Lexicon:
         share = max((self.insults.get(t, 0.0) for t in (f"{word}$", *(word[:n] for n in _LENGTHS if len(word) >= n))), default=0.0)
         return ("i", share) if share else (self.symbols.get(word, "w"), 1.0)
 
-    def suspects(self, texts: list[bytes]) -> np.ndarray:
-        """Texts in which some word starts like an insult or a threat."""
-        batch = Texts(texts)
+    def suspects(self, texts: list[str]) -> np.ndarray:
+        """Lower-case texts in which some word starts like an insult or a threat, and maybe others."""
+        batch = Texts([t.encode() for t in texts])
         sums = batch.prefix_sums(lower=True)
-        # A word can also follow punctuation, so every change from other bytes to letters counts.
-        letter = ((batch.data | 32) - 97 < 26) | (batch.data >= 128)
-        begins = np.flatnonzero(letter & ~np.concatenate(([False], letter[:-1])))
+        # Other characters than ASCII can be letters or punctuation, so a word may begin after any of them.
+        begins = np.flatnonzero(_FIRST[batch.data] & ~np.concatenate(([False], _PLAIN[batch.data[:-1]])))
         found = np.zeros(len(texts), bool)
         for size, hashes in self._hashes.items():
             for length in {size, size - 1}:
@@ -234,9 +236,9 @@ def score_toxicity(
     def score(texts):
         machine, scores = grammar(), np.full(len(texts), unseen)
         for start in range(0, len(texts), 200):
-            part = [t or "" for t in texts.iloc[start : start + 200]]
-            for k in np.flatnonzero(lexicon.suspects([t.encode() for t in part])):
-                clean = math.prod(1 - weight[o] * share for o, share in clause_outcomes(part[k].lower(), lexicon, machine))
+            part = [(t or "").lower() for t in texts.iloc[start : start + 200]]
+            for k in np.flatnonzero(lexicon.suspects(part)):
+                clean = math.prod(1 - weight[o] * share for o, share in clause_outcomes(part[k], lexicon, machine))
                 scores[start + k] = 1 - (1 - unseen) * clean
         return type(texts)(scores)
 

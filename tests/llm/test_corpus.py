@@ -158,6 +158,15 @@ def test_classifiers_score_odd_rows(spark, rows):
         assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
 
 
+def test_insults_count_after_any_mark_and_in_capitals(spark):
+    # Made-up insults and threats.
+    texts = ["a quiet day", "¡idiota!", "so\u00a0stupid", "he —moron— left", "“Loser”", "CRÉTIN", "ICH WILL DICH TÖTEN"]
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(k, text, "", "") for k, text in enumerate(texts)], DOCS)
+    clean, *scores = [r.score for r in score_toxicity(docs, none).orderBy("doc_id").collect()]
+    assert all(score > clean for score in scores)
+
+
 def test_packing_keeps_every_id_once(spark, rows):
     from tokenizers import Tokenizer
 

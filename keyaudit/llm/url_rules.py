@@ -14,10 +14,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyaudit.sources.checkpoints import materialize
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: Mined rules that are broadcast, the most confident first.
-MOST_RULES = 2_000
+#: Mined rules that are broadcast; more are joined by shuffle.
+BROADCAST_RULES = 2_000
 
 
 class UrlRule(NamedTuple):
@@ -46,12 +48,38 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
     return F.array_distinct(F.concat(marked("host:", F.split(host, r"[.\-]")), marked("path:", words), marked("query:", names)))
 
 
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that decide some URL otherwise than all rules with fewer tokens do.
+
+    Rules of one token remove what they make redundant first, then those left of two tokens,
+    and so on, so the many combinations of tokens that always go together are gone early.
+    """
+    size = 1
+    rules = materialize(rules)
+    while not rules.where(F.size("tokens") > size).isEmpty():
+        shorter = rules.where(F.size("tokens") == size).select(
+            "key", F.col("tokens").alias("fewer"), F.struct("confidence", "support").alias("rank"), F.col("mined").alias("same")
+        )
+        longer = rules.where(F.size("tokens") > size)
+        own = F.struct("confidence", "support")
+        redundant = (
+            longer.select("tokens", "mined", own.alias("own"), F.explode("tokens").alias("key"))
+            .join(shorter, "key")
+            .where((F.size(F.array_except("fewer", "tokens")) == 0) & ((F.col("rank") > F.col("own")) | ((F.col("rank") == F.col("own")) & (F.col("same") == F.col("mined")))))
+            .select("tokens", "mined")
+            .distinct()
+        )
+        rules = materialize(rules.join(redundant, ["tokens", "mined"], "left_anti"))
+        size += 1
+    return rules
+
+
 def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
     """Association rules from token sets to verdicts: ``tokens``, ``key`` (the rarest of them),
     ``mined``, ``confidence`` and ``support``.
 
     ``labelled`` has ``tokens`` and ``verdict``. A rule that is no more confident than one with
-    fewer tokens adds nothing and is pruned with the least confident ones.
+    fewer tokens adds nothing and is pruned; all others are returned.
     """
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("="), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
@@ -60,12 +88,31 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFr
         model.associationRules.where("consequent[0] like '=%' and not exists(antecedent, t -> t like '=%')")
         .where("lift > 1")
         .select(F.sort_array("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 2, 99).alias("mined"), "confidence", "support")
-        .orderBy(F.desc("confidence"), F.size("tokens"), F.desc("support"), "tokens")
-        .limit(MOST_RULES)
     )
+    rules = materialize(rules)
     keys = rules.select("tokens", F.explode("tokens").alias("token")).join(frequent, "token")
     keys = keys.groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
-    return rules.join(keys, "tokens")
+    return _without_redundant(rules.join(keys, "tokens"))
+
+
+def _best_by_index(judged: DataFrame, mined: DataFrame) -> DataFrame:
+    """Add ``best``, the best mined rule that matches, from an index that every task holds."""
+    # All rules of a key token in one row: a URL meets each of its tokens once.
+    by_key = mined.groupBy("key").agg(F.collect_list(F.struct("confidence", "support", "tokens", "mined")).alias("rules"))
+    index = by_key.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("key", "rules"))).alias("index"))
+    reached = F.flatten(F.transform(F.col("tokens"), lambda t: F.coalesce(F.try_element_at(F.col("index"), t), F.array().cast(by_key.schema["rules"].dataType))))
+    best = F.array_max(F.filter(reached, lambda r: F.size(F.array_except(r["tokens"], F.col("tokens"))) == 0))
+    return judged.join(F.broadcast(index)).withColumn("best", F.when(F.col("stated").isNull(), best))
+
+
+def _best_by_join(judged: DataFrame, mined: DataFrame) -> DataFrame:
+    """The same for any number of rules: each set of tokens is joined with them once."""
+    rules = mined.select("key", F.struct("confidence", "support", "tokens", "mined").alias("found"))
+    sets = judged.where("stated is null").select("tokens").distinct()
+    matches = sets.select("tokens", F.explode("tokens").alias("key")).join(rules, "key")
+    matches = matches.where(F.size(F.array_except("found.tokens", "tokens")) == 0)
+    found = matches.groupBy("tokens").agg(F.max("found").alias("found"))
+    return judged.join(found, "tokens", "left").withColumn("best", F.when(F.col("stated").isNull(), F.col("found")))
 
 
 def judge_urls(
@@ -76,6 +123,7 @@ def judge_urls(
     support: float = 0.01,
     confidence: float = 0.7,
     default: str = "allow",
+    broadcast_rules: int = BROADCAST_RULES,
 ) -> DataFrame:
     """Allow or block every URL.
 
@@ -95,15 +143,9 @@ def judge_urls(
     judged = parts.withColumn("stated", _covering(rules)).withColumn("tokens", url_tokens(F.col("host"), F.col("path"), F.col("address")))
     labelled = judged.where("stated is not null").select("tokens", "stated.verdict")
     mined = mine_rules(labelled, support, confidence)
-    # All rules of a key token in one row: a URL meets each of its tokens once.
-    by_key = mined.groupBy("key").agg(F.collect_list(F.struct("confidence", "support", "tokens", "mined")).alias("rules"))
-    index = by_key.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("key", "rules"))).alias("index"))
-    reached = F.flatten(F.transform(F.col("tokens"), lambda t: F.coalesce(F.try_element_at(F.col("index"), t), F.array().cast(by_key.schema["rules"].dataType))))
-    best = F.array_max(F.filter(reached, lambda r: F.size(F.array_except(r["tokens"], F.col("tokens"))) == 0))
-    # The index is one row of at most MOST_RULES rules.
+    find = _best_by_index if mined.count() <= broadcast_rules else _best_by_join
     return (
-        judged.join(F.broadcast(index))
-        .withColumn("best", F.when(F.col("stated").isNull(), best))
+        find(judged, mined)
         .select(
             id_column, "host", "path", "stated.rule",
             F.coalesce("stated.verdict", "best.mined", F.lit(default)).alias("verdict"), "best.confidence",

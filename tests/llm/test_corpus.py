@@ -193,3 +193,15 @@ def test_longest_stated_rule_decides(spark):
     urls = [(1, "https://www.A.com/en/1?x=2"), (2, "http://a.com/de"), (3, None), (4, "http://xcom/")]
     found = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).orderBy("page_id").collect()
     assert [(r.host, r.rule) for r in found] == [("www.a.com", "a.com/en/"), ("a.com", "com/"), ("", None), ("xcom", None)]
+
+
+@pytest.mark.parametrize("options", [{}, {"broadcast_rules": 0}])
+def test_rules_of_one_site_leave_room_for_others(spark, options):
+    rules = (UrlRule("block", "hot.test", "/"), UrlRule("allow", "ok.test", "/"), UrlRule("block", "ok.test", "/bad/"))
+    own = "/".join(f"q{c}" for c in "abcdefghijk")
+    urls = [f"http://hot.test/{own}"] * 100 + ["http://ok.test/bad/casino"] * 8 + ["http://ok.test/casino"] * 2
+    urls += ["http://ok.test/news"] * 300 + ["http://new.site/casino", "http://new.site/other", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, rules, **options).orderBy("page_id").collect()
+    assert len(found) == len(urls)
+    assert [(r.verdict, r.confidence) for r in found[-3:]] == [("block", 0.8), ("allow", None), ("allow", None)]

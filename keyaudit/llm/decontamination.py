@@ -5,6 +5,9 @@ values still has the same template. Windows of eight template words are joined b
 those of the benchmark. The values in the placeholders are then checked: within one
 reappearance, each value of the benchmark item must stand for one value of the document.
 
+Items that are short or mostly values have no window that tells them from other texts. They
+are found where all their words, numbers and signs appear unchanged.
+
 Only DataFrame functions are used, and the documents are not shuffled to find windows.
 """
 
@@ -71,6 +74,49 @@ def benchmark_windows(benchmark: DataFrame, item_column: str, text_column: str)
     return placed.where(literal).join(counts, "item")
 
 
+def exact_words(text: Column) -> Column:
+    """The lower-case words, numbers and signs of a text, without sentence marks and quotes."""
+    pattern = r"\p{N}+(?:[.,:/]\p{N}+)*|[\p{L}\p{M}]+|[^\s\p{L}\p{M}\p{N}.,:;!?\"'“”„‘’«»…]"
+    return F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(pattern), F.lit(0))
+
+
+def items_without_windows(benchmark: DataFrame, item_column: str, text_column: str) -> DataFrame:
+    """``item``, ``item_words``, ``length`` and ``start`` of items without a window of enough
+    literal words; ``start`` is a hash of the first ``length`` words, which are eight or all."""
+    words = template_words(F.col(text_column))
+    items = benchmark.select(F.col(item_column).alias("item"), exact_words(F.col(text_column)).alias("item_words"), words.alias("words"))
+    literal = F.transform("words", lambda w: (_typed(w) == w).cast("int"))
+    items = items.withColumn("literal", literal)
+    counts = F.transform(
+        F.sequence(F.lit(1), F.size("literal") - WINDOW + 1), lambda i: F.size(F.filter(F.slice("literal", i, WINDOW), lambda k: k == 1))
+    )
+    windowed = F.when(F.size("literal") >= WINDOW, F.exists(counts, lambda n: n >= LITERAL)).otherwise(False)
+    items = items.where(~windowed & (F.size("item_words") > 0)).select("item", "item_words").distinct()
+    items = items.withColumn("length", F.least(F.size("item_words"), F.lit(WINDOW)))
+    return items.withColumn("start", F.xxhash64(F.slice("item_words", F.lit(1), F.col("length"))))
+
+
+def _exact_leaks(rows: DataFrame, items: DataFrame, small: bool) -> DataFrame:
+    """Rows of ``id``, ``row_key`` and ``text`` that contain all words of an item in order."""
+    lengths = sorted(row["length"] for row in items.select("length").distinct().collect())
+    words = rows.select("row_key", exact_words(F.col("text")).alias("words"))
+
+    def starts(length: int) -> Column:
+        places = F.sequence(F.lit(1), F.size("words") - length + 1)
+        runs = F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("words", i, length)).alias("start")))
+        return F.when(F.size("words") >= length, runs).otherwise(F.array().cast("array<struct<place:int,start:bigint>>"))
+
+    placed = words.select("row_key", F.inline(F.concat(*map(starts, lengths))))
+    wanted = items.select("start").distinct()
+    found = placed.join(F.broadcast(wanted) if small else wanted, "start").groupBy("row_key").agg(F.collect_set(F.struct("place", "start")).alias("places"))
+    texts = rows.join(found, "row_key").dropDuplicates(["row_key"])
+    texts = texts.select("id", "row_key", "places", exact_words(F.col("text")).alias("words"))
+    longest = items.agg(F.max(F.size("item_words"))).first()[0]
+    runs = F.transform("places", lambda p: F.struct(p["start"].alias("start"), F.slice("words", p["place"], longest).alias("run")))
+    matches = texts.select("id", "row_key", F.inline(runs)).join(F.broadcast(items) if small else items, "start")
+    return matches.where(F.slice("run", F.lit(1), F.size("item_words")) == F.col("item_words")).select("id", "row_key", "item").distinct()
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -84,9 +130,9 @@ def find_leaks(
 
     Returns one row for each document and item: the id column, the item column,
     ``matched_windows``, ``new_values`` (placeholders whose value differs from the item's) and
-    ``row_key`` (a hash of id and text). Null, empty and short texts match nothing; items of
-    fewer than eight words are too short to be told from common phrases and match nothing.
-    Repeated rows give one result. Other columns are ignored; an empty table on either side
+    ``row_key`` (a hash of id and text). Null and empty texts match nothing. Items that are
+    short or mostly values are only found unchanged and count as one window; one of a single
+    common word is found in every text with that word. Repeated rows give one result. Other columns are ignored; an empty table on either side
     gives an empty result.
     """
     index = materialize(benchmark_windows(benchmark, item_column, benchmark_text))
@@ -112,7 +158,7 @@ def find_leaks(
     )
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item_words"])))
     changed = F.size(F.filter("values", lambda v: v["item_words"] != v["words"]))
-    return (
+    leaks = (
         grouped.where(consistent)
         .groupBy("id", "row_key", "item", "n_windows")
         .agg(
@@ -120,8 +166,18 @@ def find_leaks(
             F.max(changed).cast("long").alias("new_values"),
         )
         .where((F.col("matched_windows") >= WINDOWS) | (F.col("matched_windows") >= 0.8 * F.col("n_windows")))
-        .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "matched_windows", "new_values", "row_key")
+        .select("id", "item", "matched_windows", "new_values", "row_key")
     )
+    items = materialize(items_without_windows(benchmark, item_column, benchmark_text))
+    n_items = items.count()
+    if n_items:
+        exact = _exact_leaks(rows, items, n_items <= broadcast_rows)
+        exact = exact.select("id", "item", F.lit(1).cast("long").alias("matched_windows"), F.lit(0).cast("long").alias("new_values"), "row_key")
+        # An id can stand for several items, found in either way.
+        leaks = leaks.union(exact).groupBy("id", "item", "row_key").agg(
+            F.max("matched_windows").alias("matched_windows"), F.max("new_values").alias("new_values")
+        )
+    return leaks.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "matched_windows", "new_values", "row_key")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

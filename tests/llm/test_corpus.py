@@ -144,6 +144,14 @@ def test_leaks_are_found_with_other_values(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_and_items_full_of_values_are_found_unchanged(spark):
+    items = [(1, "What is 12 + 30 * 4?"), (2, "The Old Man And The Sea Was Written By Whom In Cuba"), (3, "12 km 5 kg 7 cm 30 % 9 ml 4 mg 2 km 8 kg")]
+    texts = [f"So: {text} Nobody knows." for _, text in items] + ["What is 12 - 30 * 4?", "12 km 5 kg 7 cm 30 % 9 ml 4 mg 2 km 9 kg"]
+    docs = spark.createDataFrame([(k, text, "", "") for k, text in enumerate([*texts, texts[0]], 1)] + ODD, DOCS)
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (6, 1)]
+
+
 def test_rules_count_repeated_words(spark):
     text = "a b c d e x a b c d e\nf\nf"
     row = judge_quality(spark.createDataFrame([(1, text, "", "")], DOCS)).first()

@@ -14,9 +14,11 @@ from keyaudit.llm.packing import pack_documents
 from keyaudit.llm.quality_model import score_quality
 from keyaudit.llm.quality_rules import judge_quality
 from keyaudit.llm.repeated_passages import remove_repeats
+from keyaudit.llm.token_counts import count_tokens
 from keyaudit.llm.toxicity import score_toxicity
 from keyaudit.llm.url_rules import UrlRule, judge_urls
 from keyaudit.llm.warc import archive_round_trip
+from keyaudit.llm.whitening import whiten
 from keyaudit.sources.tables import read_table
 
 #: Hosts and paths that are allowed or blocked whatever the mined rules say.
@@ -88,3 +90,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read_table(spark, folder, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer).drop("text")

@@ -48,6 +48,12 @@ ENDS = {
 #: Elements that never hold article text.
 OUTSIDE = frozenset("nav footer aside form button select menu dialog head".split())
 ARTICLE = frozenset("article main".split())
+#: Elements that hold no article even if an ``article`` element is inside.
+CLOSED = OUTSIDE - {"form"}
+#: Words that mark what readers wrote, and with that every article inside.
+READER_WORDS = frozenset("comment comments reply replies disqus discussion".split())
+#: Names such as ``has-sidebar`` describe the layout of the page around.
+_LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]\S*", re.I)
 #: Words in class, id and role that mark boilerplate.
 BOILERPLATE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation menu "
@@ -58,18 +64,31 @@ BOILERPLATE_WORDS = frozenset(
 
 
 class Block(NamedTuple):
+    """A text block: ``inside`` an article, ``outside`` of what may be main text, or in an
+    article with a marked element ``around`` it."""
+
     text: str
     parent: int
     linked: float
     inside: bool
     outside: bool
+    around: bool
     heading: bool
 
 
+class Element(NamedTuple):
+    name: str
+    number: int = 0
+    inside: bool = False
+    outside: bool = False
+    #: Whether the mark can't be lifted by an article inside.
+    closed: bool = False
+    around: bool = False
+
+
 def text_blocks(page: str) -> list[Block]:
     """The text blocks of a page, character references decoded, white space made single."""
-    # Open elements: name, number, in an article, in boilerplate.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack = [Element("")]
     # Places in the stack by name, and those of all elements that aren't inline.
     places: defaultdict[str, list[int]] = defaultdict(list)
     outer = [0]
@@ -83,7 +102,8 @@ def text_blocks(page: str) -> list[Block]:
         if text:
             place = outer[-1]
             own = stack[place]
-            blocks.append(Block(text, stack[max(0, place - 1)][1], min(1.0, linked / len(text)), own[2], stack[-1][3], own[0] in _HEADINGS))
+            share = min(1.0, linked / len(text))
+            blocks.append(Block(text, stack[max(0, place - 1)].number, share, own.inside, stack[-1].outside, own.around, own.name in _HEADINGS))
         parts.clear()
         linked = 0
 
@@ -128,19 +148,22 @@ def text_blocks(page: str) -> list[Block]:
             if first:
                 close(first)
         number += 1
-        _, _, inside, outside = stack[-1]
-        named = set()
-        if "=" in token["more"]:
-            for found in _NAMES.findall(token["more"]):
-                named.update(_WORDS.findall("".join(found).lower()))
-        outside = outside or name in OUTSIDE or (name == "header" and not inside) or not named.isdisjoint(BOILERPLATE_WORDS)
-        if name in ("body", "html", *ARTICLE) and not stack[-1][3]:
+        parent = stack[-1]
+        names = " ".join("".join(found) for found in _NAMES.findall(token["more"])).lower() if "=" in token["more"] else ""
+        named = set(_WORDS.findall(_LAYOUT.sub(" ", names)))
+        marked = name in OUTSIDE or (name == "header" and not parent.inside) or not named.isdisjoint(BOILERPLATE_WORDS)
+        outside, around = parent.outside or marked, parent.around
+        if name in ("body", "html") and not parent.outside:
             outside = False
+        if name in ARTICLE and not parent.closed:
+            # The article's own names don't matter, unless one says that a reader wrote it.
+            outside, around = not READER_WORDS.isdisjoint(names.split()), around or parent.outside
+        closed = parent.closed or (outside and (name in CLOSED or not named.isdisjoint(READER_WORDS)))
         if not token["more"].endswith("/") or name not in INLINE:
             places[name].append(len(stack))
             if name not in INLINE:
                 outer.append(len(stack))
-            stack.append((name, number, inside or name in ARTICLE, outside))
+            stack.append(Element(name, number, parent.inside or name in ARTICLE, outside, closed, around))
     end_block()
     return blocks
 
@@ -153,6 +176,10 @@ def extract_text(page: str | None) -> str:
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
+    # A marked element around an article counts, unless the page has little else.
+    open_, marked = (sum(b.text.count(" ") + 1 for b in blocks if not b.outside and b.around == around) for around in (False, True))
+    if open_ >= marked:
+        blocks = [b._replace(outside=b.outside or b.around) for b in blocks]
     article = any(b.inside and not b.outside for b in blocks)
     content, boilerplate = [], []
     for block in blocks:

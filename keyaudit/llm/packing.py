@@ -40,6 +40,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
+        normalizer = self._tokenizer.normalizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("AÉ") == "aé"
         self._words: dict[bytes, bytes] = {}
         self._letters: dict[str, str] = {}
         self._spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -79,7 +81,7 @@ class WordTokenizer:
         if not self._by_word:
             return self._direct(text.decode())
         # Capitals with combining marks and capitals in special tokens are not plain capitals.
-        if not (b"\xcc" in text or b"\xcd" in text or b"<|" in text):
+        if self._lowers and not (b"\xcc" in text or b"\xcd" in text or b"<|" in text):
             text = text.lower()
         words = text.split()
         ids = list(map(self._words.get, words))

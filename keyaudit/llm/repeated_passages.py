@@ -273,27 +273,64 @@ def repeated_spans(
     )
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, kept, removed, runs = batch["text"].cast(pa.binary()).to_pylist(), [], [], []
-        for text, spans in zip(texts, batch["spans"].to_pylist(), strict=True):
-            text, parts, done, count = text or b"", [], 0, 0
-            for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
-                if begin > done or not count:
-                    parts.append(text[done:begin])
-                    count += 1
-                done = max(done, end)
-            parts.append(text[done:])
-            kept.append(b"".join(parts))
-            removed.append(len(text) - len(kept[-1]))
-            runs.append(count)
-        columns = [c for name, c in zip(batch.schema.names, batch.columns, strict=True) if name not in ("text", "spans")]
-        names = [name for name in batch.schema.names if name not in ("text", "spans")]
-        readable = [part.decode("utf-8", "ignore") for part in kept]
-        yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array(kept, pa.binary()), pa.array(readable), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-            [*names, "kept_bytes", "kept_text", "n_removed", "n_spans"],
-        )
+_WHITE = b" \t\n\v\f\r"
+
+
+def _whole_words(text: bytes, begin: int, end: int) -> tuple[int, int]:
+    """The range without words that it has in part, and without white space before the first."""
+    if begin and text[begin - 1] not in _WHITE:
+        while begin < end and text[begin] not in _WHITE:
+            begin += 1
+    while begin < end and text[begin] in _WHITE:
+        begin += 1
+    if end < len(text) and text[end] not in _WHITE:
+        while end > begin and text[end - 1] not in _WHITE:
+            end -= 1
+    return begin, end
+
+
+def _removed_runs(text: bytes, spans: list[dict], least_words: int) -> list[tuple[int, int]]:
+    """The spans joined where they meet; with ``least_words``, whole words of long enough runs."""
+    runs: list[list[int]] = []
+    for begin, end in sorted((span["begin"], span["end"]) for span in spans):
+        if runs and begin <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([begin, end])
+    if not least_words:
+        return runs
+    return [_whole_words(text, *run) for run in runs if len(text[run[0] : run[1]].split()) >= least_words]
+
+
+def _remove(least_words: int):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, removed, counts = [], [], []
+            for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist(), strict=True):
+                text = text or b""
+                runs = _removed_runs(text, spans or [], least_words)
+                edges = [0, *(edge for run in runs for edge in run), len(text)]
+                kept.append(b"".join(text[begin:end] for begin, end in zip(edges[::2], edges[1::2], strict=True)))
+                removed.append(len(text) - len(kept[-1]))
+                counts.append(len(runs))
+            readable = [part.decode("utf-8", "ignore") for part in kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], pa.array(kept, pa.binary()), pa.array(readable), pa.array(removed, pa.int64()), pa.array(counts, pa.int64())],
+                ["row", "kept_bytes", "kept_text", "n_removed", "n_spans"],
+            )
+
+    return remove
+
+
+def _cut_texts(docs: DataFrame, row: Column, text_column: str, key: Column, spans: DataFrame, least_words: int) -> DataFrame:
+    """``row`` of every document with what is left of its text."""
+    rows = docs.select(row.alias("row"), F.col(text_column).cast("string").alias("text"), key.alias("row_key"))
+    kind = rows.schema["row"].dataType.simpleString()
+    return (
+        rows.join(spans, "row_key", "left")
+        .select("row", "text", "spans")
+        .mapInArrow(_remove(least_words), f"row {kind}, kept_bytes binary, kept_text string, n_removed long, n_spans long")
+    )
 
 
 def remove_repeats(
@@ -306,30 +343,23 @@ def remove_repeats(
     counts as empty. A row given twice repeats itself, so both copies lose what is long
     enough. Other columns are ignored; an empty table gives an empty result.
     """
-    rows = docs.select(
-        F.col(id_column), F.col(text_column).cast("string").alias("text"), row_key(id_column, text_column).alias("row_key")
-    )
     spans = repeated_spans(docs, id_column, text_column, length, group_rows)
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (
-        rows.join(spans, "row_key", "left")
-        .select(id_column, "text", "spans")
-        .mapInArrow(_remove, f"`{id_column}` {kind}, kept_bytes binary, kept_text string, n_removed long, n_spans long")
-    )
+    cut = _cut_texts(docs, F.col(id_column), text_column, row_key(id_column, text_column), spans, 0)
+    return cut.withColumnRenamed("row", id_column)
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, least_words: int = 0
+) -> DataFrame:
     """The documents, with all columns, their texts cut as by :func:`remove_repeats`.
 
-    A character that a cut splits is dropped. Documents of which no word is left are dropped,
+    With ``least_words``, only runs of as many words are cut, and only whole words. Otherwise
+    a character that a cut splits is dropped. Documents of which no word is left are dropped,
     unless they had none before.
     """
-    spans = repeated_spans(docs, id_column, text_column, length).withColumnRenamed("row_key", "row_key_of_text")
-    names = [name for name in docs.columns if name != text_column]
-    joined = docs.withColumn("row_key_of_text", row_key(id_column, text_column)).join(spans, "row_key_of_text", "left")
-    cut = joined.select(F.struct(*names).alias("rest"), F.col(text_column).cast("string").alias("text"), "spans")
-    kind = cut.schema["rest"].dataType.simpleString()
-    cut = cut.mapInArrow(_remove, f"rest {kind}, kept_bytes binary, kept_text string, n_removed long, n_spans long")
-    return cut.select("rest.*", F.col("kept_text").alias(text_column), "n_removed").where(
-        (F.col("n_removed") == 0) | F.col(text_column).rlike(r"[^ \t-\r]")
-    ).select(*docs.columns)
+    spans = repeated_spans(docs, id_column, text_column, length)
+    cut = _cut_texts(docs, F.struct(*docs.columns), text_column, row_key(id_column, text_column), spans, least_words)
+    cut = cut.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"[^ \t-\r]"))
+    return cut.select(
+        *(F.col("kept_text" if name == text_column else f"row.`{name}`").alias(name) for name in docs.columns)
+    )

@@ -38,9 +38,8 @@ TARGETS = "you your yours u du dich dir ihr euch tu toi te vous tú ti usted ust
 NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais nunca jamás".split()
 REPORTS = "said says called calls wrote quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
 
-#: Labelled rows that the weights are learned from, and words considered as insults, at most.
+#: Labelled rows that the weights are learned from, at most.
 TRAINING_ROWS = 8_000
-CANDIDATES = 3_000
 #: Evidence (in nats) that an insult's texts are toxic more often than others.
 SIGNIFICANT = 9.0
 #: Toxic share of texts with an outcome, assumed before any labels are seen.
@@ -170,9 +169,10 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     if not total or not total["toxic"] or not total["other"]:
         return insults
     base = total["toxic"] / (total["toxic"] + total["other"])
-    top = counts.where("term <> ''").orderBy(F.desc(F.col("toxic") - 3 * F.col("other")), "term").limit(CANDIDATES).collect()
-    texts = sample.mapInArrow(_members({row["term"] for row in top}), "terms array<string>, label int").where("size(terms) > 0").collect()
-    others = {row["term"]: row["other"] for row in top}
+    # Evidence only shrinks as other terms explain texts, so one without enough of it drops out at once.
+    terms = counts.where("term <> ''").toLocalIterator()
+    others = {t["term"]: t["other"] for t in terms if _evidence(t["toxic"], t["other"], base) >= SIGNIFICANT}
+    texts = sample.mapInArrow(_members(set(others)), "terms array<string>, label int").where("size(terms) > 0").collect()
     toxic = defaultdict(set)
     for k, row in enumerate(texts):
         for term in row["terms"] if row["label"] else ():

@@ -74,6 +74,25 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     return rules
 
 
+def with_merged_tokens(judged: DataFrame, support: float) -> DataFrame:
+    """The rows with one token in place of all that occur in the same labelled URLs.
+
+    Such tokens carry the same rules, but every combination of them would be mined. Only
+    tokens in at least ``support`` of the labelled URLs can be part of a rule, which bounds the
+    map of them that every task gets.
+    """
+    labelled = judged.where("stated is not null")
+    address = F.xxhash64("tokens").cast("decimal(38,0)")
+    places = labelled.select(F.explode("tokens").alias("token"), address.alias("address")).groupBy("token")
+    places = places.agg(F.count("*").alias("n"), F.sum("address").alias("places"))
+    frequent = places.join(F.broadcast(labelled.agg((F.count("*") * support).alias("least"))), F.col("n") >= F.col("least"))
+    same = frequent.groupBy("n", "places").agg(F.min("token").alias("kept"), F.collect_list("token").alias("token")).where("size(token) > 1")
+    entries = F.collect_list(F.struct("token", "kept"))
+    merged = same.select("kept", F.explode("token").alias("token")).groupBy().agg(F.map_from_entries(entries).alias("merged"))
+    token = F.transform("tokens", lambda t: F.coalesce(F.try_element_at("merged", t), t))
+    return judged.join(F.broadcast(merged)).withColumn("tokens", F.array_distinct(token)).drop("merged")
+
+
 def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
     """Association rules from token sets to verdicts: ``tokens``, ``key`` (the rarest of them),
     ``mined``, ``confidence`` and ``support``.
@@ -141,6 +160,7 @@ def judge_urls(
         url.alias("address"),
     )
     judged = parts.withColumn("stated", _covering(rules)).withColumn("tokens", url_tokens(F.col("host"), F.col("path"), F.col("address")))
+    judged = with_merged_tokens(judged, support)
     labelled = judged.where("stated is not null").select("tokens", "stated.verdict")
     mined = mine_rules(labelled, support, confidence)
     find = _best_by_index if mined.count() <= broadcast_rules else _best_by_join

@@ -225,6 +225,13 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     return spark.read.format("warc").option("payloads", str(payloads).lower()).load(folder)
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme and host that the cluster's default file system gives it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Archive the pages in the checkpoint folder and describe each from what is read back.
 
@@ -232,8 +239,7 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     ``refers_to``. Size and digest of a response come from its payload as read.
     """
     spark = pages.sparkSession
-    folder = f"{checkpoint_folder(spark).rstrip('/')}/archive-{uuid.uuid4().hex}"
-    folder = folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
+    folder = full_uri(spark, f"{checkpoint_folder(spark).rstrip('/')}/archive-{uuid.uuid4().hex}")
     write_pages(pages, folder)
     found = read_archive(spark, folder).where("record_type = 'response'").select(
         "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to"

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from keyaudit.llm.decontamination import find_leaks
 from keyaudit.llm.html_text import extract_text
@@ -16,7 +17,7 @@ from keyaudit.llm.near_duplicates import DEPTH, near_duplicates, tree_count, wit
 from keyaudit.llm.packing import pack_documents
 from keyaudit.llm.quality_model import score_quality
 from keyaudit.llm.quality_rules import judge_quality
-from keyaudit.llm.repeated_passages import remove_repeats
+from keyaudit.llm.repeated_passages import remove_repeats, without_repeats
 from keyaudit.llm.suffix_sort import suffix_order
 from keyaudit.llm.toxicity import score_toxicity
 from keyaudit.llm.url_rules import UrlRule, judge_urls
@@ -96,6 +97,17 @@ def test_repeats_are_removed_exactly(spark, rows, group_rows):
     assert Counter((r.doc_id, bytes(r.kept_bytes)) for r in found) == wanted
 
 
+def test_only_passages_of_many_words_are_cut_from_documents(spark):
+    # Made-up texts: one passage of 51 short words and one of 49 long ones, in two documents each.
+    short, long_ = " ".join(_words(5, 51)), " ".join(w * 3 for w in _words(6, 49))
+    schema = "doc_id long, text string, n_removed string, spans string, row string, row_key string, kept_text string"
+    texts = [f"{' '.join(_words(300 + k, 30))} {(short, long_)[k // 2]} {' '.join(_words(310 + k, 30))}" for k in range(4)]
+    docs = spark.createDataFrame([(k, text, "a", "b", "c", "d", "e") for k, text in enumerate(texts)], schema)
+    cut = without_repeats(docs, length=150, least_words=51).orderBy("doc_id").collect()
+    assert [short in r.text for r in cut] == [False] * 4 and [long_ in r.text for r in cut] == [False, False, True, True]
+    assert all(len(r.text.split()) == 60 for r in cut[:2]) and [tuple(r)[2:] for r in cut] == [("a", "b", "c", "d", "e")] * 4
+
+
 def test_suffix_order_sorts_and_measures_prefixes():
     pick = random.Random(5)
     for _ in range(100):
@@ -134,6 +146,22 @@ def test_long_lists_without_end_tags_hide_no_article(around, item):
     assert extract_text(page) == "The whole story is told here."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='has-sidebar'><article><p>The story.</article></div>",
+        "<div class='site no-sidebar'><main><p>The story.</main><div class='sidebar'>Other</div></div>",
+        "<form action='x'><nav>Home</nav><article><p>The story.<form><p>Name</form></article></form>",
+        "<div class='layout-sidebar-right'><article><p>The story.</article></div>",
+        "<div class='sidebar'><article><p>A teaser</article></div><article><p>The story.</article>",
+        "<article><p>The story.</article><div id='comments'><article><p>I like this a lot more</article></div>",
+        "<aside><article><p>A teaser of another story</article></aside><main><p>The story.</main><article class='comment'>Hi</article>",
+    ],
+)
+def test_articles_survive_marked_elements_around_them(page):
+    assert extract_text(page) == "The story."
+
+
 def test_leaks_are_found_with_other_values(spark):
     item = "a train leaves with Anna at 12 km per hour and Bob rides 30 km while Anna waits at home in the old town"
     other = item.replace("Anna", "Carla").replace("12", "15.5").replace("Bob", "Dora")
@@ -176,8 +204,6 @@ def test_insults_count_after_any_mark_and_in_capitals(spark):
 
 
 def test_packing_keeps_every_id_once(spark, rows):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
     packed = pack_documents(spark.createDataFrame(rows, DOCS).dropDuplicates(["doc_id"]), path, capacity=64).toPandas()
@@ -188,6 +214,16 @@ def test_packing_keeps_every_id_once(spark, rows):
         assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_packing_keeps_the_case_of_texts(spark, scratch):
+    # A made-up tokenizer that knows four words and tells capitals from small letters.
+    path = os.path.join(scratch, "words.json")
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, "A": 2, "B": 3, "b": 4}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(path)
+    packed = pack_documents(spark.createDataFrame([(1, "A B a", "", "")], DOCS), path, end_id=9).first()
+    assert np.frombuffer(packed.ids, "<u4").tolist() == [2, 3, 1, 9]
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "u\r\n", "x" * 200), (2, None, "x" * 200), (5, "u", "short"), (6, "u", "short"), (7, "u", None)]
     found = {r.page_id: r for r in archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
@@ -213,3 +249,11 @@ def test_rules_of_one_site_leave_room_for_others(spark, options):
     found = judge_urls(pages, rules, **options).orderBy("page_id").collect()
     assert len(found) == len(urls)
     assert [(r.verdict, r.confidence) for r in found[-3:]] == [("block", 0.8), ("allow", None), ("allow", None)]
+
+
+def test_words_that_always_occur_together_are_mined_as_one(spark):
+    rules = (UrlRule("block", "hot.test", "/"), UrlRule("allow", "ok.test", "/"))
+    hot = "http://hot.test/" + "/".join(f"w{a}{b}" for a in "abc" for b in "abcdefghij")
+    urls = [hot] * 100 + ["http://ok.test/news"] * 300 + ["http://new.site/wbb", "http://new.site/wcj/x", "http://new.site/x"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).orderBy("page_id").collect()
+    assert [r.verdict for r in found[-3:]] == ["block", "block", "allow"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyaudit.llm.decontamination import without_leaks
 from keyaudit.llm.near_duplicates import without_near_duplicates
@@ -21,8 +22,8 @@ from keyaudit.sources.tables import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = score_quality(docs, read_table(spark, folder, "labels"))
-    return scored.where("predicted = 1").select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return score_quality(whole, read_table(spark, folder, "labels")).where("predicted = 1").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of 400 bytes or more that occur elsewhere as well."""
-    return without_repeats(docs)
+    """Documents without passages of over 50 words that occur elsewhere as well.
+
+    Hardly any 51 words have fewer than 150 bytes, so all shared strings of that length are
+    looked for and those of too few words left in.
+    """
+    return without_repeats(docs, length=150, least_words=51)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,8 @@ LITERAL = 5
 WINDOWS = 6
 #: Benchmark windows that are broadcast; a larger benchmark is joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Keys of documents that are sent to every task, at most.
+BROADCAST_KEYS = 5_000_000
 
 # Placeholders start with a private-use character that tells their type.
 _NAME, _NUMBER, _UNIT = "\ue001", "\ue002", "\ue003"
@@ -96,6 +98,16 @@ def items_without_windows(benchmark: DataFrame, item_column: str, text_column: s
     return items.withColumn("start", F.xxhash64(F.slice("item_words", F.lit(1), F.col("length"))))
 
 
+def _texts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is in ``found``, each once.
+
+    The keys are stored and counted first: up to ``BROADCAST_KEYS`` of them, eight bytes each,
+    go to every task, so no text that isn't needed is shuffled.
+    """
+    keys = materialize(found.select("row_key").distinct())
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "row_key").dropDuplicates(["row_key"])
+
+
 def _exact_leaks(rows: DataFrame, items: DataFrame, small: bool) -> DataFrame:
     """Rows of ``id``, ``row_key`` and ``text`` that contain all words of an item in order."""
     lengths = sorted(row["length"] for row in items.select("length").distinct().collect())
@@ -109,7 +121,8 @@ def _exact_leaks(rows: DataFrame, items: DataFrame, small: bool) -> DataFrame:
     placed = words.select("row_key", F.inline(F.concat(*map(starts, lengths))))
     wanted = items.select("start").distinct()
     found = placed.join(F.broadcast(wanted) if small else wanted, "start").groupBy("row_key").agg(F.collect_set(F.struct("place", "start")).alias("places"))
-    texts = rows.join(found, "row_key").dropDuplicates(["row_key"])
+    found = materialize(found)
+    texts = _texts(rows, found).join(found, "row_key")
     texts = texts.select("id", "row_key", "places", exact_words(F.col("text")).alias("words"))
     longest = items.agg(F.max(F.size("item_words"))).first()[0]
     runs = F.transform("places", lambda p: F.struct(p["start"].alias("start"), F.slice("words", p["place"], longest).alias("run")))
@@ -143,7 +156,7 @@ def find_leaks(
     windows = rows.select("row_key", F.posexplode(_windows(template_words(F.col("text")))).alias("place", "window"))
     found = materialize(windows.join(F.broadcast(wanted) if small else wanted, "window").distinct())
     # The text of the few documents with a common window is read again for their values.
-    texts = rows.join(found.select("row_key").distinct(), "row_key").dropDuplicates(["row_key"])
+    texts = _texts(rows, found)
     places = found.groupBy("row_key").agg(F.collect_list(F.struct("place", "window")).alias("places"))
     words = texts.join(places, "row_key").select("id", "row_key", "places", template_words(F.col("text")).alias("words"))
     cut = F.transform(

@@ -195,6 +195,8 @@ def find_leaks(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents, with all columns, that contain no benchmark item."""
-    leaks = find_leaks(docs, benchmark, id_column, text_column).select(F.col("row_key").alias("row_key_of_text")).distinct()
+    leaks = find_leaks(docs, benchmark, id_column, text_column).select(F.col("row_key").alias("row_key_of_text"))
+    leaks = materialize(leaks.distinct())
+    leaks = F.broadcast(leaks) if leaks.count() <= BROADCAST_KEYS else leaks
     keyed = docs.withColumn("row_key_of_text", F.xxhash64(F.col(id_column), F.col(text_column).cast("string")))
     return keyed.join(leaks, "row_key_of_text", "left_anti").drop("row_key_of_text")

@@ -15,8 +15,8 @@ from keyaudit.functions import rates
 from keyaudit.functions.rates import DEFAULT_THRESHOLD
 from keyaudit.operators import entity
 from keyaudit.plans.catalog import declared, logistics, per_table
-from keyaudit.sources.report_store import default_target, upsert_report, write_report
-from keyaudit.sources.tables import read_tables
+from keyaudit.sources.report_store import REPORT_TABLE, default_target, save_report_table, upsert_report, write_report
+from keyaudit.sources.tables import read_database, read_tables
 from keyaudit.spec import ForeignKey, TableSpec, bind
 
 # Per-table counts behind both rates for the logistics store: rows, null keys, excess
@@ -333,15 +333,29 @@ def key_audit_report(
     folder: str,
     threshold: float = DEFAULT_THRESHOLD,
     target: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Audit every table named in ``key_declarations`` and store the report.
 
     The report (tableName, entityError, referentialError, OK; one row per declared
-    table as spelled) replaces whatever ``target`` held; the stored rows are returned.
+    table as spelled) replaces whatever the folder ``target`` or the catalog table ``table``
+    held; the stored rows are returned.
     """
     specs, tables = declared(spark, folder)
     report = audit.quality_report(tables, specs, threshold)
-    return write_report(report, _target(spark, target, "key_audit_report"))
+    return save_report_table(report, table) if table else write_report(report, _target(spark, target, "key_audit_report"))
+
+
+def database_audit(
+    spark: SparkSession, database: str, threshold: float = DEFAULT_THRESHOLD, report_table: str = REPORT_TABLE
+) -> DataFrame:
+    """Audit a database's declared tables and keep the report there, in place of the former one.
+
+    The database has ``key_declarations`` and the tables it names. If one of these is missing,
+    the job fails before it changes anything.
+    """
+    specs, tables = read_database(spark, database)
+    return save_report_table(audit.quality_report(tables, specs, threshold), f"{database}.{report_table}")
 
 
 def key_audit_report_threshold(

@@ -97,3 +97,18 @@ def read_declared(
     """
     specs = specs_from_declarations(read_table(spark, folder, declarations))
     return specs, {spec.name: read_table(spark, folder, spec.name) for spec in specs}
+
+
+def read_database(
+    spark: SparkSession, database: str, declarations: str = "key_declarations"
+) -> tuple[list[TableSpec], dict[str, DataFrame]]:
+    """The declarations table of a catalog database and every table it declares.
+
+    Names match ignoring case. A declared table that the database lacks is an error.
+    """
+    stored = {table.name.lower(): table.name for table in spark.catalog.listTables(database) if not table.isTemporary}
+    specs = specs_from_declarations(spark.table(f"{database}.{declarations}"))
+    missing = [spec.name for spec in specs if spec.name.lower() not in stored]
+    if missing:
+        raise ValueError(f"database {database} lacks the declared tables {', '.join(missing)}")
+    return specs, {spec.name: spark.table(f"{database}.{stored[spec.name.lower()]}") for spec in specs}

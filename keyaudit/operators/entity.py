@@ -8,7 +8,7 @@ rows is combined map-side and never reaches one task as raw rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,14 @@ def any_null(columns: Sequence[str]) -> Column:
     return condition
 
 
+def values_as_text(columns: Iterable[str]) -> Column:
+    """The values of a row's columns as one text, different for different values.
+
+    A null stays apart from any text, and integers of all widths read the same.
+    """
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
+
+
 def key_scan(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key columns of every row, unchanged: nulls and repeats are kept."""
     return df.select(*[F.col(c) for c in key])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keyaudit.audit import REPORT_COLUMNS, checked_references
 from keyaudit.functions.rates import DEFAULT_THRESHOLD, score
-from keyaudit.operators.entity import any_null
+from keyaudit.operators.entity import any_null, values_as_text
 from keyaudit.sources.checkpoints import materialize
 from keyaudit.sources.tables import read_stored
 from keyaudit.spec import BoundTable, TableLookup, TableSpec, bind
@@ -29,11 +29,6 @@ from keyaudit.spec import BoundTable, TableLookup, TableSpec, bind
 TOTALS = ("n_rows", "null_rows", "excess_rows", "orphan_rows", "ambiguous_rows")
 
 
-def _text(columns: Iterable[str]) -> Column:
-    """Values as one text that differs for different values; null parts stay apart from texts."""
-    return F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
-
-
 def _value_counts(tables: Mapping[str, DataFrame], bound: list[BoundTable]) -> DataFrame:
     """How many rows hold each value of every key, referenced column and reference.
 
@@ -46,7 +41,7 @@ def _value_counts(tables: Mapping[str, DataFrame], bound: list[BoundTable]) -> D
     def add(df: DataFrame, item: str, columns: Iterable[str], child: str | None = None) -> None:
         frames.append(
             df.select(
-                F.lit(item).alias("item"), _text(columns).alias("value"), F.lit(child).cast("string").alias("child"),
+                F.lit(item).alias("item"), values_as_text(columns).alias("value"), F.lit(child).cast("string").alias("child"),
                 any_null(columns).alias("incomplete"),
             )
         )

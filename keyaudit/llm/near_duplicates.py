@@ -2,19 +2,23 @@
 
 Documents with the same set of five-word shingles form one class, found by grouping on a
 fingerprint of the set. One member of each class is then branched down several independent
-trees: in a tree, a document follows the shingles that are smallest under that tree's hash
-functions, so similar documents tend to stay together. The documents of a node are compared
-on the full shingle sets. Two documents of similarity ``s`` share a node of depth ``d`` in at
-least one of ``t`` trees with probability ``1 - (1 - s**d)**t``. The depth is the same for
-every node, however many documents it holds, and the number of trees follows from the wanted
-similarity, so this probability is 0.9995 or more for a table of any size.
+trees: every node of a tree chooses a hash function, and a document goes on to the child named
+by its smallest shingle under that function, so similar documents tend to stay together. The
+documents of a small node are compared on the full shingle sets. Two documents of similarity
+``s`` share a node of depth ``d`` in at least one of ``t`` trees with probability
+``1 - (1 - s**d)**t``. The number of trees follows from the depth and the wanted similarity, so
+this probability is 0.9995 or more at every depth.
 
 Only links inside a node are found, and each node returns a spanning forest of its links,
-never all its pairs. A node with thousands of texts is first compared in blocks, every block
-together with the same few members of the node, which connect most near copies. Then every two
-blocks are compared with each other, unless all their members are connected already. So no
-pair of a node is left out. Many copies of one text take few comparisons; thousands of texts
-that only share a template take a number that grows with its square, spread over many tasks.
+never all its pairs. A node of thousands of texts is first compared in blocks, every block
+together with the same few members of the node, which connects most near copies. What happens
+next depends on how many members are outside the node's largest group of linked texts:
+
+* None: nothing is left to find.
+* So few that they meet all members in fewer comparisons than deeper trees would take: every
+  two blocks that can still hold a new link are compared.
+* More, as with texts that only share a template: they branch on, in new trees of twice the
+  depth. So no document is compared with more blocks than there are trees.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from keyaudit.llm.components import connected_components
 from keyaudit.llm.hashing import mix, shingle_sets
 from keyaudit.sources.checkpoints import materialize
 
+#: Depth of the first trees; those for documents of large nodes are deeper.
 DEPTH = 2
 #: Probability that two documents of just the wanted similarity share no node, at most.
 MISSED = 0.0005
@@ -38,11 +43,12 @@ MISSED = 0.0005
 NODE_ROWS = 2048
 #: Members of an oversized node that every block of it holds.
 SHARED = 32
+DESCRIBED = "id long, row_key long, n_shingles long, set_a long, set_b long, nodes array<long>"
 
 
-def tree_count(percent: int) -> int:
+def tree_count(percent: int, depth: int = DEPTH) -> int:
     """Trees in which documents of similarity ``percent`` / 100 share a node often enough."""
-    together = (percent / 100) ** DEPTH
+    together = (percent / 100) ** depth
     return 1 if together >= 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
 
 
@@ -54,21 +60,21 @@ def _batches(batch: pa.RecordBatch, rows: int = 200) -> Iterator[tuple[pa.Record
         yield part, shingle_sets(texts), start
 
 
-def _paths(sets: list[np.ndarray], trees: int) -> np.ndarray:
+def _paths(sets: list[np.ndarray], trees: int, depth: int) -> np.ndarray:
     """For each non-empty set, the node it reaches in every tree."""
-    factors = np.random.default_rng(7).integers(1, 2**63, (trees, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    flat = np.concatenate(sets)
-    begins = np.cumsum([0, *(len(s) for s in sets[:-1])])
+    flat, sizes = np.concatenate(sets), [len(s) for s in sets]
+    begins = np.cumsum([0, *sizes[:-1]])
     nodes = np.empty((len(sets), trees), np.uint64)
     for tree in range(trees):
-        node = np.full(len(sets), tree + 1, np.uint64)
-        for factor in factors[tree]:
-            node = mix(node * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(flat * factor, begins))
+        node = mix(np.full(len(sets), (depth << 32) + tree, np.uint64))
+        for _ in range(depth):
+            chosen = np.repeat(mix(node) | np.uint64(1), sizes)
+            node = mix(node * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(flat * chosen, begins))
         nodes[:, tree] = node
     return nodes
 
 
-def _describe(trees: int):
+def _describe(trees: int, depth: int = DEPTH):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, sets, _ in _batches(batch):
@@ -80,7 +86,7 @@ def _describe(trees: int):
                     flat, begins = np.concatenate(full), np.cumsum([0, *(len(s) for s in full[:-1])])
                     first[where] = np.add.reduceat(flat, begins)
                     second[where] = np.add.reduceat(mix(flat ^ np.uint64(0x5851F42D4C957F2D)), begins)
-                    for k, row in zip(where, _paths(full, trees).view(np.int64), strict=True):
+                    for k, row in zip(where, _paths(full, trees, depth).view(np.int64), strict=True):
                         nodes[k] = row
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -167,6 +173,14 @@ def _nodes(paths: DataFrame) -> DataFrame:
     return materialize(keyed.join(sizes, "node").select("row_key", "node", "n"))
 
 
+def _unsettled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Nodes whose members aren't all linked yet; ``outside`` is how many aren't in the largest group."""
+    rooted = nodes.join(roots, F.col("row_key") == F.col("vertex"), "left").select("node", F.coalesce("root", "row_key").alias("root"))
+    groups = rooted.groupBy("node", "root").agg(F.count("*").alias("size")).groupBy("node")
+    outside = groups.agg((F.sum("size") - F.max("size")).alias("outside")).where("outside > 0")
+    return materialize(nodes.select("row_key", "node", "n").join(outside, "node"))
+
+
 def _blocks(nodes: DataFrame, node_rows: int) -> DataFrame:
     """``row_key`` and ``node``, nodes of over ``node_rows`` documents cut into blocks."""
     blocks = F.ceil(F.col("n") / node_rows).cast("int")
@@ -218,12 +232,7 @@ def near_duplicates(
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = rows.withColumn("row_key", F.xxhash64("id", "text"))
-    described = materialize(
-        rows.mapInArrow(
-            _describe(tree_count(percent)),
-            "id long, row_key long, n_shingles long, set_a long, set_b long, nodes array<long>",
-        )
-    )
+    described = materialize(rows.mapInArrow(_describe(tree_count(percent)), DESCRIBED))
     same = ["n_shingles", "set_a", "set_b"]
     first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key")
     classes = materialize(
@@ -242,11 +251,22 @@ def near_duplicates(
         sets = sets.select(F.explode("nodes").alias("node"), "row_key", "shingles")
         return sets.groupBy("node").applyInArrow(_compare(percent), "a long, b long")
 
-    edges = links(_blocks(nodes, node_rows))
+    edges, depth = links(_blocks(nodes, node_rows)), DEPTH
     large = nodes.where(F.col("n") > node_rows)
-    if not large.isEmpty():
-        edges = materialize(edges)
-        edges = edges.union(links(_block_pairs(large, connected_components(edges), node_rows)))
+    while not large.isEmpty():
+        edges, depth = materialize(edges), 2 * depth
+        roots, trees = connected_components(edges), tree_count(percent, depth)
+        large = _unsettled(large, roots)
+        branching = F.col("outside") > trees * max(1, node_rows // 2)
+        edges = edges.union(links(_block_pairs(large.where(~branching), roots, node_rows)))
+        large = large.where(branching)
+        if large.isEmpty():
+            break
+        texts = rows.join(large.select("row_key").distinct(), "row_key", "left_semi").dropDuplicates(["row_key"])
+        paths = texts.select(*rows.columns).mapInArrow(_describe(trees, depth), DESCRIBED)
+        nodes = _unsettled(_nodes(paths), roots)
+        edges = edges.union(links(_blocks(nodes, node_rows)))
+        large = nodes.where(F.col("n") > node_rows)
     roots = connected_components(edges)
     linked = classes.join(roots, F.col("row_key") == F.col("vertex")).select(*same, "first", "root")
     components = linked.groupBy("root").agg(F.min("first").alias("chosen"))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from keyaudit.llm.decontamination import find_leaks
 from keyaudit.llm.html_text import extract_text
 from keyaudit.llm.min_cut import min_cut_labels
-from keyaudit.llm.near_duplicates import DEPTH, near_duplicates, tree_count, without_near_duplicates
+from keyaudit.llm.near_duplicates import _paths, near_duplicates, tree_count, without_near_duplicates
 from keyaudit.llm.packing import pack_documents
 from keyaudit.llm.quality_model import score_quality
 from keyaudit.llm.quality_rules import judge_quality
@@ -62,8 +62,24 @@ def test_near_duplicates_match_all_pairs(spark, rows, node_rows):
 
 
 @pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
-def test_similar_texts_share_a_node_at_any_wanted_similarity(percent):
-    assert (1 - (percent / 100) ** DEPTH) ** tree_count(percent) <= 0.0005
+@pytest.mark.parametrize("depth", [2, 4, 8])
+def test_similar_texts_share_a_node_at_any_wanted_similarity(percent, depth):
+    assert (1 - (percent / 100) ** depth) ** tree_count(percent, depth) <= 0.0005
+
+
+def test_texts_that_share_only_a_template_are_split():
+    # Made-up shingle sets: 400 with half their shingles in common, and a partner of 0.8 for each.
+    pick = np.random.default_rng(3)
+    template = pick.integers(0, 2**63, 100, dtype=np.uint64)
+    sets = []
+    for _ in range(400):
+        own = pick.integers(0, 2**63, 100, dtype=np.uint64)
+        other = np.concatenate((own[:78], pick.integers(0, 2**63, 22, dtype=np.uint64)))
+        sets += [np.concatenate((template, own)), np.concatenate((template, other))]
+    nodes = _paths(sets, tree_count(80, 8), 8)
+    assert (nodes[0::2] == nodes[1::2]).any(axis=1).mean() > 0.99
+    sizes = np.unique(nodes, return_counts=True)[1]
+    assert (sizes.astype(float) ** 2).sum() / sizes.sum() < 80
 
 
 def test_pairs_are_found_in_large_nodes_too(spark):

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyaudit import audit
-from keyaudit.operators import sketches
-from keyaudit.plans.catalog import logistics, per_table, union_all
+from keyaudit.functions.rates import DEFAULT_THRESHOLD
+from keyaudit.operators import samples, sketches
+from keyaudit.plans.catalog import declared, logistics, per_table, union_all
 from keyaudit.spec import bind
 
 
@@ -39,3 +40,11 @@ def approx_orphan_count(spark: SparkSession, folder: str) -> DataFrame:
         )
         for _, table, fk, child, parent in audit.checked_references(bind(specs, tables), tables)
     )
+
+
+def sampled_audit(
+    spark: SparkSession, folder: str, share: float = 0.1, seed: int = 1, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Per declared table: bounds on both error rates from a sample, and whether they settle the verdict."""
+    specs, tables = declared(spark, folder)
+    return samples.sampled_audit(tables, specs, share, seed, threshold)

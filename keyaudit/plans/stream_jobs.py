@@ -87,7 +87,7 @@ def stream_scan_dedup(
     """The scan stream with each scan_id once: its earliest-ingested delivery."""
     checkpoint, target = _folders(spark, "stream_scan_dedup", checkpoint, target)
     stream = read_stream(spark, folder, "parcel_scans")
-    scans.stream_first_deliveries(stream, "scan_id", "ingest_time", checkpoint, target)
+    scans.stream_arrivals(stream, "scan_id", checkpoint, target)
     return scans.read_first_deliveries(spark, target, stream.schema, "scan_id", "ingest_time")
 
 
@@ -147,5 +147,5 @@ def stream_shipment_upsert(
     """A current shipments table: arriving records merged by shipment_id, largest row_id wins."""
     checkpoint, target = _folders(spark, "stream_shipment_upsert", checkpoint, target)
     stream = read_stream(spark, folder, "shipments")
-    scans.stream_upsert(stream, "shipment_id", "row_id", checkpoint, target)
+    scans.stream_arrivals(stream, "shipment_id", checkpoint, target)
     return scans.read_upserted(spark, target, stream.schema, "shipment_id", "row_id")

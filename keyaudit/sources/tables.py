@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keyaudit.spec import ForeignKey, TableSpec
 
@@ -38,13 +39,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.read.parquet(table_path(spark, folder, name))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet data stored at a path, or None if nothing is stored there yet.
 
     Any other failure to read is raised: taking it for an empty store would lose its rows.
     """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -5,7 +5,8 @@ and operator state live in the checkpoint, so stopping a job and starting it aga
 the same folders continues where it stopped, with no row lost or counted twice. Sinks
 are idempotent: aggregates replace their target on every micro-batch, and other outputs
 overwrite only the folder of their own micro-batch, so one replayed after a failure writes
-the same result again.
+the same result again. Tables with one row per key take every arriving row through Spark's
+Parquet sink, which stores each micro-batch once, and choose the row of a key when read.
 
 Running totals that need two stateful steps (rows seen, and distinct keys seen) run as
 two queries on the same source, each with its own checkpoint, and are joined when read.
@@ -28,7 +29,6 @@ from keyaudit.functions.dates import utc_date
 from keyaudit.operators.rows import keep_first, keep_last, orphan_rows
 from keyaudit.sources.checkpoints import materialize
 from keyaudit.sources.tables import read_stored
-from keyaudit.streaming.keyed_store import Pick, add_batch, merge_arrivals, read_current
 
 
 def _start(
@@ -112,35 +112,36 @@ def read_key_audit(spark: SparkSession, target: str, threshold: float = rates.DE
     )
 
 
-def _keep(
-    stream: DataFrame, pick: Pick, checkpoint: str, target: str, trigger: dict | None, wait: bool
+def stream_arrivals(
+    stream: DataFrame, key: str, checkpoint: str, target: str, trigger: dict | None = None, wait: bool = True
 ) -> StreamingQuery:
-    """Add every micro-batch to the store at ``target``; merge once when the run has ended."""
+    """Append every arriving row that has a ``key`` to ``target``, as it is.
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        add_batch(pick(batch), epoch, checkpoint, target)
-
-    query = _start(stream, checkpoint, handle, "append", trigger)
-    if wait:
-        query.awaitTermination()
-        merge_arrivals(stream.sparkSession, target, stream.schema, pick)
+    Read the target with ``read_first_deliveries`` or ``read_upserted``, which give one row per
+    key. A target belongs to one checkpoint: under another one, Spark takes the first
+    micro-batches for those it has stored already.
+    """
+    writer = stream.where(F.col(key).isNotNull()).writeStream.format("parquet").outputMode("append")
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    query = writer.start(target)
+    _finish([query], wait)
     return query
 
 
-def stream_first_deliveries(
-    stream: DataFrame, key: str, order: str, checkpoint: str, target: str,
-    trigger: dict | None = None, wait: bool = True,
-) -> StreamingQuery:
-    """Keep each key's first delivery (smallest ``order``) in the store at ``target``.
-
-    A delivery that is earlier but arrives later replaces the one held. Rows with a null
-    key are skipped. Read the result with ``read_first_deliveries``.
-    """
-    return _keep(stream, lambda rows: keep_first(rows, key, order), checkpoint, target, trigger, wait)
+def _arrived(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """All rows that ``stream_arrivals`` has stored so far, possibly none."""
+    stored = read_stored(spark, target, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def read_first_deliveries(spark: SparkSession, target: str, schema: StructType, key: str, order: str) -> DataFrame:
-    return read_current(spark, target, schema, lambda rows: keep_first(rows, key, order))
+    """Each key's stored row with the smallest ``order``, also if it arrived later than others."""
+    return keep_first(_arrived(spark, target, schema), key, order)
+
+
+def read_upserted(spark: SparkSession, target: str, schema: StructType, key: str, order: str) -> DataFrame:
+    """Each key's stored row with the largest ``order``, whatever order they arrived in."""
+    return keep_last(_arrived(spark, target, schema), key, order)
 
 
 def stream_orphans(
@@ -296,19 +297,3 @@ def read_watermark_drops(spark: SparkSession, target: str) -> DataFrame:
         "window_start", "arrived_rows", "counted_rows", "excess_rows", "orphan_rows",
         (F.col("arrived_rows") - F.col("counted_rows")).alias("dropped_rows"),
     )
-
-
-def stream_upsert(
-    stream: DataFrame, key: str, order: str, checkpoint: str, target: str,
-    trigger: dict | None = None, wait: bool = True,
-) -> StreamingQuery:
-    """Merge arriving rows into the store at ``target`` by ``key``; the largest ``order`` wins.
-
-    Merging keeps the maximum, so arrival order, batch split and replays do not change the
-    result. Rows with a null key are skipped. Read the result with ``read_upserted``.
-    """
-    return _keep(stream, lambda rows: keep_last(rows, key, order), checkpoint, target, trigger, wait)
-
-
-def read_upserted(spark: SparkSession, target: str, schema: StructType, key: str, order: str) -> DataFrame:
-    return read_current(spark, target, schema, lambda rows: keep_last(rows, key, order))

@@ -7,9 +7,8 @@ import os
 import pytest
 from pyspark.sql.types import StructType
 
-from keyaudit.operators.rows import keep_last
 from keyaudit.sources.streams import read_stream
-from keyaudit.streaming import keyed_store, scans
+from keyaudit.streaming import scans
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "scan_id long, shipment_id long, event_time timestamp, ingest_time timestamp"
@@ -57,7 +56,7 @@ def test_first_deliveries_once_each(spark, scratch):
     for rows in FILES:
         write_file(spark, data, rows)
     ckpt, target = os.path.join(scratch, "ckpt"), os.path.join(scratch, "out")
-    scans.stream_first_deliveries(read_stream(spark, data, "scans", 1), "scan_id", "ingest_time", ckpt, target)
+    scans.stream_arrivals(read_stream(spark, data, "scans", 1), "scan_id", ckpt, target)
     got = scans.read_first_deliveries(spark, target, StructType.fromDDL(SCHEMA), "scan_id", "ingest_time")
     assert got.count() == got.select("scan_id").distinct().count() == 7
     expected = {}
@@ -117,64 +116,53 @@ def test_upsert_is_idempotent(spark, scratch):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(os.path.join(data, "ships.parquet"))
     target = os.path.join(scratch, "current")
     for run in ("c1", "c2"):
-        scans.stream_upsert(read_stream(spark, data, "ships", 1), "shipment_id", "row_id",
-                            os.path.join(scratch, run), target)
+        scans.stream_arrivals(read_stream(spark, data, "ships", 1), "shipment_id", os.path.join(scratch, run), target)
         current = scans.read_upserted(spark, target, StructType.fromDDL(schema), "shipment_id", "row_id")
         got = sorted((r.shipment_id, r.row_id) for r in current.collect())
         assert got == [(5, 2), (6, 5), (7, 0)]
 
 
-STORED = StructType().add("k", "long").add("at", "long").add("v", "string")
-
-
-def latest(rows):
-    return keep_last(rows, "k", "at")
-
-
-def current(spark, store):
-    return sorted(tuple(r) for r in keyed_store.read_current(spark, store, STORED, latest).collect())
-
-
 def test_earlier_delivery_in_a_later_batch_wins(spark, scratch):
     data = os.path.join(scratch, "data")
-    args = ("scan_id", "ingest_time", os.path.join(scratch, "ckpt"), os.path.join(scratch, "out"))
+    args = ("scan_id", os.path.join(scratch, "ckpt"), os.path.join(scratch, "out"))
     for hour in (5, 2, 9):
         write_file(spark, data, [(1, 10, hours(0), hours(hour))])
-        scans.stream_first_deliveries(read_stream(spark, data, "scans"), *args)
-    got = scans.read_first_deliveries(spark, args[3], StructType.fromDDL(SCHEMA), *args[:2]).collect()
+        scans.stream_arrivals(read_stream(spark, data, "scans"), *args)
+    got = scans.read_first_deliveries(spark, args[2], StructType.fromDDL(SCHEMA), "scan_id", "ingest_time").collect()
     assert [r.ingest_time for r in got] == [hours(2).replace(tzinfo=None)]
 
 
-def test_store_survives_a_stop_while_merging(spark, scratch):
-    store = os.path.join(scratch, "store")
-    assert current(spark, store) == []
-    keyed_store.add_batch(spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], STORED), 0, "c", store)
-    keyed_store.merge_arrivals(spark, store, STORED, latest)
-    keyed_store.add_batch(spark.createDataFrame([(2, 2, "c")], STORED), 1, "c", store)
-    # Made up for the test: a merge that stopped before it was complete.
-    spark.createDataFrame([(9, 9, "half")], STORED).write.parquet(f"{store}/version-2")
-    os.remove(f"{store}/version-2/_SUCCESS")
-    assert current(spark, store) == [(1, 1, "a"), (2, 2, "c")]
-    # The batch is replayed, then the merge runs again.
-    keyed_store.add_batch(spark.createDataFrame([(2, 2, "c")], STORED), 1, "c", store)
-    keyed_store.merge_arrivals(spark, store, STORED, latest)
-    assert keyed_store.last_version(spark, store) == 2
-    assert current(spark, store) == [(1, 1, "a"), (2, 2, "c")]
-
-
-def test_unreadable_store_stops_the_merge(spark, scratch):
-    store = os.path.join(scratch, "store")
-    keyed_store.add_batch(spark.createDataFrame([(1, 1, "a")], STORED), 0, "c", store)
-    keyed_store.merge_arrivals(spark, store, STORED, latest)
-    for part in glob.glob(f"{store}/version-1/*.parquet"):
+def test_stored_deliveries_survive_a_stop(spark, scratch):
+    data, target = os.path.join(scratch, "data"), os.path.join(scratch, "out")
+    args = ("scan_id", os.path.join(scratch, "ckpt"), target)
+
+    def stored():
+        rows = scans.read_first_deliveries(spark, target, StructType.fromDDL(SCHEMA), "scan_id", "ingest_time")
+        return sorted((r.scan_id, r.ingest_time) for r in rows.collect())
+
+    assert stored() == []
+    write_file(spark, data, [(1, 10, hours(0), hours(5)), (None, 10, hours(0), hours(5))])
+    scans.stream_arrivals(read_stream(spark, data, "scans"), *args)
+    # Made up for the test: a file that a stopped micro-batch left half written.
+    with open(os.path.join(target, "part-left.parquet"), "wb") as file:
+        file.write(b"half a file")
+    write_file(spark, data, [(1, 10, hours(0), hours(7)), (2, 10, hours(0), hours(6))])
+    for _ in range(2):
+        scans.stream_arrivals(read_stream(spark, data, "scans"), *args)
+        assert stored() == [(1, hours(5).replace(tzinfo=None)), (2, hours(6).replace(tzinfo=None))]
+
+
+def test_damaged_deliveries_are_not_taken_for_none(spark, scratch):
+    data, target = os.path.join(scratch, "data"), os.path.join(scratch, "out")
+    write_file(spark, data, [(1, 10, hours(0), hours(5))])
+    scans.stream_arrivals(read_stream(spark, data, "scans"), "scan_id", os.path.join(scratch, "c"), target)
+    for part in glob.glob(f"{target}/*.parquet"):
         with open(part, "wb") as file:
             file.write(b"damaged for the test")
-    for checksum in glob.glob(f"{store}/version-1/.*.crc"):
+    for checksum in glob.glob(f"{target}/.*.crc"):
         os.remove(checksum)
-    keyed_store.add_batch(spark.createDataFrame([(2, 1, "b")], STORED), 1, "c", store)
     with pytest.raises(Exception, match="(?i)parquet|read"):
-        keyed_store.merge_arrivals(spark, store, STORED, latest)
-    assert keyed_store.last_version(spark, store) == 1
+        scans.read_first_deliveries(spark, target, StructType.fromDDL(SCHEMA), "scan_id", "ingest_time").collect()
 
 
 def test_no_orphans_read_back_as_no_rows(spark, scratch):

@@ -5,22 +5,25 @@
 * Hot reference values: the frequent-items sketch behind ``approx_top_k``; each value's
   estimate is within ``3.5 / max_tracked`` of the row count.
 * Orphans: a blocked Bloom filter of the parent's values, built by a ``bit_or``
-  aggregation into 64-bit words and sized from a distinct-count sketch. Child values are
-  first counted, then tested against the words of their blocks; a value absent from the
-  filter is certainly unmatched, and the filter's measured false-positive rate corrects
-  for unmatched values that test present. No exact join between child and parent
-  values is needed; the filter holds about two bytes per distinct parent value.
+  aggregation into 64-bit words and sized from a distinct-count sketch. Child rows are
+  tested against the words of their blocks; a value absent from the filter is certainly
+  unmatched, and the filter's measured false-positive rate corrects for unmatched values
+  that test present. The filter holds about two bytes per distinct parent value and is
+  stored, so Spark knows its size: while it can be broadcast, no child row is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyaudit.operators.entity import any_null
+from keyaudit.operators.referential import Reference
+from keyaudit.sources.checkpoints import materialize
 
 INTEGRAL = ("byte", "short", "integer", "long")
 
@@ -73,42 +76,43 @@ def _block_and_bits(value: Column, blocks: int, probes: int) -> tuple[Column, Co
     return block, bits
 
 
-def approx_orphan_count(
-    child: DataFrame,
-    column: str,
-    parent: DataFrame,
-    parent_column: str,
-    bits_per_value: int = 16,
-    probes: int = 4,
-) -> DataFrame:
-    """One row: child_rows exact and est_orphan_rows (null values counted exactly)."""
-    parent_values = parent.where(F.col(parent_column).isNotNull()).select(
-        _hashable(parent, parent_column).alias("_v")
-    )
-    distinct = parent_values.agg(F.approx_count_distinct("_v", 0.02)).first()[0] or 0
-    blocks = max(64, math.ceil(distinct * 1.1 * bits_per_value / 64))
-
-    p_block, p_bits = _block_and_bits(F.col("_v"), blocks, probes)
-    words = parent_values.select(p_block.alias("_b"), p_bits.alias("_w")).groupBy("_b").agg(
-        F.bit_or("_w").alias("_word")
-    )
-    fill = words.agg(
-        (F.sum(F.pow(F.bit_count("_word") / F.lit(64.0), F.lit(probes))) / F.lit(float(blocks))).alias("_fpp")
-    )
+def approx_orphan_counts(references: Sequence[Reference], bits_per_value: int = 16, probes: int = 4) -> DataFrame:
+    """Per reference, its tags, child_rows (exact) and est_orphan_rows (nulls counted exactly).
 
-    counts = child.groupBy(_hashable(child, column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    c_block, c_bits = _block_and_bits(F.col("_v"), blocks, probes)
-    probed = counts.select("_v", "_n", c_block.alias("_b"), c_bits.alias("_bits"))
-    tested = probed.join(words, "_b", "left")
-    present = F.col("_word").isNotNull() & (F.col("_word").bitwiseAND(F.col("_bits")) == F.col("_bits"))
-    totals = tested.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"),
-        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).alias("_null"),
-        F.coalesce(F.sum(F.when(F.col("_v").isNotNull() & ~present, F.col("_n"))), F.lit(0)).alias("_absent"),
-    )
-    return totals.join(fill, how="inner").select(
-        "child_rows",
-        (F.col("_null") + F.col("_absent") / (F.lit(1.0) - F.coalesce(F.col("_fpp"), F.lit(0.0)))).alias(
-            "est_orphan_rows"
-        ),
+    The filters of all parent columns are built together, each column once, and all child rows
+    are tested in one pass.
+    """
+    parents = list({(id(r.parent), r.parent_column): r for r in references}.values())
+    number = {(id(r.parent), r.parent_column): i for i, r in enumerate(parents)}
+
+    def union(frames: Iterable[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, frames)
+
+    def known(r: Reference) -> DataFrame:
+        return r.parent.where(F.col(r.parent_column).isNotNull())
+
+    counted = union(known(r).agg(F.lit(i).alias("i"), F.approx_count_distinct(r.parent_column, 0.02).alias("n")) for i, r in enumerate(parents))
+    blocks = {i: max(64, math.ceil(n * 1.1 * bits_per_value / 64)) for i, n in counted.collect()}
+
+    def probe(rows: DataFrame, column: str, parent: int) -> DataFrame:
+        block, bits = _block_and_bits(_hashable(rows, column), blocks[parent], probes)
+        return rows.select(F.lit(parent).alias("parent"), block.alias("block"), bits.alias("bits"), F.col(column).isNull().alias("null"))
+
+    words = union(probe(known(r), r.parent_column, i) for i, r in enumerate(parents))
+    words = materialize(words.groupBy("parent", "block").agg(F.bit_or("bits").alias("word")))
+    full = F.sum(F.pow(F.bit_count("word") / 64.0, F.lit(probes)))
+    sizes = F.create_map(*[F.lit(x) for item in blocks.items() for x in item])
+    wrong = words.groupBy("parent").agg(full.alias("full")).select("parent", (F.col("full") / sizes[F.col("parent")]).alias("wrong"))
+
+    tested = union(
+        probe(r.child, r.column, number[id(r.parent), r.parent_column]).withColumn("reference", F.lit(i)) for i, r in enumerate(references)
+    ).join(words, ["parent", "block"], "left")
+    present = F.coalesce(F.col("word").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
+    totals = tested.groupBy("reference", "parent").agg(
+        F.count("*").alias("child_rows"), F.count_if("null").alias("nulls"), F.count_if(~F.col("null") & ~present).alias("absent")
     )
+    estimate = F.col("nulls") + F.col("absent") / (1 - F.coalesce("wrong", F.lit(0.0)))
+    totals = totals.join(F.broadcast(wrong), "parent", "left").select("reference", "child_rows", estimate.alias("est_orphan_rows"))
+    names = [name for name, _ in references[0].tags]
+    labels = totals.sparkSession.createDataFrame([(i, *[v for _, v in r.tags]) for i, r in enumerate(references)], ["reference", *names])
+    return labels.join(totals, "reference", "left").na.fill(0, ["child_rows", "est_orphan_rows"]).select(*names, "child_rows", "est_orphan_rows")

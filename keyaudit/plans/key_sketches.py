@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyaudit import audit
 from keyaudit.functions.rates import DEFAULT_THRESHOLD
 from keyaudit.operators import samples, sketches
+from keyaudit.operators.referential import Reference
 from keyaudit.plans.catalog import declared, logistics, per_table, union_all
 from keyaudit.spec import bind
 
@@ -33,13 +34,10 @@ def approx_top_fk_values(spark: SparkSession, folder: str) -> DataFrame:
 def approx_orphan_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per reference: exact child rows and the estimated orphan rows."""
     specs, tables = logistics(spark, folder)
-    return union_all(
-        sketches.approx_orphan_count(child, fk.column, parent, fk.parent_column).select(
-            F.lit(table.name).alias("tableName"), F.lit(fk.column).alias("fk_column"),
-            "child_rows", "est_orphan_rows",
-        )
+    return sketches.approx_orphan_counts([
+        Reference(child, fk.column, parent, fk.parent_column, (("tableName", table.name), ("fk_column", fk.column)))
         for _, table, fk, child, parent in audit.checked_references(bind(specs, tables), tables)
-    )
+    ])
 
 
 def sampled_audit(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyaudit.functions.text import _normalize
 from keyaudit.operators import discovery, sketches, textkeys
-from keyaudit.operators.referential import reference_profile
+from keyaudit.operators.referential import Reference, reference_profile
 from keyaudit.plans.key_discovery import declared_vs_discovered_keys
 
 ROWS = [
@@ -79,7 +79,7 @@ def test_orphan_estimate_bound(spark):
     )
     parent = spark.range(0, 9_000, 3).select(F.col("id").alias("p"))
     exact = reference_profile(child, "f", parent, "p").first().orphan_rows
-    got = sketches.approx_orphan_count(child, "f", parent, "p").first()
+    got = sketches.approx_orphan_counts([Reference(child, "f", parent, "p", (("name", "f"),))]).first()
     assert got.child_rows == 30_000
     assert abs(got.est_orphan_rows - exact) <= 0.03 * exact + 0.001 * 30_000
 

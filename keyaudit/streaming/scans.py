@@ -51,10 +51,14 @@ def _finish(queries: Sequence[StreamingQuery], wait: bool) -> None:
 
 
 def _replace(target: str) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler that replaces ``target`` with the batch (a complete result)."""
+    """A micro-batch handler that replaces ``target`` with the batch (a complete result).
+
+    The few result rows are shuffled into one file. Merging the partitions without a shuffle
+    would aggregate all state partitions in one task, which holds the memory of all at once.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch)).coalesce(1).write.mode("overwrite").parquet(target)
+        batch.withColumn("_epoch", F.lit(epoch)).repartition(1).write.mode("overwrite").parquet(target)
 
     return handle
 

@@ -94,6 +94,21 @@ def test_lateness(spark, scratch):
     assert got == {1: (7, 3, 60 * 3600), 2: (2, 0, 0), 3: (1, 0, 3600)}
 
 
+def most_tasks(spark, query):
+    """The number of tasks of the query's widest stage."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    return max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+
+def test_lateness_is_aggregated_in_a_task_per_state_partition(spark, scratch):
+    data = os.path.join(scratch, "data")
+    write_file(spark, data, FILES[0])
+    query = scans.stream_lateness(read_stream(spark, data, "scans"), "event_time", "ingest_time",
+                                  os.path.join(scratch, "c"), os.path.join(scratch, "late"))
+    assert most_tasks(spark, query) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_scans_beyond_the_allowance_are_counted_as_dropped(spark, scratch):
     data = os.path.join(scratch, "data")
     on_time = [(1, 10, hours(0), hours(0)), (1, 10, hours(1), hours(1)), (2, 99, hours(2), hours(2))]

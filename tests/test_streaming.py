@@ -76,8 +76,9 @@ def test_orphans_and_windows(spark, scratch):
                          os.path.join(scratch, "c1"), out)
     assert sorted(r.scan_id for r in spark.read.parquet(out).collect()) == [3, 4]
     win = os.path.join(scratch, "win")
-    scans.stream_windowed_key_audit(read_stream(spark, data, "scans", 1), "scan_id", "shipment_id", shipments,
-                                    "shipment_id", "event_time", os.path.join(scratch, "c2"), win)
+    queries = scans.stream_windowed_key_audit(read_stream(spark, data, "scans", 1), "scan_id", "shipment_id", shipments,
+                                              "shipment_id", "event_time", os.path.join(scratch, "c2"), win)
+    assert {most_tasks(spark, q) for q in queries} == {int(spark.conf.get("spark.sql.shuffle.partitions"))}
     got = {r.window_start.date().day: (r.n_rows, r.excess_rows, r.orphan_rows)
            for r in scans.read_windowed_key_audit(spark, win).collect()}
     assert got == {1: (7, 3, 1), 2: (2, 0, 1), 3: (1, 0, 0)}

@@ -1,9 +1,9 @@
 """Discovering keys the data actually has, to repair stale declarations.
 
-Candidate keys: grouping-sets aggregations find, per column, whether it has nulls and
-repeats; pairs are then checked only among null-free columns that are not keys alone.
-Each pass covers a bounded number of column sets with one scan and one shuffle, so a
-row is expanded at most that many times per pass however wide the table is.
+Candidate keys: one scan finds the null-free columns, and only these and pairs of those that
+are not keys alone are checked for repeats. Most sets already repeat within a small part of
+their values. The others are counted whole, a bounded number of sets with one scan and one
+shuffle, so a row is expanded at most that many times per pass however wide the table is.
 
 Foreign keys by inclusion: every column of a type family is turned into one long table
 of (column, value, rows); a single join on the value matches every child column with
@@ -14,6 +14,7 @@ meets at most one entry per column on each side.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -22,54 +23,39 @@ from pyspark.sql import functions as F
 from keyaudit.sources.checkpoints import materialize
 
 INTEGRAL = ("byte", "short", "integer", "long")
+#: Parts that values are dealt into by hash; one of them is searched for repeats first.
+PARTS = 64
 GROUPABLE = INTEGRAL + ("string", "boolean", "date", "timestamp", "timestamp_ntz", "float", "double", "decimal")
 
 
-def _unique_pairs(df: DataFrame, columns: Sequence[str], pairs) -> list[list[str]]:
-    """The pairs (of column positions) whose value pairs never repeat; one aggregation."""
-    chosen = list(dict.fromkeys(columns[i] for pair in pairs for i in pair))
-    k = len(chosen)
-    position = {c: j for j, c in enumerate(chosen)}
-    gid_pair = {}
-    for a, b in pairs:
-        mask = (1 << k) - 1
-        mask -= 1 << (k - 1 - position[columns[a]])
-        mask -= 1 << (k - 1 - position[columns[b]])
-        gid_pair[mask] = (a, b)
-    grouped = df.groupingSets([[columns[a], columns[b]] for a, b in pairs], *chosen).agg(
+def _without_early_repeat(df: DataFrame, sets: Sequence[Sequence[str]]) -> list[Sequence[str]]:
+    """The sets that one part of their values, chosen by hash, does not show to repeat already.
+
+    All rows of a value are in the same part, so a repeat found there rules the set out for
+    certain, and only the others need all their values counted.
+    """
+    parts = [
+        df.where(F.pmod(F.xxhash64(*names), F.lit(PARTS)) == 0).groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.max("_n").alias("_max")).select(F.lit(k).alias("_set"), "_max")
+        for k, names in enumerate(sets)
+    ]
+    repeated = {row["_set"] for row in reduce(DataFrame.union, parts).collect() if (row["_max"] or 0) > 1} if parts else set()
+    return [names for k, names in enumerate(sets) if k not in repeated]
+
+
+def _unique_sets(df: DataFrame, sets: Sequence[Sequence[str]]) -> list[list[str]]:
+    """The sets of null-free columns whose values never repeat, in the given order."""
+    sets = _without_early_repeat(df, sets)
+    if not sets:
+        return []
+    chosen = list(dict.fromkeys(c for names in sets for c in names))
+    # The n-th bit from the left of a grouping's number tells that column n is not part of it.
+    numbers = [sum(1 << (len(chosen) - 1 - k) for k, c in enumerate(chosen) if c not in names) for names in sets]
+    grouped = df.groupingSets([list(names) for names in sets], *chosen).agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n")
     )
-    found = []
-    for row in grouped.groupBy("_gid").agg(F.max("_n").alias("_max")).collect():
-        if row["_max"] == 1:
-            a, b = gid_pair[row["_gid"]]
-            found.append([columns[a], columns[b]])
-    return sorted(found, key=lambda pair: (columns.index(pair[0]), columns.index(pair[1])))
-
-
-def _column_summaries(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, bool, bool]]:
-    """Per column: (name, has no null, has no repeated value); one aggregation."""
-    width = len(columns)
-    gid_of = {(1 << width) - 1 - (1 << (width - 1 - i)): i for i in range(width)}
-    if width == 1:
-        grouped = df.groupBy(columns[0]).agg(
-            F.lit(gid_of[0]).alias("_gid"), F.count(F.lit(1)).alias("_n"), F.count(F.col(columns[0])).alias("_nn0")
-        )
-    else:
-        grouped = df.groupingSets([[c] for c in columns], *columns).agg(
-            F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n"),
-            *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(columns)],
-        )
-    summary = grouped.groupBy("_gid").agg(
-        F.max("_n").alias("_max"), F.sum("_n").alias("_rows"),
-        *[F.sum(f"_nn{i}").alias(f"_nn{i}") for i in range(width)],
-    ).collect()
-    out = []
-    for row in summary:
-        i = gid_of[row["_gid"]]
-        null_free = row[f"_nn{i}"] == row["_rows"]
-        out.append((columns[i], null_free, null_free and row["_max"] == 1))
-    return out
+    most = {row["_gid"]: row["_max"] for row in grouped.groupBy("_gid").agg(F.max("_n").alias("_max")).collect()}
+    return [list(names) for names, number in zip(sets, numbers) if most.get(number) == 1]
 
 
 def candidate_keys(
@@ -96,19 +82,14 @@ def find_candidate_keys(
     ]
     if not columns:
         return []
-    unique, null_free = set(), set()
-    for start in range(0, len(columns), sets_per_pass):
-        chunk = columns[start:start + sets_per_pass]
-        for name, is_null_free, is_unique in _column_summaries(df, chunk):
-            if is_null_free:
-                null_free.add(columns.index(name))
-                if is_unique:
-                    unique.add(columns.index(name))
-    keys = [[columns[i]] for i in sorted(unique)]
-    eligible = [i for i in sorted(null_free) if i not in unique]
-    pairs = list(combinations(eligible, 2))
+    counts = df.agg(F.count(F.lit(1)), *[F.count(F.col(c)) for c in columns]).first()
+    null_free = [c for c, n in zip(columns, counts[1:]) if n == counts[0] > 0]
+    keys = []
+    for start in range(0, len(null_free), sets_per_pass):
+        keys += _unique_sets(df, [(c,) for c in null_free[start:start + sets_per_pass]])
+    pairs = list(combinations([c for c in null_free if [c] not in keys], 2))
     for start in range(0, len(pairs), sets_per_pass):
-        keys += _unique_pairs(df, columns, pairs[start:start + sets_per_pass])
+        keys += _unique_sets(df, pairs[start:start + sets_per_pass])
     return keys
 
 

@@ -5,6 +5,7 @@ from itertools import combinations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from keyaudit.functions.text import _normalize
 from keyaudit.operators import discovery, sketches, textkeys
@@ -45,6 +46,17 @@ def test_whole_row_copies_break_every_key(spark):
     assert discovery.candidate_keys(df, ignore=()).count() == 0
 
 
+def test_repeats_are_found_before_all_values_are_counted(spark, monkeypatch):
+    """Made-up rows; only their keys are counted whole, and a single repeat still breaks them."""
+    counted, group = [], DataFrame.groupingSets
+    monkeypatch.setattr(DataFrame, "groupingSets", lambda df, sets, *c: counted.extend(map(tuple, sets)) or group(df, sets, *c))
+    df = spark.range(4000).select("id", (F.col("id") % 1999).alias("a"), (F.col("id") % 1000).alias("b"), (F.col("id") % 997).alias("c"))
+    assert discovery.find_candidate_keys(df) == [["id"], ["a", "b"], ["a", "c"], ["b", "c"]]
+    assert counted == [("id",), ("a", "b"), ("a", "c"), ("b", "c")]
+    assert discovery.find_candidate_keys(df.union(df.where("id = 77"))) == []
+    assert discovery.find_candidate_keys(df.limit(0)) == []
+
+
 def test_inclusion_dependencies(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z"), (None, None)], "k int, s string")
     b = spark.createDataFrame([(1, 9), (2, 9), (2, 9), (3, 1)], "ref long, other int")

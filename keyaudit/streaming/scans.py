@@ -27,7 +27,6 @@ from pyspark.sql.types import StructType
 from keyaudit.functions import rates
 from keyaudit.functions.dates import utc_date
 from keyaudit.operators.rows import keep_first, keep_last, orphan_rows
-from keyaudit.sources.checkpoints import materialize
 from keyaudit.sources.tables import read_stored
 
 
@@ -255,23 +254,21 @@ def stream_watermark_drops(
 ) -> list[StreamingQuery]:
     """The audit of ``stream_windowed_key_audit`` under a lateness allowance, and what it drops.
 
-    One query counts rows and orphan references per window and key, with a watermark of
-    ``lateness``: Spark discards a row whose window ended before the watermark in force
-    before its micro-batch (the maximum event time seen two batches back, minus
-    ``lateness``), and forgets the keys of such windows. One counts every row. Both append
-    their per-batch updates to logs; read with ``read_watermark_drops``.
+    One query counts rows per window, key and reference, with a watermark of ``lateness``:
+    Spark discards a row whose window ended before the watermark in force before its
+    micro-batch (the maximum event time seen two batches back, minus ``lateness``), and
+    forgets the keys of such windows. One counts every row. Both append their per-batch
+    updates to logs. The parent's values are stored beside them and looked up once when read
+    with ``read_watermark_drops``, not in every micro-batch; a resumed run adds its own.
     """
-    # Stored once, the parent's values are not gathered anew for every micro-batch.
-    known = materialize(
-        parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(column)).distinct()
-    ).withColumn("_known", F.lit(True))
+    known = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias("reference")).distinct()
+    known.write.mode("append").parquet(os.path.join(target, "known"))
     # grouping by the window itself (not a field of it) keeps the watermark attached
     bounded = (
         stream.withWatermark(event, lateness)
-        .join(known, column, "left")
-        .groupBy(F.window(F.col(event), window).alias("_window"), F.col(key).alias("key"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_known").isNull()).alias("orphans"))
-        .select(F.col("_window.start").alias("window_start"), "key", "n", "orphans")
+        .groupBy(F.window(F.col(event), window).alias("_window"), F.col(key).alias("key"), F.col(column).alias("reference"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("_window.start").alias("window_start"), "key", "reference", "n")
     )
     every = stream.groupBy(F.window(F.col(event), window)["start"].alias("window_start")).agg(
         F.count(F.lit(1)).alias("arrived_rows")
@@ -291,8 +288,12 @@ def read_watermark_drops(spark: SparkSession, target: str) -> DataFrame:
     among those counted, and dropped_rows."""
     arrived = _latest(spark, os.path.join(target, "arrived"), ["window_start"], ["arrived_rows"],
                       "window_start timestamp, arrived_rows long")
-    keys = _latest(spark, os.path.join(target, "counted"), ["window_start", "key"], ["n", "orphans"],
-                   "window_start timestamp, key long, n long, orphans long")
+    rows = _latest(spark, os.path.join(target, "counted"), ["window_start", "key", "reference"], ["n"],
+                   "window_start timestamp, key long, reference long, n long")
+    known = _read(spark, os.path.join(target, "known"), "reference long").distinct().withColumn("_known", F.lit(True))
+    keys = rows.join(known, "reference", "left").groupBy("window_start", "key").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)).alias("orphans")
+    )
     counted = keys.groupBy("window_start").agg(
         F.sum("n").alias("counted_rows"), F.sum(F.col("n") - 1).alias("excess_rows"), F.sum("orphans").alias("orphan_rows")
     )

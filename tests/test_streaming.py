@@ -110,16 +110,19 @@ def test_lateness_is_aggregated_in_a_task_per_state_partition(spark, scratch):
     assert most_tasks(spark, query) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_scans_beyond_the_allowance_are_counted_as_dropped(spark, scratch):
+def test_scans_beyond_the_allowance_are_counted_as_dropped(spark, scratch, capsys):
     data = os.path.join(scratch, "data")
     on_time = [(1, 10, hours(0), hours(0)), (1, 10, hours(1), hours(1)), (2, 99, hours(2), hours(2))]
     for rows in (on_time, [(3, 10, hours(60), hours(60))], [(4, None, hours(61), hours(61))], [(5, 10, hours(3), hours(62))]):
         write_file(spark, data, rows)
     drops = os.path.join(scratch, "drops")
-    scans.stream_watermark_drops(
+    queries = scans.stream_watermark_drops(
         read_stream(spark, data, "scans", 1), "scan_id", "shipment_id", spark.createDataFrame(SHIPMENTS, "shipment_id long"),
         "shipment_id", "event_time", os.path.join(scratch, "c"), drops, lateness="1 hour",
     )
+    queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Join" not in plan  # a join would read all parents in every micro-batch
     got = {r.window_start.day: tuple(r)[1:] for r in scans.read_watermark_drops(spark, drops).collect()}
     assert got == {1: (4, 3, 1, 1, 1), 3: (2, 2, 0, 1, 0)}
 

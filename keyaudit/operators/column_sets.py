@@ -21,11 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyaudit.operators.entity import any_null
+from keyaudit.sources.checkpoints import materialize
 
 #: Sets counted in one grouping, which multiplies the rows read as often, and sets in one scan of sketches.
 SETS_PER_PASS, SKETCHES_PER_SCAN = 8, 64
-#: A sketch of 2**12 registers is off by 1.6 percent on average; ten times that is never seen.
-_REGISTERS, _MARGIN = 12, 0.16
+#: A sketch of 2**16 registers is off by 0.4 percent on average; ten times that is never seen.
+_REGISTERS, _MARGIN = 16, 0.04
+#: Shares of distinct values from which a set has many, and from which most occur once.
+MANY_VALUES, MOSTLY_UNIQUE = 0.25, 0.8
+#: Values that one task compares, which bounds its memory.
+ENTRIES_PER_TASK = 1 << 18
 
 ColumnSet = tuple[str, ...]
 
@@ -99,9 +104,20 @@ def smallest_keys(df: DataFrame, columns: Sequence[str], share: float = 0.0) ->
     return keys
 
 
+def _repeating_rows(df: DataFrame, names: ColumnSet) -> DataFrame:
+    """The rows whose values of the set other rows have too, and by chance a few more.
+
+    Only 40 bits of a value's hash are shuffled to find them. Rows with equal values have equal
+    hashes, so none is missed.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*names), 24)
+    repeated = df.groupBy(place.alias("_place")).agg(F.count("*").alias("_n")).where("_n > 1").select("_place")
+    return df.withColumn("_place", place).join(materialize(repeated), "_place", "left_semi").drop("_place")
+
+
 def exceptions(df: DataFrame, pairs: Sequence[tuple[ColumnSet, str]]) -> dict[tuple[ColumnSet, str], int]:
     """For each set and column, the fewest rows to leave out so that the set determines the column."""
-    rows, counted = df.count(), {}
+    counted: dict[tuple[ColumnSet, str], int] = {}
     wholes: dict[frozenset[str], list[tuple[ColumnSet, str]]] = {}
     for names, column in pairs:
         wholes.setdefault(frozenset((*names, column)), []).append((names, column))
@@ -118,11 +134,24 @@ def exceptions(df: DataFrame, pairs: Sequence[tuple[ColumnSet, str]]) -> dict[tu
         split = groups.withColumn("_pair", F.explode(tasks))
         for c in columns:
             split = split.withColumn(c, F.when(~F.col("_pair").isin([k for k, (_, column) in enumerate(asked) if column == c]), F.col(c)))
-        kept = split.groupBy("_pair", *columns).agg(F.max("_n").alias("_n")).groupBy("_pair").agg(F.sum("_n").alias("kept"))
-        counted |= {asked[row["_pair"]]: rows - row["kept"] for row in kept.collect()}
+        left_out = split.groupBy("_pair", *columns).agg((F.sum("_n") - F.max("_n")).alias("_n")).groupBy("_pair").agg(F.sum("_n").alias("rows"))
+        counted |= dict.fromkeys(asked, 0) | {asked[row["_pair"]]: row["rows"] for row in left_out.collect()}
     return counted
 
 
+def _exceptions_of(df: DataFrame, names: ColumnSet, columns: Sequence[str], rows: int) -> dict[tuple[ColumnSet, str], int]:
+    """``exceptions`` of one set with many values: its rows are shuffled once for all columns."""
+    dealt = df.select(*names, *columns).repartition(1 + rows * len(columns) // ENTRIES_PER_TASK, *names)
+    entries = [
+        F.struct(F.lit(k).alias("_column"), *(F.when(F.lit(c == column), F.col(c)).alias(f"_{n}") for n, c in enumerate(columns)))
+        for k, column in enumerate(columns)
+    ]
+    values = dealt.select(*names, F.inline(F.array(*entries)))
+    groups = values.groupBy(*names, "_column", *(f"_{n}" for n in range(len(columns)))).agg(F.count("*").alias("_n"))
+    left_out = groups.groupBy(*names, "_column").agg((F.sum("_n") - F.max("_n")).alias("_n")).groupBy("_column").agg(F.sum("_n").alias("rows"))
+    return {(names, column): 0 for column in columns} | {(names, columns[row["_column"]]): row["rows"] for row in left_out.collect()}
+
+
 def column_dependencies(df: DataFrame, columns: Sequence[str], share: float = 0.0) -> dict[tuple[ColumnSet, str], int]:
     """The smallest sets of columns that determine another column, with their exceptions.
 
@@ -143,7 +172,17 @@ def column_dependencies(df: DataFrame, columns: Sequence[str], share: float = 0.
             (names, column) for column, sets in open_.items() for names in sets
             if values[frozenset((*names, column))] * (1 - _MARGIN) - values[frozenset(names)] * (1 + _MARGIN) <= limit
         ]
-        determined = {pair: n for pair, n in exceptions(df, likely).items() if n <= limit}
+        # Few values are counted before they are shuffled. Where most values occur once, only the
+        # rows of the others can be exceptions.
+        many: dict[ColumnSet, list[str]] = {}
+        for names, column in likely:
+            if values[frozenset((*names, column))] >= MANY_VALUES * rows and names:
+                many.setdefault(names, []).append(column)
+        counted = exceptions(df, [(names, column) for names, column in likely if column not in many.get(names, ())])
+        for names, others in many.items():
+            unique = values[frozenset(names)] >= MOSTLY_UNIQUE * rows
+            counted |= _exceptions_of(_repeating_rows(df, names) if unique else df, names, others, rows)
+        determined = {pair: n for pair, n in counted.items() if n <= limit}
         found |= determined
         grown = {
             column: wider_sets((names for names in sets if (names, column) not in determined), [c for c in columns if c != column])

@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 
 import pytest
 
+from keyaudit.operators import column_sets
 from keyaudit.operators.column_references import composite_references
 from keyaudit.operators.column_sets import column_dependencies, smallest_keys
 from keyaudit.operators.differences import differing_rows
@@ -57,6 +58,20 @@ def test_dependencies_equal_trying_all_sets(spark, seed, share):
     assert column_dependencies(spark.createDataFrame([], SCHEMA), list("abcde"), share) == {}
 
 
+def test_nearly_unique_sets_compare_only_repeating_rows(spark, monkeypatch):
+    rows = [(k, k % 7) for k in range(300)] + [(5, 0), (5, 5), (None, 1), (None, 2)]
+    compared = []
+
+    def watched(df, names, columns, count):
+        compared.append((names, df.count()))
+        return counted(df, names, columns, count)
+
+    counted = column_sets._exceptions_of
+    monkeypatch.setattr(column_sets, "_exceptions_of", watched)
+    found = column_dependencies(spark.createDataFrame(rows, "a int, b int"), ["a", "b"], 0.1)
+    assert found == {(("a",), "b"): 2} and compared == [(("a",), 5)]
+
+
 def test_references_of_several_columns_equal_trying_all_pairs(spark):
     pick = random.Random(6)
     parent = [(k // 4, k % 4, "pq"[k % 2]) for k in range(40)] + [(None, 1, "p")]

@@ -3,8 +3,7 @@
 A reference can only hold if each of its column pairs does: nearly all values of the child
 column occur in the parent column. From these pairs wider references are put together, and
 one that fails is not widened. Whether parent rows can be told apart by the parent columns is
-checked before any value is compared, as few sets of columns can do that. References that are
-still in question are compared together: each table is read once for all of them.
+checked before any value is compared, as few sets of columns can do that.
 """
 
 from __future__ import annotations
@@ -17,13 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyaudit.operators.column_sets import set_errors
+from keyaudit.operators.column_sets import key_errors
 from keyaudit.operators.discovery import inclusion_dependencies
 from keyaudit.operators.entity import any_null, values_as_text
 
-#: References compared in one aggregation.
-REFERENCES_PER_PASS = 16
-
 
 class ColumnReference(NamedTuple):
     """Columns of a child table and those of a parent table that they may refer to."""
@@ -42,24 +38,18 @@ class ColumnReference(NamedTuple):
 
 
 def matched_rows(tables: Mapping[str, DataFrame], references: Sequence[ColumnReference]) -> dict[ColumnReference, int]:
-    """The child rows of each reference whose values, all non-null, a parent row holds together."""
+    """The child rows of each reference whose values, all non-null, a parent row holds together.
+
+    References are compared one by one, as a task holds all values that it reads for them.
+    """
     found = {}
-    for start in range(0, len(references), REFERENCES_PER_PASS):
-        part = references[start : start + REFERENCES_PER_PASS]
-        values = None
-        for name, df in tables.items():
-            sides = [(k, True, r.child_columns) for k, r in enumerate(part) if r.child == name]
-            sides += [(k, False, r.parent_columns) for k, r in enumerate(part) if r.parent == name]
-            if sides:
-                entries = [
-                    F.struct(F.lit(k).alias("k"), F.lit(child).alias("child"), F.when(~any_null(columns), values_as_text(columns)).alias("value"))
-                    for k, child, columns in sides
-                ]
-                own = df.select(F.inline(F.array(*entries))).where("value is not null")
-                values = own if values is None else values.union(own)
-        held = values.groupBy("k", "value").agg(F.count_if("child").alias("rows"), F.bool_or(~F.col("child")).alias("matched"))
-        counted = held.where("matched").groupBy("k").agg(F.sum("rows").alias("rows")).collect()
-        found |= dict.fromkeys(part, 0) | {part[row["k"]]: row["rows"] for row in counted}
+    for r in references:
+        child, parent = (
+            tables[name].where(~any_null(columns)).select(F.lit(is_child).alias("child"), values_as_text(columns).alias("value"))
+            for name, columns, is_child in ((r.child, r.child_columns, True), (r.parent, r.parent_columns, False))
+        )
+        held = child.union(parent).groupBy("value").agg(F.count_if("child").alias("rows"), F.bool_or(~F.col("child")).alias("matched"))
+        found[r] = held.where("matched").agg(F.sum("rows")).first()[0] or 0
     return found
 
 
@@ -102,12 +92,13 @@ def composite_references(
     while open_ := _wider(open_, order):
         for name, df in tables.items():
             sets = {tuple(c for c in order[name] if c in r.parent_columns) for r in open_ if r.parent == name}
-            errors |= {(name, names): n for names, n in set_errors(df, sorted(sets)).items()}
+            found_keys = key_errors(df, sorted(sets), sizes[name], int(most * sizes[name]))
+            errors |= {(name, names): n for names, n in found_keys.items()}
 
-        def parent_errors(r: ColumnReference) -> int:
-            return errors[r.parent, tuple(c for c in order[r.parent] if c in r.parent_columns)]
+        def parent_errors(r: ColumnReference) -> int | None:
+            return errors.get((r.parent, tuple(c for c in order[r.parent] if c in r.parent_columns)))
 
-        matched = matched_rows(tables, [r for r in open_ if parent_errors(r) <= most * sizes[r.parent]])
+        matched = matched_rows(tables, [r for r in open_ if parent_errors(r) is not None])
         holding = {r: n for r, n in matched.items() if n >= least * sizes[r.child]}
         found += [(r, n, sizes[r.child], parent_errors(r)) for r, n in holding.items()]
         # Where the parent columns are no key yet, wider ones may be.

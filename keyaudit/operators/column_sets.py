@@ -44,21 +44,6 @@ def _grouped(df: DataFrame, sets: Sequence[ColumnSet]) -> tuple[DataFrame, dict[
     return groups.agg(F.grouping_id().alias("_set"), F.count("*").alias("_n")), numbers
 
 
-def set_errors(df: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """For each set, the rows with a null in it plus the surplus rows of its repeated values."""
-    errors: dict[ColumnSet, int] = {}
-    for start in range(0, len(sets), SETS_PER_PASS):
-        part = list(sets[start : start + SETS_PER_PASS])
-        groups, number = _grouped(df, part)
-        incomplete = F.lit(False)
-        for names in part:
-            incomplete = incomplete | ((F.col("_set") == number[names]) & any_null(names))
-        counted = groups.groupBy("_set").agg(F.sum(F.col("_n") - 1 + F.when(incomplete, F.col("_n")).otherwise(0)).alias("errors"))
-        found = {row["_set"]: row["errors"] for row in counted.collect()}
-        errors |= {names: found.get(number[names], 0) for names in part}
-    return errors
-
-
 def _sketched(df: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, tuple[int, int]]:
     """For each set, the rows with a null in it and about how many values it has."""
     sketched: dict[ColumnSet, tuple[int, int]] = {}
@@ -76,6 +61,35 @@ def _sketched(df: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, tuple
     return sketched
 
 
+def _repeating_rows(df: DataFrame, names: ColumnSet) -> DataFrame:
+    """The rows whose values of the set other rows have too, and by chance a few more.
+
+    Only 40 bits of a value's hash are shuffled to find them. Rows with equal values have equal
+    hashes, so none is missed.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*names), 24)
+    repeated = df.groupBy(place.alias("_place")).agg(F.count("*").alias("_n")).where("_n > 1").select("_place")
+    return df.withColumn("_place", place).join(materialize(repeated), "_place", "left_semi").drop("_place")
+
+
+def key_errors(df: DataFrame, sets: Sequence[ColumnSet], rows: int, limit: int) -> dict[ColumnSet, int | None]:
+    """The errors of the sets that have at most ``limit``; None where nulls alone are more.
+
+    Errors are the rows with a null in the set plus the surplus rows of its repeated values.
+    Each set is grouped by itself, as a task holds the values of all sets grouped together.
+    """
+    sketched, errors = _sketched(df, sets), {}
+    for names, (nulls, distinct) in sketched.items():
+        if nulls > limit:
+            errors[names] = None
+        elif nulls + rows - distinct * (1 + _MARGIN) <= limit:
+            groups = _repeating_rows(df, names).groupBy(*names).agg((F.count("*") - 1).alias("_n"))
+            found = nulls + (groups.agg(F.sum("_n")).first()[0] or 0)
+            if found <= limit:
+                errors[names] = found
+    return errors
+
+
 def wider_sets(open_: Iterable[ColumnSet], columns: Sequence[str]) -> list[ColumnSet]:
     """Sets one column wider of which every smaller part is open."""
     known, place = set(open_), {c: k for k, c in enumerate(columns)}
@@ -95,26 +109,12 @@ def smallest_keys(df: DataFrame, columns: Sequence[str], share: float = 0.0) ->
     keys: dict[ColumnSet, int] = {}
     sets = [(c,) for c in columns] if rows else []
     while sets:
-        sketched = _sketched(df, sets)
-        few_nulls = [names for names in sets if sketched[names][0] <= limit]
-        unique = [s for s in few_nulls if sketched[s][0] + rows - sketched[s][1] * (1 + _MARGIN) <= limit]
-        found = {names: n for names, n in set_errors(df, unique).items() if n <= limit}
-        keys |= found
-        sets = wider_sets((names for names in few_nulls if names not in found), columns)
+        errors = key_errors(df, sets, rows, limit)
+        keys |= {names: n for names, n in errors.items() if n is not None}
+        sets = wider_sets((names for names in sets if names not in errors), columns)
     return keys
 
 
-def _repeating_rows(df: DataFrame, names: ColumnSet) -> DataFrame:
-    """The rows whose values of the set other rows have too, and by chance a few more.
-
-    Only 40 bits of a value's hash are shuffled to find them. Rows with equal values have equal
-    hashes, so none is missed.
-    """
-    place = F.shiftrightunsigned(F.xxhash64(*names), 24)
-    repeated = df.groupBy(place.alias("_place")).agg(F.count("*").alias("_n")).where("_n > 1").select("_place")
-    return df.withColumn("_place", place).join(materialize(repeated), "_place", "left_semi").drop("_place")
-
-
 def exceptions(df: DataFrame, pairs: Sequence[tuple[ColumnSet, str]]) -> dict[tuple[ColumnSet, str], int]:
     """For each set and column, the fewest rows to leave out so that the set determines the column."""
     counted: dict[tuple[ColumnSet, str], int] = {}

@@ -25,6 +25,8 @@ from keyaudit.sources.checkpoints import materialize
 INTEGRAL = ("byte", "short", "integer", "long")
 #: Parts that values are dealt into by hash; one of them is searched for repeats first.
 PARTS = 64
+#: Column values that one task compares with each other.
+VALUES_PER_TASK = 1 << 19
 GROUPABLE = INTEGRAL + ("string", "boolean", "date", "timestamp", "timestamp_ntz", "float", "double", "decimal")
 
 
@@ -131,9 +133,11 @@ def inclusion_dependencies(
         for more in frames[family][1:]:
             values = values.unionByName(more)
         values = materialize(values)
+        # As many partitions as the values need, so that a task's share does not grow with them.
+        dealt = values.repartition(1 + values.count() // VALUES_PER_TASK, "v")
         totals = values.groupBy("t", "c").agg(F.sum("n").alias("child_rows"))
-        child = values.select(F.col("t").alias("ct"), F.col("c").alias("cc"), "v", "n")
-        parent = values.select(F.col("t").alias("pt"), F.col("c").alias("pc"), "v")
+        child = dealt.select(F.col("t").alias("ct"), F.col("c").alias("cc"), "v", "n")
+        parent = dealt.select(F.col("t").alias("pt"), F.col("c").alias("pc"), "v")
         matched = child.join(parent, "v").where((F.col("ct") != F.col("pt")) | (F.col("cc") != F.col("pc")))
         covered = matched.groupBy("ct", "cc", "pt", "pc").agg(F.sum("n").alias("covered_rows"))
         scored = covered.join(

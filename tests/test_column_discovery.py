@@ -2,12 +2,13 @@
 trying every combination; typing errors and differences against plain recounts."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
 
-from keyaudit.operators import column_sets
+from keyaudit.operators import column_sets, discovery
 from keyaudit.operators.column_references import composite_references
 from keyaudit.operators.column_sets import column_dependencies, smallest_keys
 from keyaudit.operators.differences import differing_rows
@@ -96,6 +97,14 @@ def test_references_of_several_columns_equal_trying_all_pairs(spark):
     assert {(*r, matched, errors) for r, matched, _, errors in found} == wanted and len(found) == len(wanted) > 1
 
 
+def test_more_values_are_compared_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(discovery, "VALUES_PER_TASK", 10, raising=False)
+    found = discovery.inclusion_dependencies({"t": spark.range(95).selectExpr("id AS a", "id + 1 AS b")})
+    assert {(r.child_column, r.covered_rows) for r in found.collect()} == {("a", 94), ("b", 94)}
+    found.explain()
+    assert re.search(r"hashpartitioning\(v#\d+L, 20\)", capsys.readouterr().out)
+
+
 def test_values_one_typing_error_away(spark):
     missing = ["abc", "a", "", "ab c", "é1", "zzzz", "bac"]
     parents = ["abc", "abd", "ab", "abcd", "xabc", "acb", "b", "", "abc ", "e1", "é", "é12", None, "abd"]
